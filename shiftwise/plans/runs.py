@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftwise import schemas
 from shiftwise.operators import assignments as asg
-from shiftwise.operators import measures, punches, shifts, timesheet
+from shiftwise.operators import audits, measures, punches, reports, sessions, shifts, timesheet
 from shiftwise.operators.bounds import prior_bounds as prior_bounds_op
 from shiftwise.plans.pipeline import batch_days, sequential_days, stored_on_dates
 from shiftwise.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
@@ -319,3 +319,249 @@ def assignments_as_of(
     return asg.assignments_as_of(read_table(spark, tables_dir, "assignments"), as_of)
 
 
+
+
+# --- master-data audits -----------------------------------------------------------
+
+
+def overlapping_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees authorised in two org units on a shared day."""
+    return asg.overlapping_assignments(read_table(spark, tables_dir, "assignments"))
+
+
+def backward_assignment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignment rows ending before they start."""
+    return asg.backward_assignment_ranges(read_table(spark, tables_dir, "assignments"))
+
+
+def unmatched_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated punches no authorised assignment covers, per landed code."""
+    return asg.unmatched_punches(_punches(spark, tables_dir), read_table(spark, tables_dir, "assignments"))
+
+
+def code_case_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed codes matching an assigned code only after trim and upper-case."""
+    return asg.code_case_mismatches(_punches(spark, tables_dir), read_table(spark, tables_dir, "assignments"))
+
+
+def roster_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster keys planned more than once."""
+    return shifts.roster_conflicts(read_table(spark, tables_dir, "roster"))
+
+
+def overlapping_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days covered by several overrides of one employee and org unit."""
+    return shifts.overlapping_overrides(read_table(spark, tables_dir, "shift_overrides"))
+
+
+def shift_definition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shifts defined more than once in the primary language."""
+    return shifts.shift_definition_conflicts(read_table(spark, tables_dir, "shifts"))
+
+
+def unknown_shift_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster codes without a primary-language definition in their org unit."""
+    return shifts.unknown_shift_codes(
+        read_table(spark, tables_dir, "roster"), read_table(spark, tables_dir, "shifts")
+    )
+
+
+# --- punch audits -------------------------------------------------------------------
+
+
+def duplicate_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punches recorded more than once."""
+    return audits.duplicate_punches(_punches(spark, tables_dir))
+
+
+def late_arriving_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punches per days of landing delay."""
+    return audits.late_arriving_punches(_punches(spark, tables_dir))
+
+
+def file_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary of each landed file."""
+    return audits.file_batch_audit(_punches(spark, tables_dir))
+
+
+def io_flag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direction flag values and how they read."""
+    return audits.io_flag_profile(_punches(spark, tables_dir))
+
+
+def top_punching_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest badge codes."""
+    return audits.top_punching_badges(_punches(spark, tables_dir))
+
+
+def employee_daily_punch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punches per badge and day."""
+    return audits.employee_daily_punch_counts(_punches(spark, tables_dir))
+
+
+def approx_distinct_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct badges per day."""
+    return audits.approx_distinct_employees(_punches(spark, tables_dir))
+
+
+def work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each badge's punches split into sessions at long gaps."""
+    return sessions.work_sessions(_punches(spark, tables_dir))
+
+
+def net_worked_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worked minutes without breaks, from entry-exit pairs."""
+    return sessions.net_worked_minutes(_punches(spark, tables_dir))
+
+
+def overnight_shift_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Night-shift days measured across midnight."""
+    roster = shifts.resolved_roster(
+        read_table(spark, tables_dir, "roster"), read_table(spark, tables_dir, "shift_overrides")
+    )
+    nights = roster.filter(F.col("shift_code") == "NGT")
+    return sessions.overnight_shift_days(_punches(spark, tables_dir), nights)
+
+
+# --- timesheet reports ----------------------------------------------------------------
+
+
+def _timesheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "timesheet")
+
+
+def monthly_attendance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per employee and org unit."""
+    return reports.monthly_attendance_summary(_timesheet(spark, tables_dir))
+
+
+def org_unit_daily_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily headcount per org unit."""
+    return reports.org_unit_daily_headcount(_timesheet(spark, tables_dir))
+
+
+def late_arrival_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most often late employees per org unit and month."""
+    return reports.late_arrival_ranking(_timesheet(spark, tables_dir))
+
+
+def overtime_by_org_unit_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holiday and ordinary overtime per org unit and month."""
+    return reports.overtime_by_org_unit_month(
+        _timesheet(spark, tables_dir), read_table(spark, tables_dir, "holidays")
+    )
+
+
+def exception_rate_by_org_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of days per org unit and exception status."""
+    return reports.exception_rate_by_org_unit(_timesheet(spark, tables_dir))
+
+
+def holiday_work_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who worked on holidays."""
+    return reports.holiday_work_report(
+        _timesheet(spark, tables_dir), read_table(spark, tables_dir, "holidays")
+    )
+
+
+def shift_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late starts per shift and org unit."""
+    return reports.shift_adherence(_timesheet(spark, tables_dir))
+
+
+def arrival_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First entries per hour of day and org unit."""
+    return reports.arrival_time_histogram(_timesheet(spark, tables_dir))
+
+
+def rolling_7day_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worked minutes over trailing seven days."""
+    return reports.rolling_7day_minutes(_timesheet(spark, tables_dir))
+
+
+def longest_work_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive worked days per employee."""
+    return reports.longest_work_streak(_timesheet(spark, tables_dir))
+
+
+def weekly_hours_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee weeks over 48 hours."""
+    return reports.weekly_hours_breach(
+        _timesheet(spark, tables_dir), read_table(spark, tables_dir, "holidays")
+    )
+
+
+def cross_org_unit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days stored in more than one org unit."""
+    return reports.cross_org_unit_days(_timesheet(spark, tables_dir))
+
+
+def duplicate_timesheet_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys held by more than one row."""
+    return reports.duplicate_timesheet_keys(_timesheet(spark, tables_dir))
+
+
+def timesheet_measure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose minutes disagree with their own times."""
+    return reports.timesheet_measure_audit(
+        _timesheet(spark, tables_dir),
+        read_table(spark, tables_dir, "shifts"),
+        read_table(spark, tables_dir, "holidays"),
+    )
+
+
+def stale_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows marked late although within grace."""
+    return reports.stale_late_rows(_timesheet(spark, tables_dir), read_table(spark, tables_dir, "shifts"))
+
+
+def planned_vs_recorded_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned against recorded shift per org unit."""
+    return reports.planned_vs_recorded_shift(
+        read_table(spark, tables_dir, "roster"), _timesheet(spark, tables_dir)
+    )
+
+
+def approx_arrival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival time per org unit."""
+    return reports.approx_arrival_quantiles(_timesheet(spark, tables_dir))
+
+
+def failure_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected files per run date and error."""
+    return reports.failure_log_summary(read_table(spark, tables_dir, "failure_log"))
+
+
+def absence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned working days with no timesheet entry in any org unit.
+
+    The timesheet's date range is two numbers read back to the driver, so the
+    roster scan is limited to it by a plain filter.
+    """
+    ts = _timesheet(spark, tables_dir)
+    span = ts.agg(F.min("work_date").alias("lo"), F.max("work_date").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return spark.createDataFrame([], "org_unit int, employee_code string, work_date date, shift_code string")
+    roster = read_table(spark, tables_dir, "roster").filter(
+        F.col("work_date").between(F.lit(span["lo"]), F.lit(span["hi"]))
+    )
+    planned = shifts.resolved_roster(roster, read_table(spark, tables_dir, "shift_overrides")).filter(
+        F.col("shift_code").isNotNull() & (F.col("shift_code") != DEFAULT_POLICY.day_off_code)
+    )
+    holidays = measures.holiday_dates(read_table(spark, tables_dir, "holidays")).select("work_date")
+    present = ts.select("employee_code", "work_date").distinct()
+    return (
+        planned.join(holidays, "work_date", "left_anti")
+        .join(present, ["employee_code", "work_date"], "left_anti")
+        .select(*DAY_KEY, "shift_code")
+    )
+
+
+def replay_failed_batches(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Timesheet rows reached by re-submitting corrected rejected files."""
+    from shiftwise.plans.replay import replay_failed_batches as replay
+
+    master = load_master_data(spark, tables_dir)
+    return replay(read_table(spark, tables_dir, "failure_log"), master, run_date, _punches(spark, tables_dir))

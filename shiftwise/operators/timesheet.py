@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import schemas
+from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY
 
@@ -167,6 +168,7 @@ def upsert_timesheet(
     Stored rows on dates the batch does not touch are passed through without a
     shuffle; only the touched dates go through the key join.
     """
+    days = materialize(days)
     dates = touched_dates(days)
     touched = stored.join(dates, "work_date", "left_semi")
     untouched = stored.join(dates, "work_date", "left_anti").select(*schemas.TIMESHEET_COLUMNS)
@@ -185,6 +187,7 @@ def touched_date_rows(
 
     This is what a run writes back: whole date partitions, merged.
     """
+    days = materialize(days)
     touched = stored.join(touched_dates(days), "work_date", "left_semi")
     return merge_rows(touched, days, batch_id, run_date, policy).select(*schemas.TIMESHEET_COLUMNS)
 

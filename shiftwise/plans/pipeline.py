@@ -36,6 +36,7 @@ from shiftwise.operators.bounds import day_span, prior_bounds
 from shiftwise.operators.measures import add_measures, apply_holidays
 from shiftwise.operators.shifts import resolve_shifts
 from shiftwise.operators.timesheet import touched_dates
+from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
 
@@ -154,7 +155,7 @@ def sequential_days(
     ``exception_status`` and ``batch_id`` (the first file that touched the key,
     which is the batch that inserts it when it has no stored row).
     """
-    file_days = file_day_bounds(punches)
+    file_days = materialize(file_day_bounds(punches))
     keys = day_keys(file_days, master["assignments"], policy)
     matched = keys.select(*EMPLOYEE_DAY).distinct()
     prior = prior_bounds(stored_on_dates(master["timesheet"], keys), matched)

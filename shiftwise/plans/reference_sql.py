@@ -43,8 +43,23 @@ WHERE r.file_name NOT IN (SELECT file_name FROM ({PUNCH_ROWS_SQL}) x WHERE x.err
 """
 
 
-def days_sql(batch_rows_sql: str, use_stored: bool = True) -> str:
-    """Every computed column of each employee-day of one run over ``batch_rows_sql``."""
+def days_sql(batch_rows_sql: str, use_stored: bool = True, per_file: bool = False) -> str:
+    """Every computed column of each employee-day of one run over ``batch_rows_sql``.
+
+    With ``per_file`` the rows are (employee-day, file): each file is a batch
+    run in name order, and the span after a file is the running minimum and
+    maximum over that file and the earlier ones, seeded with the stored times.
+    """
+    file_col = "file_name, " if per_file else ""
+    bb_file = "b.file_name AS file_name, " if per_file else ""
+    span_in = "least(min(bb.bi) OVER w, pr.pi)" if per_file else "least(bb.bi, pr.pi)"
+    span_out = "greatest(max(bb.bo) OVER w, pr.po)" if per_file else "greatest(bb.bo, pr.po)"
+    window = (
+        "WINDOW w AS (PARTITION BY k.org_unit, k.employee_code, k.work_date ORDER BY bb.file_name "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        if per_file
+        else ""
+    )
     prior = (
         """SELECT t.employee_code, t.work_date, min(t.in_ts) AS pi, max(t.out_ts) AS po
            FROM timesheet t JOIN eds e ON e.employee_code = t.employee_code AND e.work_date = t.work_date
@@ -61,13 +76,15 @@ eds AS (
   FROM eds e JOIN assignments a ON a.employee_code = e.employee_code AND a.auth_status = 'A'
    AND e.work_date >= a.valid_from AND (a.valid_to IS NULL OR e.work_date <= a.valid_to)
 ), bb AS (
-  SELECT employee_code, work_date, min(punch_ts) AS bi, max(punch_ts) AS bo FROM b
-  WHERE work_date IS NOT NULL GROUP BY employee_code, work_date
+  SELECT {bb_file}b.employee_code, b.work_date, min(b.punch_ts) AS bi, max(b.punch_ts) AS bo FROM b
+  WHERE b.work_date IS NOT NULL GROUP BY ALL
 ), pr AS ({prior}),
 span AS (
-  SELECT k.org_unit, k.employee_code, k.work_date, least(bb.bi, pr.pi) AS in_ts, greatest(bb.bo, pr.po) AS out_ts
+  SELECT {"bb.file_name, " if per_file else ""}k.org_unit, k.employee_code, k.work_date,
+         {span_in} AS in_ts, {span_out} AS out_ts
   FROM keys k JOIN bb ON bb.employee_code = k.employee_code AND bb.work_date = k.work_date
   LEFT JOIN pr ON pr.employee_code = k.employee_code AND pr.work_date = k.work_date
+  {window}
 ), rplan AS (
   SELECT org_unit, employee_code, work_date, max(shift_code) AS planned_code FROM roster GROUP BY ALL
 ), ov AS (
@@ -117,7 +134,7 @@ span AS (
     work_date IN (SELECT holiday_date FROM holidays) AS is_holiday
   FROM w
 )
-SELECT org_unit, employee_code, work_date, in_ts, out_ts, planned_code, overridden, shift_code,
+SELECT {file_col}org_unit, employee_code, work_date, in_ts, out_ts, planned_code, overridden, shift_code,
        shift_start_ts, shift_end_ts, shift_min, tolerance_min,
        worked, ot,
        CASE WHEN is_holiday THEN 0 ELSE worked END AS regular_min,
@@ -130,36 +147,545 @@ FROM m
 ONE_RUN_DAYS_SQL = days_sql(BATCH_ROWS_SQL)
 
 
-def upsert_sql(days: str, batch_id: str, run_date: str) -> str:
-    """The timesheet after merging ``days`` (a query) into the ``timesheet`` view."""
+ROW_ID_SQL = """(
+  substr(upper(md5(d.org_unit || '|' || length(d.employee_code) || '|' || d.employee_code || '|' || d.work_date)), 1, 8)
+  || '-' || substr(upper(md5(d.org_unit || '|' || length(d.employee_code) || '|' || d.employee_code || '|' || d.work_date)), 9, 4)
+  || '-' || substr(upper(md5(d.org_unit || '|' || length(d.employee_code) || '|' || d.employee_code || '|' || d.work_date)), 13, 4)
+  || '-' || substr(upper(md5(d.org_unit || '|' || length(d.employee_code) || '|' || d.employee_code || '|' || d.work_date)), 17, 4)
+  || '-' || substr(upper(md5(d.org_unit || '|' || length(d.employee_code) || '|' || d.employee_code || '|' || d.work_date)), 21, 12))"""
+
+
+def insert_rows_sql(days: str, batch_id: str, run_date: str, only_new: bool = True) -> str:
+    """Full timesheet rows for the keys of ``days`` (a query) without a stored row."""
+    batch = batch_id if batch_id.startswith("d.") else f"'{batch_id}'"
+    where = (
+        """WHERE NOT EXISTS (SELECT 1 FROM timesheet t WHERE t.org_unit = d.org_unit
+    AND t.employee_code = d.employee_code AND t.work_date = d.work_date)"""
+        if only_new
+        else ""
+    )
+    return f"""
+SELECT {ROW_ID_SQL} AS row_id,
+    d.org_unit, d.employee_code, d.work_date, d.in_ts, d.in_ts AS rounded_in_ts, d.in_ts AS clock_in_ts,
+    d.out_ts, d.out_ts AS rounded_out_ts, d.out_ts AS clock_out_ts,
+    d.regular_min, d.overtime_min, d.late_min, d.early_min, d.shift_code, d.exception_status,
+    {batch} AS batch_id, 0 AS row_version, 1 AS assignment_no, 'AUTH' AS timesheet_status,
+    d.org_unit AS empng_ou, d.org_unit AS empin_ou, d.org_unit AS tmprc_ou, d.org_unit AS tmsch_ou,
+    'BE' AS created_by, DATE '{run_date}' AS created_date
+FROM ({days}) d {where}
+"""
+
+
+def update_rows_sql(days: str, clear_stale: bool = False, matched_only: bool = False) -> str:
+    """Stored rows merged with ``days`` (a query) on the key; NULL never overwrites."""
+
+    def measure(name: str) -> str:
+        if clear_stale:
+            return f"CASE WHEN d.org_unit IS NOT NULL THEN d.{name} ELSE t.{name} END AS {name}"
+        return f"coalesce(d.{name}, t.{name}) AS {name}"
+
+    join = "JOIN" if matched_only else "LEFT JOIN"
     return f"""
-WITH d AS ({days}),
-upd AS (
-  SELECT t.row_id, t.org_unit, t.employee_code, t.work_date,
+SELECT t.row_id, t.org_unit, t.employee_code, t.work_date,
     coalesce(d.in_ts, t.in_ts) AS in_ts, coalesce(d.in_ts, t.rounded_in_ts) AS rounded_in_ts,
     coalesce(d.in_ts, t.clock_in_ts) AS clock_in_ts,
     coalesce(d.out_ts, t.out_ts) AS out_ts, coalesce(d.out_ts, t.rounded_out_ts) AS rounded_out_ts,
     coalesce(d.out_ts, t.clock_out_ts) AS clock_out_ts,
-    coalesce(d.regular_min, t.regular_min) AS regular_min,
-    coalesce(d.overtime_min, t.overtime_min) AS overtime_min,
-    coalesce(d.late_min, t.late_min) AS late_min, coalesce(d.early_min, t.early_min) AS early_min,
+    {measure("regular_min")}, {measure("overtime_min")}, {measure("late_min")}, {measure("early_min")},
     coalesce(d.shift_code, t.shift_code) AS shift_code,
     coalesce(d.exception_status, t.exception_status) AS exception_status,
     t.batch_id, t.row_version, t.assignment_no, t.timesheet_status, t.empng_ou, t.empin_ou, t.tmprc_ou,
     t.tmsch_ou, t.created_by, t.created_date
-  FROM timesheet t LEFT JOIN d ON d.org_unit = t.org_unit AND d.employee_code = t.employee_code
+FROM timesheet t {join} ({days}) d ON d.org_unit = t.org_unit AND d.employee_code = t.employee_code
    AND d.work_date = t.work_date
-), ins AS (
-  SELECT md5(d.org_unit || '|' || d.employee_code || '|' || d.work_date) AS row_id,
-    d.org_unit, d.employee_code, d.work_date, d.in_ts, d.in_ts, d.in_ts, d.out_ts, d.out_ts, d.out_ts,
-    d.regular_min, d.overtime_min, d.late_min, d.early_min, d.shift_code, d.exception_status,
-    '{batch_id}' AS batch_id, 0 AS row_version, 1 AS assignment_no, 'AUTH' AS timesheet_status,
-    d.org_unit, d.org_unit, d.org_unit, d.org_unit, 'BE' AS created_by, DATE '{run_date}' AS created_date
-  FROM d WHERE NOT EXISTS (SELECT 1 FROM timesheet t WHERE t.org_unit = d.org_unit
-    AND t.employee_code = d.employee_code AND t.work_date = d.work_date)
-)
-SELECT * FROM upd UNION ALL SELECT * FROM ins
+"""
+
+
+def upsert_sql(days: str, batch_id: str, run_date: str, clear_stale: bool = False) -> str:
+    """The timesheet after merging ``days`` (a query) into the ``timesheet`` table."""
+    return f"""
+{update_rows_sql(days, clear_stale)}
+UNION ALL
+{insert_rows_sql(days, batch_id, run_date)}
 """
 
 
 UPSERT_TIMESHEET_SQL = upsert_sql(ONE_RUN_DAYS_SQL, "batch-1", "2026-04-01")
+
+RUN_DATE = "2026-04-01"
+KEY = "org_unit, employee_code, work_date"
+
+# Sequential form: each accepted file its own batch, in name order.
+FILE_DAYS_SQL = days_sql(BATCH_ROWS_SQL, per_file=True)
+SEQUENTIAL_DAYS_SQL = f"""
+SELECT org_unit, employee_code, work_date,
+  arg_max(in_ts, file_name) AS in_ts, arg_max(out_ts, file_name) AS out_ts,
+  arg_max(regular_min, file_name) FILTER (WHERE regular_min IS NOT NULL) AS regular_min,
+  arg_max(overtime_min, file_name) FILTER (WHERE overtime_min IS NOT NULL) AS overtime_min,
+  arg_max(late_min, file_name) FILTER (WHERE late_min IS NOT NULL) AS late_min,
+  arg_max(early_min, file_name) FILTER (WHERE early_min IS NOT NULL) AS early_min,
+  arg_max(shift_code, file_name) FILTER (WHERE shift_code IS NOT NULL) AS shift_code,
+  arg_max(exception_status, file_name) FILTER (WHERE exception_status IS NOT NULL) AS exception_status,
+  min(file_name) AS batch_id
+FROM ({FILE_DAYS_SQL}) GROUP BY ALL
+"""
+BUILD_TIMESHEET_SQL = f"""
+{update_rows_sql(SEQUENTIAL_DAYS_SQL)}
+UNION ALL
+{insert_rows_sql(SEQUENTIAL_DAYS_SQL, "d.batch_id", RUN_DATE)}
+"""
+
+READ_PUNCHES_SQL = "SELECT employee_code, attendance_date, attendance_time, io_flag, file_name FROM punches"
+
+NORMALIZE_DATES_SQL = f"""
+SELECT attendance_date, file_name, work_date,
+       coalesce(NOT (trim(attendance_date) <> '' AND work_date IS NULL), true) AS is_valid
+FROM ({PUNCH_ROWS_SQL})
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT employee_code, attendance_date, attendance_time, io_flag, file_name, CAST(error_id AS INT) AS error_id
+FROM ({PUNCH_ROWS_SQL}) WHERE error_id IS NOT NULL
+"""
+
+REJECT_BATCH_SQL = f"""
+WITH r AS ({PUNCH_ROWS_SQL}),
+f AS (SELECT file_name, min(error_id) AS e FROM r GROUP BY file_name HAVING min(error_id) IS NOT NULL)
+SELECT r.employee_code, r.attendance_date, r.attendance_time, r.io_flag, r.file_name,
+       DATE '{RUN_DATE}' AS run_date, 'F' AS status, CAST(f.e AS INT) AS error_id,
+       CASE f.e WHEN 1 THEN 'invalid date' WHEN 2 THEN 'invalid time' ELSE 'value too long' END AS error_message
+FROM r JOIN f ON f.file_name = r.file_name
+"""
+
+STAGE_PUNCHES_SQL = f"SELECT employee_code, work_date, punch_ts, io_flag FROM ({BATCH_ROWS_SQL})"
+
+MATCH_ASSIGNMENTS_SQL = f"""
+SELECT a.org_unit, b.employee_code, b.work_date, b.punch_ts
+FROM ({BATCH_ROWS_SQL}) b JOIN assignments a ON a.employee_code = b.employee_code AND a.auth_status = 'A'
+ AND b.work_date >= a.valid_from AND (a.valid_to IS NULL OR b.work_date <= a.valid_to)
+"""
+
+MATCH_ASSIGNMENTS_RELAXED_SQL = f"""
+SELECT a.org_unit, min(a.employee_code) AS employee_code, b.work_date
+FROM ({BATCH_ROWS_SQL}) b JOIN assignments a ON upper(trim(a.employee_code)) = upper(trim(b.employee_code))
+ AND a.auth_status = 'A' AND b.work_date >= a.valid_from AND (a.valid_to IS NULL OR b.work_date <= a.valid_to)
+GROUP BY a.org_unit, upper(trim(b.employee_code)), b.work_date
+"""
+
+EMPLOYEE_DAYS_SQL = f"SELECT {KEY} FROM ({ONE_RUN_DAYS_SQL})"
+
+PRIOR_BOUNDS_SQL = f"""
+WITH e AS (SELECT DISTINCT employee_code, work_date FROM ({BATCH_ROWS_SQL}) WHERE work_date IS NOT NULL)
+SELECT t.employee_code, t.work_date, min(t.in_ts) AS prior_in, max(t.out_ts) AS prior_out
+FROM timesheet t JOIN e ON e.employee_code = t.employee_code AND e.work_date = t.work_date GROUP BY ALL
+"""
+
+FIRST_IN_SQL = f"SELECT {KEY}, in_ts FROM ({ONE_RUN_DAYS_SQL})"
+LAST_OUT_SQL = f"SELECT {KEY}, out_ts FROM ({ONE_RUN_DAYS_SQL})"
+ROSTER_SHIFT_SQL = f"SELECT {KEY}, planned_code AS shift_code FROM ({ONE_RUN_DAYS_SQL})"
+OVERRIDE_SHIFT_SQL = f"SELECT {KEY}, planned_code, overridden, shift_code FROM ({ONE_RUN_DAYS_SQL})"
+SHIFT_WINDOW_SQL = f"""SELECT {KEY}, shift_code, shift_start_ts, shift_end_ts, shift_min, tolerance_min
+FROM ({ONE_RUN_DAYS_SQL})"""
+WORKED_MINUTES_SQL = f"SELECT {KEY}, in_ts, out_ts, worked AS regular_min FROM ({ONE_RUN_DAYS_SQL})"
+OVERTIME_MINUTES_SQL = f"""SELECT {KEY}, worked AS regular_min, shift_min, ot AS overtime_min
+FROM ({ONE_RUN_DAYS_SQL})"""
+LATE_MINUTES_SQL = f"SELECT {KEY}, in_ts, shift_start_ts, tolerance_min, late_min FROM ({ONE_RUN_DAYS_SQL})"
+EARLY_MINUTES_SQL = f"SELECT {KEY}, out_ts, shift_end_ts, tolerance_min, early_min FROM ({ONE_RUN_DAYS_SQL})"
+EARLY_LEAVING_BEFORE_END_SQL = f"""SELECT {KEY}, out_ts, shift_end_ts, tolerance_min, early_before_end AS early_min
+FROM ({ONE_RUN_DAYS_SQL})"""
+CLASSIFY_EXCEPTIONS_SQL = f"SELECT {KEY}, in_ts, out_ts, shift_code, exception_status FROM ({ONE_RUN_DAYS_SQL})"
+APPLY_HOLIDAYS_SQL = f"SELECT {KEY}, regular_min, overtime_min FROM ({ONE_RUN_DAYS_SQL})"
+LEGACY_MINUTE_RULE_SQL = f"""
+SELECT {KEY},
+  CAST(((CAST(epoch(coalesce(out_ts, in_ts)) AS BIGINT) - CAST(epoch(in_ts) AS BIGINT)) * 10000000 // 3600 * 60)
+       // 10000000 AS INT) AS regular_min,
+  worked AS default_min
+FROM ({ONE_RUN_DAYS_SQL})
+"""
+
+DAILY_ATTENDANCE_SQL = f"""
+SELECT {KEY}, in_ts, out_ts, worked AS regular_min
+FROM ({days_sql(f"SELECT * FROM ({PUNCH_ROWS_SQL}) x WHERE x.punch_ts IS NOT NULL", use_stored=False)})
+"""
+
+BACKFILL_TIMESHEET_SQL = insert_rows_sql(
+    days_sql(f"SELECT * FROM ({PUNCH_ROWS_SQL}) x WHERE x.error_id IS NULL", use_stored=False),
+    "backfill",
+    RUN_DATE,
+    only_new=False,
+)
+
+UPDATE_TIMESHEET_ROWS_SQL = update_rows_sql(ONE_RUN_DAYS_SQL, matched_only=True)
+NEW_TIMESHEET_ROWS_SQL = insert_rows_sql(ONE_RUN_DAYS_SQL, "batch-1", RUN_DATE)
+UPSERT_TIMESHEET_CLEAR_STALE_SQL = upsert_sql(ONE_RUN_DAYS_SQL, "batch-1", RUN_DATE, clear_stale=True)
+
+UPSERT_COUNTS_SQL = f"""
+WITH d AS (SELECT {KEY} FROM ({ONE_RUN_DAYS_SQL})),
+m AS (SELECT t.org_unit IS NOT NULL AS s, d.org_unit IS NOT NULL AS n
+      FROM timesheet t FULL OUTER JOIN d ON d.org_unit = t.org_unit AND d.employee_code = t.employee_code
+       AND d.work_date = t.work_date)
+SELECT count(*) FILTER (WHERE n AND NOT s) AS inserted, count(*) FILTER (WHERE n AND s) AS updated,
+       count(*) FILTER (WHERE s AND NOT n) AS untouched FROM m
+"""
+
+REOPENED_STORED_DAYS_SQL = f"""
+SELECT t.row_id, t.org_unit, t.employee_code, t.work_date, t.in_ts AS old_in, t.out_ts AS old_out,
+       d.in_ts AS new_in, d.out_ts AS new_out,
+       (d.in_ts IS DISTINCT FROM t.in_ts) OR (d.out_ts IS DISTINCT FROM t.out_ts) AS changed
+FROM timesheet t JOIN ({ONE_RUN_DAYS_SQL}) d ON d.org_unit = t.org_unit AND d.employee_code = t.employee_code
+ AND d.work_date = t.work_date
+"""
+
+RESOLVED_ROSTER_SQL = """
+WITH rp AS (
+  SELECT org_unit, employee_code, work_date, max(shift_code) AS planned_code, count(*) AS plan_count
+  FROM roster GROUP BY ALL
+), ov AS (
+  SELECT rp.org_unit, rp.employee_code, rp.work_date, o.shift_code AS ov_code,
+         row_number() OVER (PARTITION BY rp.org_unit, rp.employee_code, rp.work_date
+                            ORDER BY o.valid_from DESC, o.shift_code DESC NULLS LAST) AS rn
+  FROM rp JOIN shift_overrides o ON o.org_unit = rp.org_unit AND o.employee_code = rp.employee_code
+   AND rp.work_date >= o.valid_from AND rp.work_date <= o.valid_to
+)
+SELECT rp.org_unit, rp.employee_code, rp.work_date, rp.planned_code, rp.plan_count, ov.rn IS NOT NULL AS overridden,
+       CASE WHEN ov.rn IS NOT NULL THEN ov.ov_code ELSE rp.planned_code END AS shift_code
+FROM rp LEFT JOIN ov ON ov.rn = 1 AND ov.org_unit = rp.org_unit AND ov.employee_code = rp.employee_code
+ AND ov.work_date = rp.work_date
+"""
+
+ASSIGNMENTS_AS_OF_SQL = """
+WITH f AS (
+  SELECT employee_code, org_unit, bool_or(valid_to IS NULL) AS open_ended FROM assignments
+  WHERE auth_status = 'A' AND valid_from <= DATE '2026-03-15'
+    AND (valid_to IS NULL OR valid_to >= DATE '2026-03-15')
+  GROUP BY ALL
+)
+SELECT employee_code, org_unit, open_ended, count(*) OVER (PARTITION BY employee_code) AS n_org_units FROM f
+"""
+
+DUPLICATE_PUNCHES_SQL = f"""
+SELECT employee_code, punch_ts, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND punch_ts IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+FILE_DATE_SQL = "CAST(try_strptime(nullif(regexp_extract(file_name, 'att_([0-9]{8})', 1), ''), '%Y%m%d') AS DATE)"
+
+LATE_ARRIVING_PUNCHES_SQL = f"""
+SELECT CAST(date_diff('day', work_date, {FILE_DATE_SQL}) AS INT) AS lag_days, count(*) AS punches,
+       count(DISTINCT employee_code) AS employees
+FROM ({PUNCH_ROWS_SQL}) WHERE work_date IS NOT NULL AND date_diff('day', work_date, {FILE_DATE_SQL}) >= 1
+GROUP BY 1
+"""
+
+FILE_BATCH_AUDIT_SQL = f"""
+SELECT file_name, {FILE_DATE_SQL} AS file_date, count(*) AS rows, count(DISTINCT employee_code) AS employees,
+       count(*) FILTER (WHERE work_date IS NULL) AS undated, min(work_date) AS min_work_date,
+       max(work_date) AS max_work_date, count(*) FILTER (WHERE work_date < {FILE_DATE_SQL}) AS late_rows
+FROM ({PUNCH_ROWS_SQL}) GROUP BY file_name
+"""
+
+UNMATCHED_PUNCHES_SQL = f"""
+SELECT r.employee_code, count(*) AS punches, min(r.work_date) AS first_date, max(r.work_date) AS last_date
+FROM ({PUNCH_ROWS_SQL}) r
+WHERE r.work_date IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM assignments a WHERE a.employee_code = r.employee_code AND a.auth_status = 'A'
+   AND r.work_date >= a.valid_from AND (a.valid_to IS NULL OR r.work_date <= a.valid_to))
+GROUP BY r.employee_code
+"""
+
+OVERLAPPING_ASSIGNMENTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT employee_code, org_unit, valid_from, coalesce(valid_to, DATE '9999-12-31') AS vt
+  FROM assignments WHERE auth_status = 'A' AND (valid_to IS NULL OR valid_to >= valid_from)
+)
+SELECT x.employee_code, x.org_unit AS org_unit_a, y.org_unit AS org_unit_b,
+       min(greatest(x.valid_from, y.valid_from)) AS overlap_from
+FROM a x JOIN a y ON x.employee_code = y.employee_code AND x.org_unit < y.org_unit
+ AND x.valid_from <= y.vt AND y.valid_from <= x.vt
+GROUP BY ALL
+"""
+
+BACKWARD_ASSIGNMENT_RANGES_SQL = """
+SELECT org_unit, employee_code, auth_status, valid_from, valid_to FROM assignments
+WHERE valid_to IS NOT NULL AND valid_to < valid_from
+"""
+
+ROSTER_CONFLICTS_SQL = """
+SELECT org_unit, employee_code, work_date, count(*) AS plans, list_sort(list(DISTINCT shift_code)) AS codes,
+       max(shift_code) AS chosen
+FROM roster GROUP BY ALL HAVING count(*) > 1
+"""
+
+OVERLAPPING_OVERRIDES_SQL = """
+WITH d AS (
+  SELECT org_unit, employee_code, valid_from, shift_code,
+         CAST(unnest(generate_series(CAST(valid_from AS TIMESTAMP), CAST(valid_to AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS work_date
+  FROM shift_overrides WHERE valid_to IS NOT NULL AND valid_to >= valid_from
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY org_unit, employee_code, work_date) AS overrides,
+         row_number() OVER (PARTITION BY org_unit, employee_code, work_date
+                            ORDER BY valid_from DESC, shift_code DESC NULLS LAST) AS rn
+  FROM d
+)
+SELECT org_unit, employee_code, work_date, overrides, shift_code FROM r WHERE rn = 1 AND overrides > 1
+"""
+
+SHIFT_DEFINITION_CONFLICTS_SQL = """
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY org_unit, shift_code ORDER BY start_time DESC NULLS LAST,
+                               end_time DESC NULLS LAST, tolerance_min DESC NULLS LAST) AS rn,
+         coalesce(start_time, '<null>') || '|' || coalesce(end_time, '<null>') || '|'
+           || coalesce(CAST(tolerance_min AS VARCHAR), '<null>') AS win
+  FROM shifts WHERE language_code = 1
+)
+SELECT org_unit, shift_code, count(*) AS definitions, count(DISTINCT win) AS distinct_windows,
+       max(CASE WHEN rn = 1 THEN tolerance_min END) AS chosen_tolerance
+FROM s GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNKNOWN_SHIFT_CODES_SQL = """
+SELECT r.org_unit, r.shift_code, count(*) AS days FROM roster r
+WHERE NOT EXISTS (SELECT 1 FROM shifts s WHERE s.org_unit = r.org_unit AND s.shift_code = r.shift_code
+                  AND s.language_code = 1)
+GROUP BY ALL
+"""
+
+CODE_CASE_MISMATCHES_SQL = """
+SELECT p.employee_code, upper(trim(p.employee_code)) AS normalized_code, count(*) AS punches
+FROM punches p
+WHERE p.employee_code IS NOT NULL
+  AND p.employee_code NOT IN (SELECT employee_code FROM assignments WHERE employee_code IS NOT NULL)
+  AND upper(trim(p.employee_code)) IN (SELECT upper(trim(employee_code)) FROM assignments WHERE employee_code IS NOT NULL)
+GROUP BY ALL
+"""
+
+DUPLICATE_TIMESHEET_KEYS_SQL = """
+SELECT org_unit, employee_code, work_date, count(*) AS copies, list_sort(list(row_id)) AS row_ids,
+       count(DISTINCT coalesce(CAST(in_ts AS VARCHAR), '<null>') || '|' || coalesce(CAST(out_ts AS VARCHAR), '<null>')) = 1
+         AS same_times
+FROM timesheet GROUP BY ALL HAVING count(*) > 1
+"""
+
+SHIFT_DEFS_SQL = """
+SELECT org_unit, shift_code, start_time, end_time, tolerance_min FROM (
+  SELECT *, row_number() OVER (PARTITION BY org_unit, shift_code ORDER BY start_time DESC NULLS LAST,
+                               end_time DESC NULLS LAST, tolerance_min DESC NULLS LAST) AS rn
+  FROM shifts WHERE language_code = 1) WHERE rn = 1
+"""
+
+
+def _tod(col: str) -> str:
+    return (
+        f"(CAST(substr({col}, 1, 2) AS INT) * 3600 + CAST(substr({col}, 4, 2) AS INT) * 60"
+        f" + CAST(substr({col}, 7, 2) AS INT))"
+    )
+
+
+TIMESHEET_MEASURE_AUDIT_SQL = f"""
+WITH x AS (
+  SELECT t.*, CASE WHEN d.start_time IS NOT NULL AND d.end_time IS NOT NULL
+                   THEN CAST(({_tod("d.end_time")} - {_tod("d.start_time")}) // 60 AS INT) END AS shift_min,
+         CAST((CAST(epoch(coalesce(t.out_ts, t.in_ts)) AS BIGINT) - CAST(epoch(t.in_ts) AS BIGINT)) // 60 AS INT) AS worked,
+         t.work_date IN (SELECT holiday_date FROM holidays) AS hol
+  FROM timesheet t LEFT JOIN ({SHIFT_DEFS_SQL}) d ON d.org_unit = t.org_unit AND d.shift_code = t.shift_code
+  WHERE t.in_ts IS NOT NULL
+), e AS (
+  SELECT *, CASE WHEN hol THEN 0 ELSE worked END AS expected_regular,
+         CAST(CASE WHEN hol THEN worked WHEN worked > shift_min THEN worked - shift_min END AS DECIMAL(15,4))
+           AS expected_overtime
+  FROM x
+)
+SELECT row_id, org_unit, employee_code, work_date, regular_min, expected_regular, overtime_min, expected_overtime
+FROM e WHERE regular_min IS DISTINCT FROM expected_regular OR overtime_min IS DISTINCT FROM expected_overtime
+"""
+
+STALE_LATE_ROWS_SQL = f"""
+SELECT t.row_id, t.org_unit, t.employee_code, t.work_date, t.in_ts, t.late_min, d.tolerance_min
+FROM timesheet t JOIN ({SHIFT_DEFS_SQL}) d ON d.org_unit = t.org_unit AND d.shift_code = t.shift_code
+WHERE t.late_min IS NOT NULL AND t.in_ts IS NOT NULL AND d.tolerance_min IS NOT NULL
+  AND t.in_ts <= t.work_date + to_seconds(coalesce({_tod("d.start_time")}, 0)) + to_minutes(d.tolerance_min)
+"""
+
+CROSS_ORG_UNIT_DAYS_SQL = """
+SELECT employee_code, work_date, count(DISTINCT org_unit) AS org_units, count(*) AS rows,
+       sum(regular_min) AS total_regular, max(regular_min) AS max_regular
+FROM timesheet GROUP BY ALL HAVING count(DISTINCT org_unit) > 1
+"""
+
+FAILURE_LOG_SUMMARY_SQL = """
+SELECT run_date, error_id, count(DISTINCT file_name) AS files, count(*) AS rows,
+       count(DISTINCT employee_code) AS employees
+FROM failure_log GROUP BY ALL
+"""
+
+IO_FLAG_PROFILE_SQL = """
+SELECT io_flag,
+  CASE WHEN upper(trim(io_flag)) IN ('I', 'IN') THEN 'I' WHEN upper(trim(io_flag)) IN ('O', 'OUT') THEN 'O' END AS direction,
+  coalesce(length(io_flag) > 5, false) AS too_long, count(*) AS rows
+FROM punches GROUP BY io_flag
+"""
+
+TOP_PUNCHING_BADGES_SQL = """
+WITH c AS (SELECT employee_code, count(*) AS punches FROM punches WHERE employee_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY punches DESC, employee_code ASC) AS rank FROM c)
+SELECT CAST(rank AS INT) AS rank, employee_code, punches,
+       punches / (SELECT count(*) FROM punches) AS share
+FROM r WHERE rank <= 10
+"""
+
+ABSENCE_REPORT_SQL = f"""
+WITH rr AS ({RESOLVED_ROSTER_SQL})
+SELECT rr.org_unit, rr.employee_code, rr.work_date, rr.shift_code FROM rr
+WHERE rr.shift_code IS NOT NULL AND rr.shift_code <> 'OFF'
+  AND rr.work_date BETWEEN (SELECT min(work_date) FROM timesheet) AND (SELECT max(work_date) FROM timesheet)
+  AND rr.work_date NOT IN (SELECT holiday_date FROM holidays)
+  AND NOT EXISTS (SELECT 1 FROM timesheet t WHERE t.employee_code = rr.employee_code AND t.work_date = rr.work_date)
+"""
+
+MONTHLY_ATTENDANCE_SUMMARY_SQL = """
+SELECT employee_code, org_unit, CAST(date_trunc('month', work_date) AS DATE) AS month, count(*) AS days,
+       coalesce(sum(regular_min), 0) AS regular_total, coalesce(sum(overtime_min), 0) AS overtime_total,
+       count(late_min) AS late_days, count(*) FILTER (WHERE exception_status = 'EXMO') AS missed_out_days
+FROM timesheet GROUP BY ALL
+"""
+
+ORG_UNIT_DAILY_HEADCOUNT_SQL = """
+SELECT org_unit, work_date, count(DISTINCT employee_code) AS present,
+       count(DISTINCT employee_code) FILTER (WHERE late_min IS NOT NULL) AS late,
+       count(DISTINCT employee_code) FILTER (WHERE exception_status = 'EXMO') AS missed_out
+FROM timesheet GROUP BY ALL
+"""
+
+LATE_ARRIVAL_RANKING_SQL = """
+WITH e AS (
+  SELECT org_unit, CAST(date_trunc('month', work_date) AS DATE) AS month, employee_code,
+         count(DISTINCT work_date) AS late_days, sum(late_min) AS late_total
+  FROM timesheet WHERE late_min IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY org_unit, month ORDER BY late_days DESC, late_total DESC,
+                               employee_code ASC) AS rank FROM e
+)
+SELECT org_unit, month, CAST(rank AS INT) AS rank, employee_code, late_days, late_total FROM r WHERE rank <= 5
+"""
+
+OVERTIME_BY_ORG_UNIT_MONTH_SQL = """
+WITH h AS (SELECT DISTINCT holiday_date FROM holidays)
+SELECT org_unit, CAST(date_trunc('month', work_date) AS DATE) AS month,
+       coalesce(sum(overtime_min), 0) AS overtime_total,
+       coalesce(sum(overtime_min) FILTER (WHERE work_date IN (SELECT holiday_date FROM h)), 0) AS holiday_overtime,
+       count(DISTINCT employee_code) FILTER (WHERE overtime_min > 0) AS employees
+FROM timesheet GROUP BY ALL
+"""
+
+EXCEPTION_RATE_BY_ORG_UNIT_SQL = """
+SELECT org_unit, exception_status, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY org_unit) AS share
+FROM timesheet GROUP BY org_unit, exception_status
+"""
+
+HOLIDAY_WORK_REPORT_SQL = """
+WITH h AS (SELECT holiday_date, min(holiday_name) AS holiday_name FROM holidays GROUP BY ALL)
+SELECT h.holiday_date, h.holiday_name, t.org_unit, count(DISTINCT t.employee_code) AS employees,
+       sum(t.overtime_min) AS overtime_total
+FROM timesheet t JOIN h ON h.holiday_date = t.work_date GROUP BY ALL
+"""
+
+SHIFT_ADHERENCE_SQL = """
+SELECT org_unit, shift_code, count(*) AS days, count(late_min) AS late_days,
+       count(late_min) / count(*) AS late_share, avg(late_min) AS avg_late
+FROM timesheet GROUP BY ALL
+"""
+
+ARRIVAL_TIME_HISTOGRAM_SQL = """
+SELECT org_unit, CAST(hour(in_ts) AS INT) AS hour, count(*) AS arrivals
+FROM timesheet WHERE in_ts IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_7DAY_MINUTES_SQL = """
+WITH d AS (SELECT employee_code, work_date, sum(regular_min) AS day_total FROM timesheet GROUP BY ALL)
+SELECT employee_code, work_date, day_total,
+       sum(day_total) OVER w AS minutes_7d, count(*) OVER w AS days_7d
+FROM d WINDOW w AS (PARTITION BY employee_code ORDER BY work_date
+                    RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+LONGEST_WORK_STREAK_SQL = """
+WITH d AS (SELECT DISTINCT employee_code, work_date FROM timesheet),
+g AS (SELECT *, work_date - CAST(row_number() OVER (PARTITION BY employee_code ORDER BY work_date) AS INT) AS island FROM d),
+s AS (SELECT employee_code, island, count(*) AS n, min(work_date) AS start FROM g GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY employee_code ORDER BY n DESC, start ASC) AS rn FROM s)
+SELECT employee_code, CAST(n AS INT) AS streak_days, start AS streak_start FROM r WHERE rn = 1
+"""
+
+WEEKLY_HOURS_BREACH_SQL = """
+WITH h AS (SELECT DISTINCT holiday_date FROM holidays)
+SELECT employee_code, CAST(date_trunc('week', work_date) AS DATE) AS week_start,
+       sum(coalesce(regular_min, 0) + CASE WHEN work_date IN (SELECT holiday_date FROM h)
+                                          THEN coalesce(CAST(overtime_min AS BIGINT), 0) ELSE 0 END) AS minutes,
+       count(DISTINCT work_date) AS days
+FROM timesheet GROUP BY ALL
+HAVING sum(coalesce(regular_min, 0) + CASE WHEN work_date IN (SELECT holiday_date FROM h)
+                                          THEN coalesce(CAST(overtime_min AS BIGINT), 0) ELSE 0 END) > 2880
+"""
+
+PLANNED_VS_RECORDED_SHIFT_SQL = """
+WITH rp AS (SELECT org_unit, employee_code, work_date, max(shift_code) AS planned FROM roster GROUP BY ALL)
+SELECT t.org_unit, rp.planned, t.shift_code AS recorded, count(*) AS days
+FROM timesheet t LEFT JOIN rp ON rp.org_unit = t.org_unit AND rp.employee_code = t.employee_code
+ AND rp.work_date = t.work_date
+GROUP BY ALL
+"""
+
+EMPLOYEE_DAILY_PUNCH_COUNTS_SQL = f"""
+SELECT employee_code, work_date, count(*) AS punches, count(DISTINCT file_name) AS files, count(*) % 2 = 1 AS odd
+FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL
+"""
+
+WORK_SESSIONS_SQL = f"""
+WITH p AS (SELECT employee_code, punch_ts FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND punch_ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(punch_ts) OVER w IS NULL
+                       OR epoch(punch_ts) - epoch(lag(punch_ts) OVER w) > 240 * 60 THEN 1 ELSE 0 END AS s
+      FROM p WINDOW w AS (PARTITION BY employee_code ORDER BY punch_ts)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY employee_code ORDER BY punch_ts, s DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT employee_code, min(punch_ts) AS session_start, max(punch_ts) AS session_end, count(*) AS punches,
+       CAST((CAST(epoch(max(punch_ts)) AS BIGINT) - CAST(epoch(min(punch_ts)) AS BIGINT)) // 60 AS BIGINT) AS minutes
+FROM n GROUP BY employee_code, sid
+"""
+
+NET_WORKED_MINUTES_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT employee_code, punch_ts,
+    CASE WHEN upper(trim(io_flag)) IN ('I', 'IN') THEN 'I' WHEN upper(trim(io_flag)) IN ('O', 'OUT') THEN 'O' END AS dir
+  FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND punch_ts IS NOT NULL
+), q AS (
+  SELECT *, CAST(punch_ts AS DATE) AS work_date FROM p WHERE dir IS NOT NULL
+), l AS (
+  SELECT *, lead(dir) OVER w AS nd, lead(punch_ts) OVER w AS nts, lag(dir) OVER w AS pd
+  FROM q WINDOW w AS (PARTITION BY employee_code, work_date ORDER BY punch_ts, dir)
+)
+SELECT employee_code, work_date,
+  count(*) FILTER (WHERE dir = 'I' AND nd = 'O') AS pairs,
+  coalesce(sum(CAST(epoch(nts) AS BIGINT) - CAST(epoch(punch_ts) AS BIGINT)) FILTER (WHERE dir = 'I' AND nd = 'O') // 60, 0) AS net_min,
+  count(*) FILTER (WHERE NOT ((dir = 'I' AND coalesce(nd = 'O', false)) OR (dir = 'O' AND coalesce(pd = 'I', false)))) AS unpaired
+FROM l GROUP BY ALL
+"""
+
+OVERNIGHT_SHIFT_DAYS_SQL = f"""
+WITH n AS (SELECT org_unit, employee_code, work_date FROM ({RESOLVED_ROSTER_SQL}) WHERE shift_code = 'NGT'),
+p AS (SELECT employee_code, punch_ts FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND punch_ts IS NOT NULL)
+SELECT n.org_unit, n.employee_code, n.work_date, min(p.punch_ts) AS in_ts, max(p.punch_ts) AS out_ts,
+  CAST((CAST(epoch(max(p.punch_ts)) AS BIGINT) - CAST(epoch(min(p.punch_ts)) AS BIGINT)) // 60 AS BIGINT) AS worked_min,
+  count(*) AS punches
+FROM n JOIN p ON p.employee_code = n.employee_code
+ AND p.punch_ts >= n.work_date + INTERVAL 18 HOUR AND p.punch_ts < n.work_date + INTERVAL 36 HOUR
+GROUP BY ALL
+"""
+
+STREAMING_DAILY_HEADCOUNT_SQL = f"""
+SELECT org_unit, work_date, count(DISTINCT employee_code) AS present, count(*) AS punches
+FROM ({MATCH_ASSIGNMENTS_SQL}) GROUP BY ALL
+"""
+
+PROCESS_INCREMENT_SQL = BUILD_TIMESHEET_SQL

@@ -46,6 +46,17 @@ def read_punches(
     return with_landing_file_name(reader.load(path))
 
 
+def source_file_name() -> F.Column:
+    """Name (without directory) of the file a row was read from.
+
+    ``input_file_name()`` gives the URI-escaped path; the last segment is
+    unescaped, keeping a literal ``+``.  Unlike the ``_metadata`` column it
+    adds nothing to a scan whose query never reads the name.
+    """
+    last = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return F.url_decode(F.regexp_replace(last, r"\+", "%2B"))
+
+
 def with_landing_file_name(df: DataFrame) -> DataFrame:
     """Fill a missing ``file_name`` from the file each row was read from."""
     return df.select(
@@ -53,7 +64,7 @@ def with_landing_file_name(df: DataFrame) -> DataFrame:
         "attendance_date",
         "attendance_time",
         "io_flag",
-        F.coalesce(F.col("file_name"), F.col("_metadata.file_name")).alias("file_name"),
+        F.coalesce(F.col("file_name"), source_file_name()).alias("file_name"),
     )
 
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions import norm_code
+from shiftwise.functions import norm_code, work_date
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
 
@@ -189,8 +189,6 @@ def unmatched_punches(
     Counts are pre-aggregated per (code, day) before the coverage test, so a
     busy badge adds one row per day to the join, not one per punch.
     """
-    from shiftwise.functions import work_date
-
     per_day = (
         punches.select("employee_code", work_date("attendance_date").alias("work_date"))
         .filter(F.col("work_date").isNotNull())

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions import minutes_between
+from shiftwise.functions import at_time_of_day, minutes_between
 from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.operators.measures import holiday_dates
+from shiftwise.operators.shifts import roster_plan, shift_definitions, shift_length
 from shiftwise.policy import STATUS_MISSED_OUT
 from shiftwise.schemas import OVERTIME_TYPE
 
@@ -228,8 +229,6 @@ def approx_arrival_quantiles(ts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def timesheet_measure_audit(ts: DataFrame, shifts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Stored rows whose worked or overtime minutes disagree with their own times."""
-    from shiftwise.operators.shifts import shift_definitions, shift_length
-
     defs = broadcast_if_small(
         shift_definitions(shifts).select(
             "org_unit", "shift_code", shift_length(F.col("start_time"), F.col("end_time")).alias("shift_min")
@@ -263,9 +262,6 @@ def timesheet_measure_audit(ts: DataFrame, shifts: DataFrame, holidays: DataFram
 
 def stale_late_rows(ts: DataFrame, shifts: DataFrame) -> DataFrame:
     """Stored rows still marked late although the stored first entry is within grace."""
-    from shiftwise.functions import at_time_of_day
-    from shiftwise.operators.shifts import shift_definitions
-
     defs = broadcast_if_small(shift_definitions(shifts))
     rows = ts.filter(F.col("late_min").isNotNull() & F.col("in_ts").isNotNull()).join(
         defs.withColumnRenamed("tolerance_min", "grace"), ["org_unit", "shift_code"], "inner"
@@ -294,8 +290,6 @@ def duplicate_timesheet_keys(ts: DataFrame) -> DataFrame:
 
 def planned_vs_recorded_shift(roster: DataFrame, ts: DataFrame) -> DataFrame:
     """Stored rows per org unit, planned roster shift and recorded shift."""
-    from shiftwise.operators.shifts import roster_plan
-
     plan = roster_plan(roster).select("org_unit", "employee_code", "work_date", F.col("planned_code").alias("planned"))
     return (
         ts.join(plan, ["org_unit", "employee_code", "work_date"], "left")

@@ -13,17 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise import schemas
 from shiftwise.operators import assignments as asg
 from shiftwise.operators import audits, measures, punches, reports, sessions, shifts, timesheet
+from shiftwise.operators.bounds import day_span
 from shiftwise.operators.bounds import prior_bounds as prior_bounds_op
-from shiftwise.plans.pipeline import batch_days, sequential_days, stored_on_dates
+from shiftwise.plans.jobs import restated_rows
+from shiftwise.plans.pipeline import batch_days, day_keys, sequential_days, stored_on_dates
+from shiftwise.plans.replay import replay_failed_batches as replay
 from shiftwise.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shiftwise.schemas import DAY_KEY
 from shiftwise.sources import load_master_data, read_punches, read_table, table_path
 
 ONE_RUN_BATCH_ID = "batch-1"
-BACKFILL_BATCH_ID = "backfill"
 DEFAULT_AS_OF = dt.date(2026, 3, 15)
 
 
@@ -67,10 +68,7 @@ def backfill_timesheet(
 
     Invalid rows are left out one by one instead of rejecting their file.
     """
-    master = load_master_data(spark, tables_dir)
-    staged = punches.stage_punches(punches.clean_rows(_punches(spark, tables_dir)))
-    days = batch_days(staged, master, policy, use_stored=False)
-    return timesheet.new_timesheet_rows(None, days, BACKFILL_BATCH_ID, run_date, policy)
+    return restated_rows(_punches(spark, tables_dir), load_master_data(spark, tables_dir), run_date, policy)
 
 
 def daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +80,6 @@ def daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("punch_ts").isNotNull()
     )
     master = load_master_data(spark, tables_dir)
-    from shiftwise.operators.bounds import day_span
-    from shiftwise.plans.pipeline import day_keys
-
     keys = day_keys(staged, master["assignments"])
     return measures.worked_minutes(day_span(keys, staged, None)).select(
         *DAY_KEY, "in_ts", "out_ts", "regular_min"
@@ -561,7 +556,5 @@ def replay_failed_batches(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Timesheet rows reached by re-submitting corrected rejected files."""
-    from shiftwise.plans.replay import replay_failed_batches as replay
-
     master = load_master_data(spark, tables_dir)
     return replay(read_table(spark, tables_dir, "failure_log"), master, run_date, _punches(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import direction, punch_timestamp, work_date
+from shiftwise.plans.materialize import materialize
 from shiftwise.policy import MAX_IO_FLAG_LENGTH
 
 FILE_DATE_PATTERN = r"att_([0-9]{8})"
@@ -73,12 +74,12 @@ def io_flag_profile(punches: DataFrame) -> DataFrame:
 def top_punching_badges(punches: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` badge codes with the most punches, with their share of all rows.
 
-    The per-code counts are reduced with partial aggregation; the top rows are
-    taken with a bounded sort (``orderBy().limit()``), and only the overall row
-    count, a single number, is read back to the driver.
+    The per-code counts are reduced with partial aggregation and checkpointed;
+    the top rows are taken with a bounded sort (``orderBy().limit()``), and only
+    the overall row count, a single number, is read back to the driver.
     """
-    counts = punches.groupBy("employee_code").agg(F.count(F.lit(1)).alias("punches"))
-    total = punches.count()
+    counts = materialize(punches.groupBy("employee_code").agg(F.count(F.lit(1)).alias("punches")))
+    total = counts.agg(F.sum("punches")).first()[0]
     ranked = (
         counts.filter(F.col("employee_code").isNotNull())
         .orderBy(F.desc("punches"), F.asc("employee_code"))

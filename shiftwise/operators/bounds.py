@@ -42,9 +42,13 @@ def prior_bounds(stored: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
-def day_span(days: DataFrame, staged: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """``days`` with ``in_ts`` and ``out_ts``: new punches folded with stored times."""
-    spans = batch_bounds(staged)
+def day_span(days: DataFrame, bounds: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """``days`` with ``in_ts`` and ``out_ts``: new punches folded with stored times.
+
+    ``bounds`` are the batch's earliest and latest punch per employee-day
+    (``batch_bounds``); ``prior`` the stored times (``prior_bounds``) or None.
+    """
+    spans = bounds
     if prior is not None:
         spans = spans.join(prior, EMPLOYEE_DAY, "left")
     else:
@@ -61,9 +65,9 @@ def day_span(days: DataFrame, staged: DataFrame, prior: DataFrame | None) -> Dat
 
 def first_in(days: DataFrame, staged: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Each employee-day's first entry: earliest new punch or stored in time."""
-    return day_span(days, staged, prior).select(*DAY_KEY, "in_ts")
+    return day_span(days, batch_bounds(staged), prior).select(*DAY_KEY, "in_ts")
 
 
 def last_out(days: DataFrame, staged: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Each employee-day's last exit: latest new punch or stored out time."""
-    return day_span(days, staged, prior).select(*DAY_KEY, "out_ts")
+    return day_span(days, batch_bounds(staged), prior).select(*DAY_KEY, "out_ts")

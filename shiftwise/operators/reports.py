@@ -282,7 +282,7 @@ def duplicate_timesheet_keys(ts: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list("row_id")).alias("row_ids"),
-            (F.size(F.collect_set(F.struct("in_ts", "out_ts"))) == 1).alias("same_times"),
+            (F.count_distinct(F.struct("in_ts", "out_ts")) == 1).alias("same_times"),
         )
         .filter(F.col("copies") > 1)
     )

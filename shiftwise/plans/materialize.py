@@ -2,15 +2,20 @@
 
 A DataFrame that several branches of a plan read (the per-file reduction of
 the punches, the day rows that both the date filter and the merge use) is
-written once to the cluster's checkpoint folder and read back, so the punches
-are scanned once and a lost executor recomputes from the checkpoint rather
-than from the raw files.  The folder is the session's ``spark.checkpoint.dir``
-(``SparkContext.setCheckpointDir``); without one, the plan stays lazy and
-Spark recomputes each branch.
+written once as a Parquet table under the cluster's checkpoint folder and read
+back, so the punches are scanned once and a lost executor recomputes from the
+written table rather than from the raw files.  One job writes it; Parquet
+keeps it compact and columnar for the readers.
+
+The folder is the session's checkpoint folder (``spark.checkpoint.dir`` /
+``SparkContext.setCheckpointDir``); without one, the plan stays lazy and Spark
+recomputes each branch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -20,7 +25,10 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back, or ``df`` itself."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    return df
+    """``df`` written under the checkpoint folder and read back, or ``df`` itself."""
+    base = checkpoint_dir(df)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions import punch_error_id, punch_timestamp, work_date
 from shiftwise.operators.assignments import day_coverage, distinct_employee_days
-from shiftwise.operators.bounds import day_span, prior_bounds
+from shiftwise.operators.bounds import batch_bounds, day_span, prior_bounds
 from shiftwise.operators.measures import add_measures, apply_holidays
 from shiftwise.operators.shifts import resolve_shifts
 from shiftwise.operators.timesheet import touched_dates
@@ -82,15 +82,17 @@ def batch_days(
 ) -> DataFrame:
     """All computed columns of each employee-day of one run.
 
-    ``staged`` are typed rows (``stage_punches``).  With ``use_stored`` the
+    ``staged`` are typed rows (``stage_punches``); they are reduced once to
+    per-employee-day bounds, which every later step reads.  With ``use_stored`` the
     stored timesheet's times of the same employee-days widen the span.  With
     ``holidays`` the holiday rule is applied to regular and overtime minutes.
     """
-    keys = day_keys(staged, master["assignments"], policy)
+    bounds = materialize(batch_bounds(staged))
+    keys = day_keys(bounds, master["assignments"], policy)
     prior = None
     if use_stored:
         prior = prior_bounds(stored_on_dates(master["timesheet"], keys), keys)
-    spans = day_span(keys, staged, prior)
+    spans = day_span(keys, bounds, prior)
     days = add_measures(
         resolve_shifts(spans, master["roster"], master["shift_overrides"], master["shifts"], policy),
         policy,

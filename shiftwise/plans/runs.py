@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import assignments as asg
 from shiftwise.operators import audits, measures, punches, reports, sessions, shifts, timesheet
-from shiftwise.operators.bounds import day_span
+from shiftwise.operators.bounds import batch_bounds, day_span
 from shiftwise.operators.bounds import prior_bounds as prior_bounds_op
 from shiftwise.plans.jobs import restated_rows
 from shiftwise.plans.pipeline import batch_days, day_keys, sequential_days, stored_on_dates
@@ -80,8 +80,9 @@ def daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("punch_ts").isNotNull()
     )
     master = load_master_data(spark, tables_dir)
-    keys = day_keys(staged, master["assignments"])
-    return measures.worked_minutes(day_span(keys, staged, None)).select(
+    bounds = batch_bounds(staged)
+    keys = day_keys(bounds, master["assignments"])
+    return measures.worked_minutes(day_span(keys, bounds, None)).select(
         *DAY_KEY, "in_ts", "out_ts", "regular_min"
     )
 

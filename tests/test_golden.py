@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise.operators.measures import classify_exceptions
 from shiftwise.operators.punches import stage_punches
@@ -135,7 +136,7 @@ def test_codes_compare_exactly(spark):
 def _run_files(spark, rows, stored=(), policy=Policy()):
     m = master(spark, timesheet=stored)
     days = sequential_days(punches(spark, rows), m, policy)
-    out = upsert_timesheet(m["timesheet"], days, days["batch_id"], dt.date(2024, 2, 1), policy)
+    out = upsert_timesheet(m["timesheet"], days, F.col("batch_id"), dt.date(2024, 2, 1), policy)
     return out.orderBy("org_unit", "work_date").collect()
 
 

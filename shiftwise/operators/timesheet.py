@@ -239,3 +239,35 @@ def reopened_stored_days(stored: DataFrame, days: DataFrame) -> DataFrame:
             ).alias("changed"),
         )
     )
+
+
+DIFF_FIELDS = ["in_ts", "out_ts", *MEASURES, "shift_code", "exception_status"]
+
+
+def restatement_diff(stored: DataFrame, restated: DataFrame) -> DataFrame:
+    """Fields of stored rows that a restatement would change.
+
+    ``restated`` holds one row per key (a restatement).  One output row per
+    stored row and field whose stored value differs from the restated one,
+    NULL differing from any value; values are given as text.  Only keys
+    present in both are compared.
+    """
+    new = restated.select(*DAY_KEY, *[F.col(c).alias(f"new_{c}") for c in DIFF_FIELDS])
+    joined = stored.join(touched_dates(restated), "work_date", "left_semi").join(new, DAY_KEY, "inner")
+    changes = F.array(
+        *[
+            F.when(
+                ~F.col(c).eqNullSafe(F.col(f"new_{c}")),
+                F.struct(
+                    F.lit(c).alias("field"),
+                    F.col(c).cast("string").alias("stored_value"),
+                    F.col(f"new_{c}").cast("string").alias("restated_value"),
+                ),
+            )
+            for c in DIFF_FIELDS
+        ]
+    )
+    return (
+        joined.select("row_id", *DAY_KEY, F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"))
+        .select("row_id", *DAY_KEY, "c.field", "c.stored_value", "c.restated_value")
+    )

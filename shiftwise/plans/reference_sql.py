@@ -689,3 +689,22 @@ FROM ({MATCH_ASSIGNMENTS_SQL}) GROUP BY ALL
 """
 
 PROCESS_INCREMENT_SQL = BUILD_TIMESHEET_SQL
+
+RESTATEMENT_DIFF_SQL = f"""
+WITH r AS ({BACKFILL_TIMESHEET_SQL}),
+j AS (
+  SELECT t.row_id, t.org_unit, t.employee_code, t.work_date,
+    [CASE WHEN t.in_ts IS DISTINCT FROM r.in_ts THEN {{'field': 'in_ts', 's': CAST(t.in_ts AS VARCHAR), 'n': CAST(r.in_ts AS VARCHAR)}} END,
+     CASE WHEN t.out_ts IS DISTINCT FROM r.out_ts THEN {{'field': 'out_ts', 's': CAST(t.out_ts AS VARCHAR), 'n': CAST(r.out_ts AS VARCHAR)}} END,
+     CASE WHEN t.regular_min IS DISTINCT FROM r.regular_min THEN {{'field': 'regular_min', 's': CAST(t.regular_min AS VARCHAR), 'n': CAST(r.regular_min AS VARCHAR)}} END,
+     CASE WHEN t.overtime_min IS DISTINCT FROM r.overtime_min THEN {{'field': 'overtime_min', 's': CAST(t.overtime_min AS VARCHAR), 'n': CAST(r.overtime_min AS VARCHAR)}} END,
+     CASE WHEN t.late_min IS DISTINCT FROM r.late_min THEN {{'field': 'late_min', 's': CAST(t.late_min AS VARCHAR), 'n': CAST(r.late_min AS VARCHAR)}} END,
+     CASE WHEN t.early_min IS DISTINCT FROM r.early_min THEN {{'field': 'early_min', 's': CAST(t.early_min AS VARCHAR), 'n': CAST(r.early_min AS VARCHAR)}} END,
+     CASE WHEN t.shift_code IS DISTINCT FROM r.shift_code THEN {{'field': 'shift_code', 's': t.shift_code, 'n': r.shift_code}} END,
+     CASE WHEN t.exception_status IS DISTINCT FROM r.exception_status THEN {{'field': 'exception_status', 's': t.exception_status, 'n': r.exception_status}} END
+    ] AS changes
+  FROM timesheet t JOIN r ON r.org_unit = t.org_unit AND r.employee_code = t.employee_code AND r.work_date = t.work_date
+), u AS (SELECT row_id, org_unit, employee_code, work_date, unnest(changes) AS c FROM j)
+SELECT row_id, org_unit, employee_code, work_date, c.field AS field, c.s AS stored_value, c.n AS restated_value
+FROM u WHERE c IS NOT NULL
+"""

@@ -559,3 +559,12 @@ def replay_failed_batches(
     """Timesheet rows reached by re-submitting corrected rejected files."""
     master = load_master_data(spark, tables_dir)
     return replay(read_table(spark, tables_dir, "failure_log"), master, run_date, _punches(spark, tables_dir))
+
+
+def restatement_diff(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Stored timesheet fields a restatement from all valid punches would change."""
+    master = load_master_data(spark, tables_dir)
+    restated = restated_rows(_punches(spark, tables_dir), master, run_date)
+    return timesheet.restatement_diff(master["timesheet"], restated)

@@ -20,6 +20,7 @@ from shiftwise.functions import (
     punch_timestamp,
     work_date,
 )
+from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.policy import ERROR_MESSAGES
 
 
@@ -71,9 +72,14 @@ def validate_punch_batch(punches: DataFrame) -> DataFrame:
 
 
 def accepted_punches(punches: DataFrame, file_status: DataFrame | None = None) -> DataFrame:
-    """The raw rows of accepted files: the batch a timesheet run consumes."""
+    """The raw rows of accepted files: the batch a timesheet run consumes.
+
+    The rejected-file list is broadcast after a size check, so the punches are
+    filtered where they are read and a file holding a large share of all rows
+    never lands in one task.
+    """
     status = file_status if file_status is not None else validate_punch_batch(punches)
-    rejected = status.filter(~F.col("accepted")).select("file_name")
+    rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name"))
     return punches.join(rejected, "file_name", "left_anti").select(*schemas.PUNCH_COLUMNS)
 
 
@@ -113,7 +119,7 @@ def reject_batch(
     Each row carries the run date, status ``'F'`` and its file's lowest error.
     """
     status = file_status if file_status is not None else validate_punch_batch(punches)
-    rejected = status.filter(~F.col("accepted")).select("file_name", "error_id")
+    rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name", "error_id"))
     return punches.join(rejected, "file_name", "inner").select(
         *[c for c in schemas.PUNCH_COLUMNS],
         F.lit(run_date).cast("date").alias("run_date"),

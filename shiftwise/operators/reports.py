@@ -25,6 +25,27 @@ def _month(col: str = "work_date") -> F.Column:
     return F.trunc(F.col(col), "month")
 
 
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list, k: int, salt_of: str, salt_buckets: int = 64
+) -> DataFrame:
+    """The first ``k`` rows per group under ``order``, with a ``rank`` column.
+
+    Two stages keep a large group out of a single task: rows are ranked
+    within (group, salt) sub-groups, where the salt is a hash of ``salt_of``,
+    and only each sub-group's first ``k`` rows are ranked again per group.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", salt)
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
+    ).filter(F.col("_r") <= k)
+    return (
+        first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+        .filter(F.col("rank") <= k)
+        .drop("_salt", "_r")
+    )
+
+
 def monthly_attendance_summary(ts: DataFrame) -> DataFrame:
     """Days, regular and overtime totals, late and missed-exit days per employee, unit and month."""
     return ts.groupBy("employee_code", "org_unit", _month().alias("month")).agg(
@@ -56,14 +77,14 @@ def late_arrival_ranking(ts: DataFrame, top: int = 5) -> DataFrame:
         F.count_distinct("work_date").alias("late_days"),
         F.sum("late_min").cast("bigint").alias("late_total"),
     )
-    order = Window.partitionBy("org_unit", "month").orderBy(
-        F.desc("late_days"), F.desc("late_total"), F.asc("employee_code")
-    )
-    return (
-        per_employee.withColumn("rank", F.row_number().over(order).cast("int"))
-        .filter(F.col("rank") <= top)
-        .select("org_unit", "month", "rank", "employee_code", "late_days", "late_total")
+    ranked = top_k_per_group(
+        per_employee,
+        ["org_unit", "month"],
+        [F.desc("late_days"), F.desc("late_total"), F.asc("employee_code")],
+        top,
+        salt_of="employee_code",
     )
+    return ranked.select("org_unit", "month", "rank", "employee_code", "late_days", "late_total")
 
 
 def overtime_by_org_unit_month(ts: DataFrame, holidays: DataFrame) -> DataFrame:

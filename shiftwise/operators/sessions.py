@@ -2,9 +2,9 @@
 
 These need each badge's punches in time order.  A plain window partitioned by
 badge would put a shared gate badge (a large share of all punches) into one
-task, so the ordered work is split into (badge, time bucket) partitions and
-the few values that cross a bucket boundary are carried over through a small
-per-bucket summary: one row per badge and bucket, windowed per badge.
+task, so the ordered work is split into (badge, time bucket) partitions whose
+size is bounded by construction, and the few values that cross a bucket
+boundary are carried over through a small per-bucket summary.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from shiftwise.functions import direction, punch_timestamp, seconds_between, wal
 from shiftwise.functions.timecalc import int_div
 from shiftwise.schemas import DAY_KEY
 
-BUCKET_SECONDS = 3600
-
 
 def dated_punches(punches: DataFrame) -> DataFrame:
     """(employee_code, punch_ts, io_flag) of rows with a code and a valid date and time."""
@@ -68,48 +66,38 @@ def with_neighbours(
 def work_sessions(punches: DataFrame, gap_minutes: int = 240) -> DataFrame:
     """Each badge's punches split into sessions at gaps longer than ``gap_minutes``.
 
-    Repeated rows are counted, not ordered: they collapse to one instant with
-    a count first.  Session numbers are a running count of session starts,
-    summed inside each (badge, hour) bucket and carried across buckets from
-    the per-bucket totals.
+    Time is cut into buckets exactly ``gap_minutes`` wide.  Inside a bucket
+    every punch but the first has a predecessor less than a gap earlier, so
+    only a bucket's first punch can start a session: it does when the latest
+    punch of the earlier buckets is more than a gap before it, or there is
+    none.  Each punch then belongs to the latest start at or before its bucket.
+    Raw rows only ever go through grouped aggregations (partial, map-side);
+    the one window runs over the per-(badge, bucket) summary, whose size is
+    bounded by the calendar span, however many punches a badge carries.
     """
-    instants = (
-        dated_punches(punches)
-        .groupBy("employee_code", "punch_ts")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bucket", _bucket(F.col("punch_ts"), BUCKET_SECONDS))
-    )
-    linked = with_neighbours(instants, ["employee_code"], "punch_ts", "bucket", ["punch_ts"])
-    starts = linked.withColumn(
-        "is_start",
-        F.when(
-            F.col("prev_punch_ts").isNull()
-            | (seconds_between("prev_punch_ts", "punch_ts") > gap_minutes * 60),
-            1,
-        ).otherwise(0),
-    )
-    in_bucket = Window.partitionBy("employee_code", "bucket").orderBy("punch_ts").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    gap_seconds = gap_minutes * 60
+    rows = dated_punches(punches).withColumn("bucket", _bucket(F.col("punch_ts"), gap_seconds))
+    buckets = rows.groupBy("employee_code", "bucket").agg(
+        F.min("punch_ts").alias("first_ts"), F.max("punch_ts").alias("last_ts")
     )
-    per_bucket = starts.groupBy("employee_code", "bucket").agg(F.sum("is_start").alias("bucket_starts"))
-    before = Window.partitionBy("employee_code").orderBy("bucket").rowsBetween(
+    earlier = Window.partitionBy("employee_code").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_bucket.select(
-        "employee_code", "bucket", F.coalesce(F.sum("bucket_starts").over(before), F.lit(0)).alias("offset")
-    )
-    numbered = (
-        starts.withColumn("local_no", F.sum("is_start").over(in_bucket))
-        .join(offsets, ["employee_code", "bucket"], "inner")
-        .withColumn("session_no", F.col("offset") + F.col("local_no"))
+    upto = Window.partitionBy("employee_code").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    prev_last = F.max("last_ts").over(earlier)
+    starts = buckets.withColumn(
+        "start_ts",
+        F.when(
+            prev_last.isNull() | (seconds_between(prev_last, F.col("first_ts")) > gap_seconds),
+            F.col("first_ts"),
+        ),
+    ).select("employee_code", "bucket", F.max("start_ts").over(upto).alias("session_start"))
     return (
-        numbered.groupBy("employee_code", "session_no")
-        .agg(
-            F.min("punch_ts").alias("session_start"),
-            F.max("punch_ts").alias("session_end"),
-            F.sum("n").cast("bigint").alias("punches"),
-        )
+        rows.join(starts, ["employee_code", "bucket"], "inner")
+        .groupBy("employee_code", "session_start")
+        .agg(F.max("punch_ts").alias("session_end"), F.count(F.lit(1)).alias("punches"))
         .select(
             "employee_code",
             "session_start",
@@ -125,7 +113,10 @@ def net_worked_minutes(punches: DataFrame) -> DataFrame:
 
     Per badge and day, distinct (instant, direction) punches are ordered by
     time, entries before exits at equal times.  An entry immediately followed
-    by an exit is a pair; every other punch is unpaired.
+    by an exit is a pair; every other punch is unpaired.  The ordered windows
+    run per (badge, day, minute): instants have whole seconds, so a bucket
+    holds at most 120 distinct rows, and the per-bucket summary at most 1,440
+    rows per badge and day.
     """
     rows = (
         dated_punches(punches)
@@ -135,7 +126,7 @@ def net_worked_minutes(punches: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "work_date": F.to_date("punch_ts"),
-                "bucket": F.hour("punch_ts"),
+                "bucket": F.hour("punch_ts") * 60 + F.minute("punch_ts"),
                 "ord": F.struct("punch_ts", F.col("dir")),
             }
         )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import schemas
+from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY
@@ -54,12 +55,13 @@ def _batch_value(batch_id: str | Column) -> Column:
 
 
 def touched_dates(days: DataFrame) -> DataFrame:
-    """Distinct work dates of a batch, marked for broadcast.
+    """Distinct work dates of a batch, broadcast after a size check.
 
-    The number of distinct calendar dates is bounded by the calendar span of a
-    batch (a few hundred per year), not by the number of punches.
+    The number of distinct dates is bounded by the calendar span of a batch
+    (a few hundred per year), not by the number of punches; the check makes
+    that bound explicit before the broadcast.
     """
-    return F.broadcast(days.select("work_date").distinct())
+    return broadcast_if_small(days.select("work_date").distinct())
 
 
 def _new_side(days: DataFrame, batch_id: str | Column) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions import punch_error_id, punch_timestamp, work_date
 from shiftwise.operators.assignments import day_coverage, distinct_employee_days
 from shiftwise.operators.bounds import batch_bounds, day_span, prior_bounds
+from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.operators.measures import add_measures, apply_holidays
 from shiftwise.operators.shifts import resolve_shifts
 from shiftwise.operators.timesheet import touched_dates
@@ -125,11 +126,14 @@ def file_day_bounds(punches: DataFrame) -> DataFrame:
             F.min("error_id").alias("error_id"),
         )
     )
-    rejected = groups.groupBy("file_name").agg(F.min("error_id").alias("file_error")).filter(
-        F.col("file_error").isNotNull()
+    rejected = broadcast_if_small(
+        groups.groupBy("file_name")
+        .agg(F.min("error_id").alias("file_error"))
+        .filter(F.col("file_error").isNotNull())
+        .select("file_name")
     )
     return (
-        groups.join(rejected.select("file_name"), "file_name", "left_anti")
+        groups.join(rejected, "file_name", "left_anti")
         .filter(F.col("employee_code").isNotNull() & F.col("work_date").isNotNull())
         .select("file_name", *EMPLOYEE_DAY, "batch_in", "batch_out")
     )

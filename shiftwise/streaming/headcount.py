@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftwise import schemas
-from shiftwise.operators.assignments import match_assignments
+from shiftwise.operators.assignments import day_coverage
 from shiftwise.operators.punches import accepted_punches, stage_punches
 from shiftwise.sources import read_table
 from shiftwise.streaming.increment import landing_stream
 
 
 def batch_presence(rows: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Matched punches per (org_unit, work_date, employee_code) of accepted files."""
+    """Matched punches per (org_unit, work_date, employee_code) of accepted files.
+
+    Punches are counted per employee-day before matching, and each covering
+    assignment row repeats that count, so no punch-level join is needed.
+    """
     staged = stage_punches(accepted_punches(rows.select(*schemas.PUNCH_COLUMNS)))
+    counts = (
+        staged.filter(F.col("employee_code").isNotNull() & F.col("work_date").isNotNull())
+        .groupBy("employee_code", "work_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        match_assignments(staged, assignments)
+        day_coverage(counts, assignments)
+        .join(counts, ["employee_code", "work_date"], "inner")
         .groupBy("org_unit", "work_date", "employee_code")
-        .agg(F.count(F.lit(1)).alias("punches"))
+        .agg(F.sum("n").alias("punches"))
     )
 
 

@@ -21,6 +21,7 @@ from shiftwise.functions import (
     work_date,
 )
 from shiftwise.operators.joins import broadcast_if_small
+from shiftwise.plans.materialize import materialize
 from shiftwise.policy import ERROR_MESSAGES
 
 
@@ -78,7 +79,7 @@ def accepted_punches(punches: DataFrame, file_status: DataFrame | None = None) -
     filtered where they are read and a file holding a large share of all rows
     never lands in one task.
     """
-    status = file_status if file_status is not None else validate_punch_batch(punches)
+    status = file_status if file_status is not None else materialize(validate_punch_batch(punches))
     rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name"))
     return punches.join(rejected, "file_name", "left_anti").select(*schemas.PUNCH_COLUMNS)
 
@@ -118,7 +119,7 @@ def reject_batch(
 
     Each row carries the run date, status ``'F'`` and its file's lowest error.
     """
-    status = file_status if file_status is not None else validate_punch_batch(punches)
+    status = file_status if file_status is not None else materialize(validate_punch_batch(punches))
     rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name", "error_id"))
     return punches.join(rejected, "file_name", "inner").select(
         *[c for c in schemas.PUNCH_COLUMNS],

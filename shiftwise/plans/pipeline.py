@@ -92,7 +92,7 @@ def batch_days(
     keys = day_keys(bounds, master["assignments"], policy)
     prior = None
     if use_stored:
-        prior = prior_bounds(stored_on_dates(master["timesheet"], keys), keys)
+        prior = prior_bounds(stored_on_dates(master["timesheet"], bounds), keys)
     spans = day_span(keys, bounds, prior)
     days = add_measures(
         resolve_shifts(spans, master["roster"], master["shift_overrides"], master["shifts"], policy),
@@ -107,11 +107,12 @@ def file_day_bounds(punches: DataFrame) -> DataFrame:
     """Per accepted file and employee-day: the file's earliest and latest punch.
 
     Reads the raw rows once.  Each (file, employee, day) group is reduced with
-    partial aggregation, its lowest row error travels with it, and files with
-    any error are dropped as a whole by a join against the per-file minimum.
+    partial aggregation and written once (``materialize``); its lowest row
+    error travels with it, and files with any error are dropped as a whole by
+    a broadcast anti join against the size-checked list of rejected files.
     Rows without a code or a date are kept only for that validation.
     """
-    groups = (
+    groups = materialize(
         punches.select(
             "file_name",
             "employee_code",
@@ -161,10 +162,11 @@ def sequential_days(
     ``exception_status`` and ``batch_id`` (the first file that touched the key,
     which is the batch that inserts it when it has no stored row).
     """
-    file_days = materialize(file_day_bounds(punches))
+    file_days = file_day_bounds(punches)
     keys = day_keys(file_days, master["assignments"], policy)
     matched = keys.select(*EMPLOYEE_DAY).distinct()
-    prior = prior_bounds(stored_on_dates(master["timesheet"], keys), matched)
+    # The dates of the written reduction cover every key's date and are cheap to read.
+    prior = prior_bounds(stored_on_dates(master["timesheet"], file_days), matched)
 
     running = Window.partitionBy(*EMPLOYEE_DAY).orderBy("file_name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

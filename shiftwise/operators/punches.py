@@ -22,7 +22,7 @@ from shiftwise.functions import (
 )
 from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
-from shiftwise.policy import ERROR_MESSAGES
+from shiftwise.policy import DEFAULT_POLICY, ERROR_MESSAGES, Policy
 
 
 def error_message(error_id: F.Column) -> F.Column:
@@ -128,3 +128,25 @@ def reject_batch(
         F.col("error_id").cast("int").alias("error_id"),
         error_message(F.col("error_id")).alias("error_message"),
     )
+
+
+def failure_rows(
+    punches: DataFrame,
+    run_date: dt.date,
+    policy: Policy = DEFAULT_POLICY,
+    file_status: DataFrame | None = None,
+) -> DataFrame:
+    """Failure-log rows under the policy's ``on_error`` rule.
+
+    'file': every row of each rejected file, with the file's lowest error.
+    'row': only the invalid rows, each with its own lowest error.
+    """
+    if policy.on_error == "row":
+        return quarantine_bad_rows(punches).select(
+            *schemas.PUNCH_COLUMNS,
+            F.lit(run_date).cast("date").alias("run_date"),
+            F.lit("F").alias("status"),
+            F.col("error_id").cast("int").alias("error_id"),
+            error_message(F.col("error_id")).alias("error_message"),
+        )
+    return reject_batch(punches, run_date, file_status)

@@ -125,8 +125,16 @@ def resolve_shifts(
     overrides: DataFrame,
     shifts: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """Full shift resolution of distinct keys: plan, override and calendar window."""
+    """Full shift resolution of distinct keys: plan, override and calendar window.
+
+    ``dates`` (a broadcastable one-column ``work_date`` table covering the
+    keys' dates) limits the roster to those dates before it is reduced, so a
+    run reads and aggregates the roster of its own days, not all history.
+    """
+    if dates is not None:
+        roster = roster.join(dates, "work_date", "left_semi")
     return shift_window(override_shift(roster_shift(keys, roster), overrides), shifts, policy)
 
 

@@ -89,13 +89,17 @@ def batch_days(
     ``holidays`` the holiday rule is applied to regular and overtime minutes.
     """
     bounds = materialize(batch_bounds(staged))
+    dates = touched_dates(bounds)
     keys = day_keys(bounds, master["assignments"], policy)
     prior = None
     if use_stored:
-        prior = prior_bounds(stored_on_dates(master["timesheet"], bounds), keys)
+        stored = master["timesheet"].join(dates, "work_date", "left_semi")
+        prior = prior_bounds(stored, keys)
     spans = day_span(keys, bounds, prior)
     days = add_measures(
-        resolve_shifts(spans, master["roster"], master["shift_overrides"], master["shifts"], policy),
+        resolve_shifts(
+            spans, master["roster"], master["shift_overrides"], master["shifts"], policy, dates
+        ),
         policy,
     )
     if holidays:
@@ -103,24 +107,28 @@ def batch_days(
     return days.select(*DAY_COLUMNS)
 
 
-def file_day_bounds(punches: DataFrame) -> DataFrame:
+def file_day_bounds(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per accepted file and employee-day: the file's earliest and latest punch.
 
     Reads the raw rows once.  Each (file, employee, day) group is reduced with
     partial aggregation and written once (``materialize``); its lowest row
     error travels with it, and files with any error are dropped as a whole by
     a broadcast anti join against the size-checked list of rejected files.
-    Rows without a code or a date are kept only for that validation.
+    Rows without a code or a date are kept only for that validation.  With
+    ``policy.on_error == 'row'`` invalid rows are dropped one by one instead
+    and no file is rejected.
     """
+    typed = punches.select(
+        "file_name",
+        "employee_code",
+        work_date("attendance_date").alias("work_date"),
+        punch_timestamp().alias("punch_ts"),
+        punch_error_id().alias("error_id"),
+    )
+    if policy.on_error == "row":
+        typed = typed.filter(F.col("error_id").isNull())
     groups = materialize(
-        punches.select(
-            "file_name",
-            "employee_code",
-            work_date("attendance_date").alias("work_date"),
-            punch_timestamp().alias("punch_ts"),
-            punch_error_id().alias("error_id"),
-        )
-        .groupBy("file_name", *EMPLOYEE_DAY)
+        typed.groupBy("file_name", *EMPLOYEE_DAY)
         .agg(
             F.min("punch_ts").alias("batch_in"),
             F.max("punch_ts").alias("batch_out"),
@@ -162,11 +170,12 @@ def sequential_days(
     ``exception_status`` and ``batch_id`` (the first file that touched the key,
     which is the batch that inserts it when it has no stored row).
     """
-    file_days = file_day_bounds(punches)
+    file_days = file_day_bounds(punches, policy)
     keys = day_keys(file_days, master["assignments"], policy)
     matched = keys.select(*EMPLOYEE_DAY).distinct()
     # The dates of the written reduction cover every key's date and are cheap to read.
-    prior = prior_bounds(stored_on_dates(master["timesheet"], file_days), matched)
+    dates = touched_dates(file_days)
+    prior = prior_bounds(master["timesheet"].join(dates, "work_date", "left_semi"), matched)
 
     running = Window.partitionBy(*EMPLOYEE_DAY).orderBy("file_name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -182,7 +191,7 @@ def sequential_days(
         )
     )
     shifts = resolve_shifts(
-        keys, master["roster"], master["shift_overrides"], master["shifts"], policy
+        keys, master["roster"], master["shift_overrides"], master["shifts"], policy, dates
     )
     per_file = apply_holidays(add_measures(spans.join(shifts, EMPLOYEE_DAY, "inner"), policy), master["holidays"])
 

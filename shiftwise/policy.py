@@ -51,6 +51,9 @@ class Policy:
         minutes left before the shift end minus grace.
     minute_rule: 'exact' truncates seconds / 60; 'legacy' reproduces the
         seven-decimal rounding of the original database, which can lose a minute.
+    on_error: 'file' rejects a landed file when any of its rows is invalid
+        (all its rows go to the failure log); 'row' sets aside only the
+        invalid rows and runs the rest of the file.
     """
 
     authorised_status: str = "A"
@@ -61,6 +64,7 @@ class Policy:
     clear_stale: bool = False
     early_rule: str = "after_end"
     minute_rule: str = "exact"
+    on_error: str = "file"
 
 
 DEFAULT_POLICY = Policy()

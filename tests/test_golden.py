@@ -185,3 +185,16 @@ def test_status_table(spark):
     df = spark.createDataFrame(rows, "in_ts timestamp_ntz, out_ts timestamp_ntz, shift_code string, want string")
     got = classify_exceptions(df).collect()
     assert all(r.exception_status == r.want for r in got)
+
+
+def test_row_level_rejection_keeps_the_valid_rows(spark):
+    from shiftwise.operators.punches import failure_rows
+
+    rows = [punch("09:00:00"), punch("13:00:00"), punch("18:00:00"), punch("25:61:00")]
+    policy = Policy(on_error="row")
+    out = _run_files(spark, rows, policy=policy)
+    assert [(r.regular_min, r.exception_status) for r in out] == [(540, "EXOK")]
+    log = failure_rows(punches(spark, rows), dt.date(2024, 2, 1), policy).collect()
+    assert [(r.attendance_time, r.error_id, r.error_message) for r in log] == [("25:61:00", 2, "invalid time")]
+    whole = failure_rows(punches(spark, rows), dt.date(2024, 2, 1)).collect()
+    assert len(whole) == 4 and {r.error_id for r in whole} == {2}

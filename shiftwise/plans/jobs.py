@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftwise import schemas
 from shiftwise.operators.punches import clean_rows, quarantine_bad_rows, stage_punches
 from shiftwise.operators.timesheet import new_timesheet_rows
+from shiftwise.plans.materialize import scratch_scope
 from shiftwise.plans.pipeline import batch_days
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.sources import load_master_data, overwrite_timesheet_dates, read_punches, write_staged
@@ -65,8 +66,9 @@ def restate_timesheet(
 ) -> None:
     """Replace the timesheet dates the valid punches cover with a restatement."""
     master = load_master_data(spark, master_dir)
-    rows = restated_rows(read_punches(spark, punches_path, fmt), master, run_date, policy)
-    write_staged(rows, staging_path)
+    with scratch_scope(spark):
+        rows = restated_rows(read_punches(spark, punches_path, fmt), master, run_date, policy)
+        write_staged(rows, staging_path)
     overwrite_timesheet_dates(
         spark.read.schema(schemas.TIMESHEET).parquet(staging_path), timesheet_path
     )

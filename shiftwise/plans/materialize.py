@@ -15,8 +15,10 @@ recomputes each branch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -31,4 +33,33 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _register(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SCOPES: list[list[str]] = []
+
+
+def _register(path: str) -> None:
+    if _SCOPES:
+        _SCOPES[-1].append(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``materialize`` writes inside the block once it ends.
+
+    For jobs that finish their writes inside the block (a micro-batch, a
+    restatement); a DataFrame returned to a caller must not outlive it.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)

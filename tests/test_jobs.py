@@ -40,3 +40,17 @@ def test_quarantine_split_keeps_every_row_once(spark, small_dir, tmp_path):
     n_bad = spark.read.parquet(bad).count()
     assert n_valid + n_bad == total
     assert spark.read.parquet(bad).filter(F.col("error_id").isNull()).count() == 0
+
+
+def test_scratch_tables_are_removed_after_a_job(spark, small_dir, tmp_path):
+    import os
+
+    ts = str(tmp_path / "ts")
+    init_timesheet_table(read_table(spark, small_dir, "timesheet"), ts)
+    tables = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), "tables")
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    restate_timesheet(
+        spark, table_path(small_dir, "punches"), small_dir, ts, str(tmp_path / "stage"), runs.DEFAULT_RUN_DATE
+    )
+    after = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    assert after <= before

@@ -77,3 +77,37 @@ def test_live_headcount_survives_restarts(spark, small_dir, tmp_path):
         .collect()
     )
     assert got == want
+
+
+def test_csv_landing_and_a_very_late_punch(spark, tmp_path):
+    import datetime as dt
+
+    from tests.builders import DAY, EMP, master, ts
+
+    # Made-up master data and a made-up stored row for DAY: 08:00 to 17:00.
+    tables = tmp_path / "tables"
+    m = master(spark)
+    stored_row = (
+        "STORED-ROW-1", 1, EMP, DAY, ts(DAY, "08:00:00"), ts(DAY, "08:00:00"), ts(DAY, "08:00:00"),
+        ts(DAY, "17:00:00"), ts(DAY, "17:00:00"), ts(DAY, "17:00:00"), 540, None, None, None, "GEN",
+        "EXOK", "seed", 0, 1, "PA", 1, 1, 1, 1, "HRADM", DAY,
+    )
+    m["timesheet"] = spark.createDataFrame([stored_row], schemas.TIMESHEET)
+    for name, df in m.items():
+        df.write.parquet(str(tables / f"{name}.parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    live, log, ckpt = (str(tmp_path / p) for p in ("live", "log", "ckpt"))
+    init_timesheet_table(m["timesheet"], live)
+    # Made-up landed files: a punch for DAY arriving weeks later, and a bad file.
+    (landing / "att_20240301_s000_001a.csv").write_text(f"{EMP},{DAY.isoformat()},19:00:00,O\n")
+    (landing / "att_20240301_s000_001b.csv").write_text(f"{EMP},{DAY.isoformat()},9h05,I\n")
+    process_increment(spark, str(landing), str(tables), live, log, ckpt, run_date=dt.date(2024, 3, 2), fmt="csv")
+    rows = read_live_timesheet(spark, live).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert row.row_id == "STORED-ROW-1" and row.timesheet_status == "PA"
+    assert row.in_ts == ts(DAY, "08:00:00") and row.out_ts == ts(DAY, "19:00:00")
+    assert (row.regular_min, row.early_min) == (660, -60)
+    logged = spark.read.parquet(log).collect()
+    assert [(r.file_name, r.error_id) for r in logged] == [("att_20240301_s000_001b.csv", 2)]

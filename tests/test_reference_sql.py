@@ -46,3 +46,15 @@ def test_query_matches_reference_sql(spark, folders, name):
     statement = getattr(sql, f"{name.upper()}_SQL")
     for tables_dir, con in folders.items():
         assert_same(_fn(name)(spark, tables_dir), con, statement)
+
+
+@pytest.mark.parametrize("name", ["build_timesheet", "work_sessions", "overnight_shift_days", "weekly_hours_breach"])
+def test_session_time_zone_changes_nothing(spark, folders, name):
+    statement = getattr(sql, f"{name.upper()}_SQL")
+    tables_dir, con = next(iter(folders.items()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(_fn(name)(spark, tables_dir), con, statement)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

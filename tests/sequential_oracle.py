@@ -1,4 +1,4 @@
-"""File-by-file replay of the nightly job in DuckDB, as a brute-force reference.
+"""File-by-file replay of the nightly job in DuckDB, as a brute-force check.
 
 Every landed file is run as its own batch in file-name order against the
 timesheet the previous files left behind, exactly as the job is specified.
@@ -16,8 +16,8 @@ def replay_files(tables_dir: str, run_date: str = "2026-04-01", clear_stale: boo
     con.execute("CREATE TABLE ts AS SELECT * FROM timesheet")
     con.execute("DROP VIEW timesheet")
     con.execute("ALTER TABLE ts RENAME TO timesheet")
-    verdicts = con.sql(R.VALIDATE_PUNCH_BATCH_SQL).fetchall()
-    accepted = sorted(f for f, _, _, _, ok in verdicts if ok)
+    file_status = con.sql(R.VALIDATE_PUNCH_BATCH_SQL).fetchall()
+    accepted = sorted(f for f, _, _, _, ok in file_status if ok)
     con.execute(f"CREATE TABLE rows_all AS {R.PUNCH_ROWS_SQL}")
     for name in accepted:
         quoted = name.replace("'", "''")

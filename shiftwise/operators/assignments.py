@@ -197,7 +197,7 @@ def unmatched_punches(
     Counts are pre-aggregated per (code, day) before the coverage test, so a
     busy badge adds one row per day to the join, not one per punch.
     """
-    per_day = (
+    per_day = materialize(
         punches.select("employee_code", work_date("attendance_date").alias("work_date"))
         .filter(F.col("work_date").isNotNull())
         .groupBy("employee_code", "work_date")

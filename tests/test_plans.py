@@ -31,8 +31,9 @@ def test_no_python_or_cartesian_nodes(spark, small_dir, name):
 
 
 def test_punch_scan_prunes_columns_and_pushes_filters(spark, small_dir):
-    plan = _plan(runs.unmatched_punches(spark, small_dir))
-    assert "ReadSchema: struct<employee_code:string,attendance_date:string>\n" in plan
+    plan = _plan(runs.late_arriving_punches(spark, small_dir))
+    assert "ReadSchema: struct<employee_code:string,attendance_date:string,file_name:string>\n" in plan
+    plan = _plan(runs.assignments_as_of(spark, small_dir))
     assert "PushedFilters: [IsNotNull(auth_status), EqualTo(auth_status,A)" in plan
 
 

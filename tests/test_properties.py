@@ -66,15 +66,14 @@ def test_order_and_repeats_change_nothing(spark, spec, seed):
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(spec=punch_rows)
-def test_days_unique_and_split_keeps_span(spark, spec):
+def test_days_unique_and_split_keeps_all_but_late(spark, spec):
+    """Running the files one by one changes no time, measure or status except late minutes."""
+    cols = ["org_unit", "employee_code", "work_date", "in_ts", "out_ts", "regular_min", "overtime_min",
+            "early_min", "exception_status"]
     rows = _rows(spec)
-    one = _days(spark, rows, ["org_unit", "employee_code", "work_date", "in_ts", "out_ts", "exception_status"])
+    one = _days(spark, rows, cols)
     keys = [r[:3] for r in one]
     assert len(keys) == len(set(keys))
-    m = _tables(spark)
-    split = sequential_days(punches(spark, rows), m)
-    got = sorted(
-        tuple(r[c] for c in ["org_unit", "employee_code", "work_date", "in_ts", "out_ts", "exception_status"])
-        for r in split.collect()
-    )
+    split = sequential_days(punches(spark, rows), _tables(spark))
+    got = sorted(tuple(r[c] for c in cols) for r in split.collect())
     assert got == one

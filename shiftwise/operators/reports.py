@@ -317,3 +317,29 @@ def planned_vs_recorded_shift(roster: DataFrame, ts: DataFrame) -> DataFrame:
         .groupBy("org_unit", "planned", F.col("shift_code").alias("recorded"))
         .agg(F.count(F.lit(1)).alias("days"))
     )
+
+
+def missed_exit_streaks(ts: DataFrame, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates on which an employee missed an exit.
+
+    A date counts when any of the employee's stored rows that day (any org
+    unit) has status missed-out.  The window runs over one employee's distinct
+    dates, which the calendar bounds.
+    """
+    dates = (
+        ts.filter(F.col("exception_status") == STATUS_MISSED_OUT)
+        .select("employee_code", "work_date")
+        .distinct()
+    )
+    by_date = Window.partitionBy("employee_code").orderBy("work_date")
+    islands = dates.withColumn("island", F.date_sub(F.col("work_date"), F.row_number().over(by_date)))
+    return (
+        islands.groupBy("employee_code", "island")
+        .agg(
+            F.min("work_date").alias("streak_start"),
+            F.max("work_date").alias("streak_end"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+        )
+        .filter(F.col("days") >= min_days)
+        .select("employee_code", "streak_start", "streak_end", "days")
+    )

@@ -708,3 +708,10 @@ j AS (
 SELECT row_id, org_unit, employee_code, work_date, c.field AS field, c.s AS stored_value, c.n AS restated_value
 FROM u WHERE c IS NOT NULL
 """
+
+MISSED_EXIT_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT employee_code, work_date FROM timesheet WHERE exception_status = 'EXMO'),
+g AS (SELECT *, work_date - CAST(row_number() OVER (PARTITION BY employee_code ORDER BY work_date) AS INT) AS island FROM d)
+SELECT employee_code, min(work_date) AS streak_start, max(work_date) AS streak_end, CAST(count(*) AS INT) AS days
+FROM g GROUP BY employee_code, island HAVING count(*) >= 2
+"""

@@ -569,3 +569,8 @@ def restatement_diff(
     master = load_master_data(spark, tables_dir)
     restated = restated_rows(_punches(spark, tables_dir), master, run_date)
     return timesheet.restatement_diff(master["timesheet"], restated)
+
+
+def missed_exit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of two or more consecutive days with a missed exit, per employee."""
+    return reports.missed_exit_streaks(_timesheet(spark, tables_dir))

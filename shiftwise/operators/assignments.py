@@ -230,3 +230,36 @@ def code_case_mismatches(punches: DataFrame, assignments: DataFrame) -> DataFram
         .join(normalised, "normalized_code", "left_semi")
         .select("employee_code", "normalized_code", F.col("punches").cast("bigint"))
     )
+
+
+def assignment_transfers(assignments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Moves of an employee from one org unit to another.
+
+    Authorised ranges are merged into spans per (employee, org unit) first.
+    Taking an employee's spans in order of start date (then org unit), a
+    transfer is a span followed by one in another org unit that starts after
+    the first has ended.  ``gap_days`` counts the days between leaving and
+    joining (0 for a move on the next day).  The window runs over one
+    employee's merged spans, which history, not punches, bounds.
+    """
+    spans = _merged_ranges(assignments, policy)
+    order = Window.partitionBy("employee_code").orderBy("valid_from", "org_unit", "valid_to")
+    linked = spans.select(
+        "employee_code",
+        F.col("org_unit").alias("from_org_unit"),
+        F.col("valid_to").alias("left_on"),
+        F.lead("org_unit").over(order).alias("to_org_unit"),
+        F.lead("valid_from").over(order).alias("joined_on"),
+    )
+    return linked.filter(
+        F.col("to_org_unit").isNotNull()
+        & (F.col("to_org_unit") != F.col("from_org_unit"))
+        & (F.col("joined_on") > F.col("left_on"))
+    ).select(
+        "employee_code",
+        "from_org_unit",
+        "to_org_unit",
+        "left_on",
+        "joined_on",
+        (F.datediff("joined_on", "left_on") - 1).alias("gap_days"),
+    )

@@ -715,3 +715,30 @@ g AS (SELECT *, work_date - CAST(row_number() OVER (PARTITION BY employee_code O
 SELECT employee_code, min(work_date) AS streak_start, max(work_date) AS streak_end, CAST(count(*) AS INT) AS days
 FROM g GROUP BY employee_code, island HAVING count(*) >= 2
 """
+
+ASSIGNMENT_TRANSFERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT employee_code, org_unit, valid_from, coalesce(valid_to, DATE '9999-12-31') AS valid_to
+  FROM assignments WHERE auth_status = 'A' AND valid_from IS NOT NULL
+    AND (valid_to IS NULL OR valid_to >= valid_from)
+), f AS (
+  SELECT *, CASE WHEN max(valid_to) OVER (PARTITION BY employee_code, org_unit ORDER BY valid_from, valid_to
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 >= valid_from
+                 THEN 0 ELSE 1 END AS new_span
+  FROM a
+), s AS (
+  SELECT *, sum(new_span) OVER (PARTITION BY employee_code, org_unit ORDER BY valid_from, valid_to
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span
+  FROM f
+), m AS (
+  SELECT employee_code, org_unit, min(valid_from) AS valid_from, max(valid_to) AS valid_to FROM s
+  GROUP BY employee_code, org_unit, span
+), l AS (
+  SELECT employee_code, org_unit AS from_org_unit, valid_to AS left_on,
+         lead(org_unit) OVER w AS to_org_unit, lead(valid_from) OVER w AS joined_on
+  FROM m WINDOW w AS (PARTITION BY employee_code ORDER BY valid_from, org_unit, valid_to)
+)
+SELECT employee_code, from_org_unit, to_org_unit, left_on, joined_on,
+       CAST(date_diff('day', left_on, joined_on) - 1 AS INT) AS gap_days
+FROM l WHERE to_org_unit IS NOT NULL AND to_org_unit <> from_org_unit AND joined_on > left_on
+"""

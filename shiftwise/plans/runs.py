@@ -574,3 +574,8 @@ def restatement_diff(
 def missed_exit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more consecutive days with a missed exit, per employee."""
     return reports.missed_exit_streaks(_timesheet(spark, tables_dir))
+
+
+def assignment_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of employees between org units, with the days between leaving and joining."""
+    return asg.assignment_transfers(read_table(spark, tables_dir, "assignments"))

@@ -174,3 +174,39 @@ def overnight_shift_days(punches: DataFrame, night_days: DataFrame) -> DataFrame
         int_div(seconds_between("in_ts", "out_ts"), 60).alias("worked_min"),
         "punches",
     )
+
+
+GATE_UNIT_PATTERN = r"_([0-9]+)[A-Za-z]*\.csv$"
+
+
+def badge_sharing_days(punches: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Days on which a badge punches at gates of two org units within a few minutes.
+
+    The gate's org unit is the number before the gate letter at the end of the
+    landing file name.  Per badge, distinct (instant, gate unit) punches are
+    ordered by time then unit; an event is a punch whose predecessor was at
+    another unit's gate at most ``within_minutes`` earlier.  One row per badge
+    and day of the later punch with at least one event.  Ordering runs per
+    (badge, minute) bucket, at most 60 instants times the number of units.
+    """
+    gate_unit = F.regexp_extract(F.col("file_name"), GATE_UNIT_PATTERN, 1)
+    rows = (
+        punches.select("employee_code", punch_timestamp().alias("punch_ts"), gate_unit.alias("unit_text"))
+        .filter(F.col("employee_code").isNotNull() & F.col("punch_ts").isNotNull() & (F.col("unit_text") != ""))
+        .select("employee_code", "punch_ts", F.col("unit_text").cast("int").alias("gate_unit"))
+        .distinct()
+        .withColumns(
+            {"bucket": _bucket(F.col("punch_ts"), 60), "ord": F.struct("punch_ts", "gate_unit")}
+        )
+    )
+    linked = with_neighbours(rows, ["employee_code"], "ord", "bucket", ["punch_ts", "gate_unit"])
+    events = linked.filter(
+        F.col("prev_gate_unit").isNotNull()
+        & (F.col("prev_gate_unit") != F.col("gate_unit"))
+        & (seconds_between("prev_punch_ts", "punch_ts") <= within_minutes * 60)
+    )
+    return events.groupBy("employee_code", F.to_date("punch_ts").alias("work_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("punch_ts").alias("first_event"),
+        F.max("punch_ts").alias("last_event"),
+    )

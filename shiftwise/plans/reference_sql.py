@@ -742,3 +742,20 @@ SELECT employee_code, from_org_unit, to_org_unit, left_on, joined_on,
        CAST(date_diff('day', left_on, joined_on) - 1 AS INT) AS gap_days
 FROM l WHERE to_org_unit IS NOT NULL AND to_org_unit <> from_org_unit AND joined_on > left_on
 """
+
+BADGE_SHARING_DAYS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT employee_code, punch_ts,
+         CAST(nullif(regexp_extract(file_name, '_([0-9]+)[A-Za-z]*\\.csv$', 1), '') AS INT) AS gate_unit
+  FROM ({PUNCH_ROWS_SQL}) WHERE employee_code IS NOT NULL AND punch_ts IS NOT NULL
+), q AS (
+  SELECT *, lag(punch_ts) OVER w AS prev_ts, lag(gate_unit) OVER w AS prev_unit
+  FROM p WHERE gate_unit IS NOT NULL
+  WINDOW w AS (PARTITION BY employee_code ORDER BY punch_ts, gate_unit)
+)
+SELECT employee_code, CAST(punch_ts AS DATE) AS work_date, count(*) AS events,
+       min(punch_ts) AS first_event, max(punch_ts) AS last_event
+FROM q WHERE prev_unit IS NOT NULL AND prev_unit <> gate_unit
+  AND CAST(epoch(punch_ts) AS BIGINT) - CAST(epoch(prev_ts) AS BIGINT) <= 300
+GROUP BY ALL
+"""

@@ -579,3 +579,8 @@ def missed_exit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves of employees between org units, with the days between leaving and joining."""
     return asg.assignment_transfers(read_table(spark, tables_dir, "assignments"))
+
+
+def badge_sharing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badge-days with punches at two org units' gates within five minutes."""
+    return sessions.badge_sharing_days(_punches(spark, tables_dir))

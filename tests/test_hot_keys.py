@@ -22,7 +22,7 @@ HOT = "E000000001"
 QUERIES = [
     "build_timesheet", "upsert_timesheet", "work_sessions", "net_worked_minutes", "duplicate_punches",
     "employee_daily_punch_counts", "match_assignments", "top_punching_badges", "reject_batch",
-    "file_batch_audit", "daily_attendance", "late_arrival_ranking",
+    "file_batch_audit", "daily_attendance", "late_arrival_ranking", "badge_sharing_days",
 ]
 
 
@@ -65,3 +65,8 @@ def hot_dir(spark, tmp_path_factory):
 def test_hot_badge_and_huge_file(spark, hot_dir, name):
     con = duck_connection(hot_dir)
     assert_same(getattr(runs, name)(spark, hot_dir), con, getattr(sql, f"{name.upper()}_SQL"))
+
+
+def test_shared_badge_is_flagged(spark, hot_dir):
+    flagged = runs.badge_sharing_days(spark, hot_dir).collect()
+    assert flagged and {r.employee_code for r in flagged} >= {HOT}

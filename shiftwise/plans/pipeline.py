@@ -90,7 +90,7 @@ def batch_days(
     """
     bounds = materialize(batch_bounds(staged))
     dates = touched_dates(bounds)
-    keys = day_keys(bounds, master["assignments"], policy)
+    keys = materialize(day_keys(bounds, master["assignments"], policy))
     prior = None
     if use_stored:
         stored = master["timesheet"].join(dates, "work_date", "left_semi")
@@ -171,7 +171,7 @@ def sequential_days(
     which is the batch that inserts it when it has no stored row).
     """
     file_days = file_day_bounds(punches, policy)
-    keys = day_keys(file_days, master["assignments"], policy)
+    keys = materialize(day_keys(file_days, master["assignments"], policy))
     matched = keys.select(*EMPLOYEE_DAY).distinct()
     # The dates of the written reduction cover every key's date and are cheap to read.
     dates = touched_dates(file_days)

@@ -22,8 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's checkpoint folder, or None when none is configured."""
-    return df.sparkSession.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, or None when none is configured.
+
+    Sessions without a local SparkContext (remote clients) read the
+    ``spark.checkpoint.dir`` setting instead.
+    """
+    try:
+        return df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        return df.sparkSession.conf.get("spark.checkpoint.dir", None)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -54,3 +54,17 @@ def test_scratch_tables_are_removed_after_a_job(spark, small_dir, tmp_path):
     )
     after = set(os.listdir(tables)) if os.path.isdir(tables) else set()
     assert after <= before
+
+
+def test_one_shot_batch_run_equals_build(spark, small_dir, tmp_path):
+    from shiftwise.plans.jobs import run_batch
+
+    ts, log = str(tmp_path / "ts"), str(tmp_path / "log")
+    init_timesheet_table(read_table(spark, small_dir, "timesheet"), ts)
+    run_batch(
+        spark, table_path(small_dir, "punches"), small_dir, ts, log, str(tmp_path / "stage"), runs.DEFAULT_RUN_DATE
+    )
+    got = normalise(read_live_timesheet(spark, ts).collect())
+    want = normalise(runs.build_timesheet(spark, small_dir).select(*schemas.TIMESHEET_COLUMNS).collect())
+    assert got == want
+    assert spark.read.parquet(log).count() == runs.reject_batch(spark, small_dir).count()

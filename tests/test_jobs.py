@@ -68,3 +68,11 @@ def test_one_shot_batch_run_equals_build(spark, small_dir, tmp_path):
     want = normalise(runs.build_timesheet(spark, small_dir).select(*schemas.TIMESHEET_COLUMNS).collect())
     assert got == want
     assert spark.read.parquet(log).count() == runs.reject_batch(spark, small_dir).count()
+
+
+def test_command_line_report(spark, small_dir, tmp_path):
+    from shiftwise.__main__ import main
+
+    out = str(tmp_path / "report")
+    main(["report", "monthly_attendance_summary", small_dir, out])
+    assert spark.read.parquet(out).count() == runs.monthly_attendance_summary(spark, small_dir).count()

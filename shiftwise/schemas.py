@@ -5,7 +5,6 @@ All columns are nullable, as in the landing and master tables.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -141,7 +140,6 @@ EMPLOYEE_DAY = ["employee_code", "work_date"]
 
 __all__ = [
     "ASSIGNMENTS",
-    "BooleanType",
     "DAY_KEY",
     "EMPLOYEE_DAY",
     "FAILURE_LOG",

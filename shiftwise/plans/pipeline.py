@@ -193,7 +193,9 @@ def sequential_days(
     shifts = resolve_shifts(
         keys, master["roster"], master["shift_overrides"], master["shifts"], policy, dates
     )
-    per_file = apply_holidays(add_measures(spans.join(shifts, EMPLOYEE_DAY, "inner"), policy), master["holidays"])
+    per_file = apply_holidays(
+        add_measures(spans.join(shifts, EMPLOYEE_DAY, "inner"), policy), master["holidays"]
+    )
 
     measure = _latest if policy.clear_stale else _last_set
     return per_file.groupBy(*DAY_KEY).agg(

@@ -7,6 +7,7 @@ expressions stay inside whole-stage code generation; no Python runs per row.
 from shiftwise.functions.codes import direction, norm_code
 from shiftwise.functions.parsing import (
     date_error,
+    parse_punches,
     punch_error_id,
     punch_timestamp,
     time_error,
@@ -29,6 +30,7 @@ __all__ = [
     "legacy_minutes",
     "minutes_between",
     "norm_code",
+    "parse_punches",
     "punch_error_id",
     "punch_timestamp",
     "seconds_between",

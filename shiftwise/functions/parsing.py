@@ -13,7 +13,7 @@ and is quarantined row by row in the restatement.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.policy import (
@@ -100,6 +100,51 @@ def punch_timestamp(
 
     NULL when the date is blank or invalid, or the time is invalid.
     """
-    day = work_date(attendance_date)
-    seconds = time_of_day_seconds(attendance_time)
-    return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
+    return _add_seconds(work_date(attendance_date), time_of_day_seconds(attendance_time))
+
+
+def parse_punches(punches: DataFrame) -> DataFrame:
+    """``punches`` plus ``work_date``, ``punch_ts`` and ``error_id``, parsed once.
+
+    Same results as ``work_date()``, ``punch_timestamp()`` and
+    ``punch_error_id()``, but each trimmed text and each pattern test is
+    evaluated once per row in a first projection that the later one reads,
+    instead of once per derived column.  This roughly halves the parsing cost
+    of a punch scan.
+    """
+    staged = punches.withColumns(
+        {"_pp_date": F.trim(F.col("attendance_date")), "_pp_time": F.trim(F.col("attendance_time"))}
+    ).withColumns(
+        {
+            "_pp_date_ok": F.col("_pp_date").rlike(DATE_PATTERN),
+            "_pp_time_blank": _blank(F.col("_pp_time")),
+            "_pp_time_ok": F.coalesce(F.col("_pp_time").rlike(TIME_PATTERN), F.lit(False)),
+        }
+    ).withColumn(
+        "_pp_day",
+        F.when(F.col("_pp_date_ok"), F.try_to_date(F.substring(F.col("_pp_date"), 1, 10), "yyyy-MM-dd")),
+    )
+    text = F.col("_pp_time")
+    seconds = F.when(F.col("_pp_time_blank"), F.lit(0)).when(
+        F.col("_pp_time_ok"),
+        F.substring(text, 1, 2).cast("int") * 3600
+        + F.substring(text, 4, 2).cast("int") * 60
+        + F.substring(text, 7, 2).cast("int"),
+    )
+    error = F.least(
+        F.when(~_blank(F.col("_pp_date")) & F.col("_pp_day").isNull(), F.lit(ERROR_INVALID_DATE)),
+        F.when(~F.col("_pp_time_blank") & ~F.col("_pp_time_ok"), F.lit(ERROR_INVALID_TIME)),
+        F.when(too_long_error(), F.lit(ERROR_TOO_LONG)),
+    )
+    return staged.withColumns(
+        {
+            "work_date": F.col("_pp_day"),
+            "punch_ts": _add_seconds(F.col("_pp_day"), seconds),
+            "error_id": error,
+        }
+    ).drop("_pp_date", "_pp_time", "_pp_date_ok", "_pp_time_blank", "_pp_time_ok", "_pp_day")
+
+
+def _add_seconds(day: Column, seconds: Column) -> Column:
+    """Wall-clock instant ``seconds`` after midnight of ``day`` (no time zone)."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

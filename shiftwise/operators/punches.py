@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import schemas
-from shiftwise.functions import (
-    date_error,
-    punch_error_id,
-    punch_timestamp,
-    work_date,
-)
+from shiftwise.functions import date_error, parse_punches, work_date
 from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, ERROR_MESSAGES, Policy
@@ -49,7 +44,7 @@ def normalize_dates(punches: DataFrame) -> DataFrame:
 
 def with_row_errors(punches: DataFrame) -> DataFrame:
     """Add ``error_id``: the lowest error of each raw row, NULL when valid."""
-    return punches.withColumn("error_id", punch_error_id())
+    return parse_punches(punches).drop("work_date", "punch_ts")
 
 
 def validate_punch_batch(punches: DataFrame) -> DataFrame:
@@ -90,12 +85,7 @@ def stage_punches(batch: DataFrame) -> DataFrame:
     One row per batch row, repeats kept.  ``employee_code`` and ``io_flag`` stay
     raw; ``punch_ts`` is the work date at the time (blank time is midnight).
     """
-    return batch.select(
-        "employee_code",
-        work_date("attendance_date").alias("work_date"),
-        punch_timestamp().alias("punch_ts"),
-        "io_flag",
-    )
+    return parse_punches(batch).select("employee_code", "work_date", "punch_ts", "io_flag")
 
 
 def quarantine_bad_rows(punches: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions import direction, punch_timestamp, seconds_between, wall_seconds
+from shiftwise.functions import direction, parse_punches, punch_timestamp, seconds_between, wall_seconds
 from shiftwise.functions.timecalc import int_div
 from shiftwise.schemas import DAY_KEY
 
 
 def dated_punches(punches: DataFrame) -> DataFrame:
     """(employee_code, punch_ts, io_flag) of rows with a code and a valid date and time."""
-    return punches.select("employee_code", punch_timestamp().alias("punch_ts"), "io_flag").filter(
+    return parse_punches(punches).select("employee_code", "punch_ts", "io_flag").filter(
         F.col("employee_code").isNotNull() & F.col("punch_ts").isNotNull()
     )
 

@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions import punch_error_id, punch_timestamp, work_date
+from shiftwise.functions import parse_punches
 from shiftwise.operators.assignments import day_coverage, distinct_employee_days
 from shiftwise.operators.bounds import batch_bounds, day_span, prior_bounds
 from shiftwise.operators.joins import broadcast_if_small
@@ -118,13 +118,7 @@ def file_day_bounds(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     ``policy.on_error == 'row'`` invalid rows are dropped one by one instead
     and no file is rejected.
     """
-    typed = punches.select(
-        "file_name",
-        "employee_code",
-        work_date("attendance_date").alias("work_date"),
-        punch_timestamp().alias("punch_ts"),
-        punch_error_id().alias("error_id"),
-    )
+    typed = parse_punches(punches).select("file_name", "employee_code", "work_date", "punch_ts", "error_id")
     if policy.on_error == "row":
         typed = typed.filter(F.col("error_id").isNull())
     groups = materialize(

@@ -99,3 +99,20 @@ def test_punch_instant_is_wall_clock(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.t == dt.datetime(2026, 3, 8, 2, 30) and row.h == 2
+
+
+def test_single_pass_parse_equals_column_rules(spark):
+    from shiftwise.functions import parse_punches
+
+    rows = [
+        (code, d, t, flag, "f.csv")
+        for d, _, _ in DATES
+        for t, _, _ in TIMES
+        for code, flag in (("E1", "I"), ("E" * 61, "IN"), (None, "INOUT1"))
+    ]
+    df = spark.createDataFrame(
+        rows, "employee_code string, attendance_date string, attendance_time string, io_flag string, file_name string"
+    )
+    by_column = df.select(work_date().alias("w"), punch_timestamp().alias("t"), punch_error_id().alias("e"))
+    single = parse_punches(df).select(F.col("work_date").alias("w"), F.col("punch_ts").alias("t"), F.col("error_id").alias("e"))
+    assert by_column.exceptAll(single).count() == 0 and single.exceptAll(by_column).count() == 0

@@ -198,3 +198,29 @@ def test_row_level_rejection_keeps_the_valid_rows(spark):
     assert [(r.attendance_time, r.error_id, r.error_message) for r in log] == [("25:61:00", 2, "invalid time")]
     whole = failure_rows(punches(spark, rows), dt.date(2024, 2, 1)).collect()
     assert len(whole) == 4 and {r.error_id for r in whole} == {2}
+
+
+def test_corrected_early_leaving_rule(spark):
+    policy = Policy(early_rule="before_end")
+    # Leaves at 16:00 on a 09:00-18:00 shift with 15 minutes of grace: 120 minutes early.
+    assert one_run(spark, [punch("09:00:00"), punch("16:00:00")], policy)[0][4] == 120
+    # Stays until 19:00: not early under the corrected rule.
+    assert one_run(spark, [punch("09:00:00"), punch("19:00:00")], policy)[0][4] is None
+    # Leaves at 17:50, within the grace period: not early.
+    assert one_run(spark, [punch("09:00:00"), punch("17:50:00")], policy)[0][4] is None
+
+
+def test_clear_stale_replaces_stored_measures_with_null(spark):
+    stored_row = (
+        "STORED-ROW-1", 1, EMP, DAY, ts(DAY, "09:40:00"), ts(DAY, "09:40:00"), ts(DAY, "09:40:00"),
+        ts(DAY, "18:00:00"), ts(DAY, "18:00:00"), ts(DAY, "18:00:00"), 500, None, 40, None, "GEN",
+        "EXOK", "seed", 0, 1, "AUTH", 1, 1, 1, 1, "BE", DAY,
+    )
+    m = master(spark, timesheet=[stored_row])
+    rows = [punch("09:00:00")]
+    for policy, late in ((Policy(), 40), (Policy(clear_stale=True), None)):
+        days = batch_days(stage_punches(punches(spark, rows)), m, policy)
+        out = upsert_timesheet(m["timesheet"], days, "b", dt.date(2024, 2, 1), policy).collect()
+        assert [(r.row_id, r.in_ts, r.regular_min, r.late_min) for r in out] == [
+            ("STORED-ROW-1", ts(DAY, "09:00:00"), 540, late)
+        ]

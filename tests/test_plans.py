@@ -47,3 +47,21 @@ def test_file_name_filled_from_landed_file(spark, tmp_path):
     assert [r.file_name for r in rows] == ["att_20260301_s000_101a.csv"] * 2
     assert rows[0].attendance_time == " 08:00:00"
     assert rows[1].attendance_date is None
+
+
+def test_other_landing_formats(spark, tmp_path):
+    from shiftwise import schemas
+    from shiftwise.sources import read_punches
+
+    # Made-up landed rows, written once as JSON lines and once as ORC.
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json" / "att_20260302_s000_101b.json").write_text(
+        '{"employee_code": "E000000007", "attendance_date": "2026-03-02", "attendance_time": "08:00:00", "io_flag": "I"}\n'
+    )
+    rows = read_punches(spark, str(tmp_path / "json"), fmt="json").collect()
+    assert [(r.employee_code, r.file_name) for r in rows] == [("E000000007", "att_20260302_s000_101b.json")]
+    spark.createDataFrame(
+        [("E000000008", "2026-03-02", "09:00:00", "O", "att_20260302_s000_102a.csv")], schemas.PUNCHES
+    ).write.orc(str(tmp_path / "orc"))
+    rows = read_punches(spark, str(tmp_path / "orc"), fmt="orc").collect()
+    assert [(r.employee_code, r.file_name) for r in rows] == [("E000000008", "att_20260302_s000_102a.csv")]

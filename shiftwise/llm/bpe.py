@@ -257,7 +257,7 @@ def encoder(spark: SparkSession, vocabulary: str):
         automaton = _automaton(held.digest, held)
         return pd.Series([automaton.encode(t) if t else b"" for t in texts], dtype=object)
 
-    return encode
+    return encode.asNondeterministic()  # else Spark encodes again for each use of the ids
 
 
 def decoder(spark: SparkSession, vocabulary: str):

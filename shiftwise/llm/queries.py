@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from . import bpe
 from .decontaminate import find_contamination
 from .html_text import extract_text
+from .near_duplicates import group_near_duplicates
 from .quality import fit_quality, score_quality
+from .repeated_spans import remove_repeats
 from .token_counts import count_tokens
 from .top_k import search
 from .url_rules import judge_urls
@@ -30,6 +32,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to, by shingles of four words."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs, shingle=4).select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of test items, and of which items."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
@@ -44,6 +52,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text(read(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages that stand in an earlier one, and how much went."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", F.length("text").alias("n_before"))
+    cleaned = remove_repeats(docs)
+    return cleaned.select("doc_id", "text", (F.col("n_before") - F.length("text")).cast("long").alias("n_removed"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(VOCABULARY)

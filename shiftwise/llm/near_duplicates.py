@@ -10,10 +10,12 @@ such pairs).
   ``m`` values that either document shares with anyone.  Only those are posted;
   values that no other document has, and documents with fewer than 12 shared
   values, are skipped.
-* Skip: equal sets are merged into one node first, and a posting list is not
-  joined with itself.  Its members are compared with the member whose values
-  are most common; what that leaves in other groups is compared with the rest
-  in a second pass, until no two groups under one value are untested.
+* Skip: equal sets are one node.  The nodes of a short posting list are
+  compared with each other.  A long list is a text copied many times or a very
+  common passage; its nodes are compared with the list's head, the node whose
+  values are most common.  Two copies that are alike, but not like the head,
+  share changes to it.  So what each copy adds to the head is posted in turn,
+  and copies with a common change are compared in the same way.
 
 Each candidate pair that agrees in enough coordinates is confirmed on its full
 sets.  Groups are the connected components of the confirmed links.
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 from .columns import put, spread, with_row_id, write_once
 
 COORDINATES, MATCHES = 32, 12
+#: Posting lists up to this length are compared in full; longer ones have so many heads.
+SHORT_LIST, HEADS = 12, 4
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -84,19 +88,25 @@ def signatures(size: int):
     return sign
 
 
-def linked(percent: int):
-    """A pandas UDF that tells whether two packed sets of hashes are similar enough."""
+def compared(percent: int):
+    """A pandas UDF that compares two packed sets of hashes.
 
-    @F.pandas_udf("boolean")
-    def test(left: pd.Series, right: pd.Series) -> pd.Series:
+    Gives whether they are similar enough, how many hashes they share, and
+    what the first adds to the second where their similarity is 0.6 or more.
+    """
+
+    @F.pandas_udf("linked boolean, shared long, added array<long>")
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
+            a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+            common = np.isin(a, b, assume_unique=True)
+            both = int(common.sum())
+            every = len(a) + len(b) - both
+            out.append((100 * both >= percent * every, both, a[~common] if 10 * both >= 6 * every else []))
+        return pd.DataFrame(out, columns=["linked", "shared", "added"])
 
-    return test
+    return compare
 
 
 def matches(left: Column, right: Column) -> Column:
@@ -126,25 +136,53 @@ def components(links: DataFrame) -> DataFrame:
 def postings(nodes: DataFrame) -> DataFrame:
     """Each node under the coordinate values of its prefix: ``value``, ``node``, ``weight``.
 
-    ``weight`` is larger for nodes whose values many others have.
+    ``weight`` is larger for nodes that have nothing of their own: all their
+    values are shared, the rarest of them by many, and their sets are small.
     """
     value = lambda v, i: F.shiftleft(i.cast("long"), 32) + v
-    values = nodes.select("node", F.explode(F.transform("signature", value)).alias("value"))
+    values = nodes.select("node", "n_shingles", F.explode(F.transform("signature", value)).alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("times")).filter("times > 1")
-    ranked = values.join(shared, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "value"))).alias("shared"))
+    ranked = values.join(shared, "value").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("times", "value"))).alias("shared"))
     ranked = ranked.filter(F.size("shared") >= MATCHES)
-    weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["times"])
+    weight = F.struct(F.size("shared"), F.col("shared")[0]["times"], -F.col("n_shingles"))
     prefix = F.slice("shared", F.lit(1), F.size("shared") - (MATCHES - 1))
     return ranked.select("node", weight.alias("weight"), F.explode(prefix).alias("s")).select("s.value", "node", "weight")
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree in enough coordinates and then on their full sets."""
+def candidates(posted: DataFrame, short_list: int = SHORT_LIST, heads: int = HEADS) -> DataFrame:
+    """Pairs to compare: (node, head, long) of nodes posted under the same value.
+
+    Nodes of one component need no comparison.  Short lists give each other
+    pair once; long lists give each node with the heads, which have the
+    largest ``weight`` of their share of the list.
+    """
+    sizes = posted.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
+    rows = write_once(posted.join(sizes, "value"))
+    short = rows.filter(F.col("size") <= short_list).select("value", "node", "component")
+    within = short.join(short.toDF("value", "head", "other"), "value").filter("node > head AND component <> other")
+    long = rows.filter(F.col("size") > short_list)
+    share = F.pmod(F.xxhash64("node"), F.lit(heads))
+    tops = long.groupBy("value", share).agg(F.max(F.struct("weight", "node", "component")).alias("top"))
+    tops = tops.select("value", F.col("top.node").alias("head"), F.col("top.component").alias("other"))
+    ahead = long.join(tops, "value").filter("node <> head AND component <> other")
+    return within.select("node", "head", F.lit(False).alias("long")).union(ahead.select("node", "head", F.lit(True)))
+
+
+def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that agree in enough coordinates, compared on their full sets."""
     signed = nodes.select("node", "signature")
-    near = (pairs.distinct().join(signed.toDF("a", "a_signature"), "a").join(signed.toDF("b", "b_signature"), "b")
-            .filter(matches(F.col("a_signature"), F.col("b_signature")) >= MATCHES).select("a", "b"))
-    full = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    return write_once(full.filter(linked(percent)("a_set", "b_set")).select("a", "b"))
+    near = (pairs.groupBy("node", "head").agg(F.max("long").alias("long"))
+            .join(signed, "node").join(signed.toDF("head", "head_signature"), "head")
+            .filter(matches(F.col("signature"), F.col("head_signature")) >= MATCHES).select("node", "head", "long"))
+    full = near.join(sets.toDF("node", "hashes"), "node").join(sets.toDF("head", "head_hashes"), "head")
+    full = spread(full.select("node", "head", "long", "hashes", "head_hashes"), "_compared", compared(percent)("hashes", "head_hashes"))
+    return write_once(full.select("node", "head", "linked", "shared", F.when(F.col("long"), F.col("added")).alias("added")))
+
+
+def changes(confirmed: DataFrame) -> DataFrame:
+    """Each copy under the hashes it adds to heads of long lists; copies with few changes weigh more."""
+    rows = confirmed.filter("size(added) > 0").select("node", (-F.size("added")).alias("weight"), F.explode("added").alias("value"))
+    return rows.groupBy("node", "value").agg(F.max("weight").alias("weight"))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -161,7 +199,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sign = signatures(shingle)
     signed = write_once(spread(docs.select(identity.alias("id"), column.alias("text")), "_signed", sign("text"))
                         .select("id", F.xxhash64("text").alias("text_key"), "n_shingles", "node", "signature"))
-    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"), F.min(F.struct("id")).alias("least"))
+    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"), F.min(F.struct("id")).alias("least"))
     nodes = write_once(nodes)
     posted = write_once(postings(nodes))
 
@@ -171,20 +209,15 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = docs.select(column.alias("text")).join(rows.withColumnRenamed("text_key", "key"), F.xxhash64("text") == F.col("key"), "left_semi")
     sets = write_once(wanted.distinct().select(packed("text").alias("p")).select("p.node", "p.hashes").dropDuplicates(["node"]))
 
-    heads = posted.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("head")).select("value", F.col("head.node").alias("head"))
-    first = posted.join(heads, "value").filter("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
-    links = _confirm(first, nodes, sets, percent)
-    labels = components(links)
-
-    grouped = write_once(posted.join(labels, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
-    sizes = grouped.groupBy("value", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("value").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups")).filter("groups > 1")
-    open_ = grouped.join(largest.select("value", "top.component").toDF("value", "top"), "value")
-    rest = open_.filter("component <> top").select("value", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    second = open_.join(rest, "value").filter("component <> other_component").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    more = _confirm(second.distinct().join(first.distinct(), ["a", "b"], "left_anti"), nodes, sets, percent)
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    first = confirm(candidates(posted.withColumn("component", F.col("node"))), nodes, sets, percent)
+    link = lambda confirmed: confirmed.filter("linked").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
+    labels = components(link(first))
+
+    changed = changes(first).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    again = candidates(write_once(changed), 3 * SHORT_LIST, 2 * HEADS)
+    second = confirm(again.join(first.select("node", "head"), ["node", "head"], "left_anti"), nodes, sets, percent)
+    if not second.filter("linked").isEmpty():
+        labels = components(link(first).union(link(second)))
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("least").alias("smallest"))
     groups = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("smallest", "least").alias("smallest"))

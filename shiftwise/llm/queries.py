@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from . import bpe
 from .decontaminate import find_contamination
 from .html_text import extract_text
+from .licenses import detect_licenses
 from .near_duplicates import group_near_duplicates
 from .quality import fit_quality, score_quality
 from .repeated_spans import remove_repeats
@@ -32,6 +33,18 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, with the places of the plain phrases."""
+    found = detect_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("detections", lambda d: d["always"])
+    starts = F.transform(phrases, lambda d: d["start"].cast("long"))
+    names = lambda detections: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))))
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), names(phrases).alias("base_labels"), names(F.col("detections")).alias("labels"),
+        F.col("coverage").alias("score"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, by shingles of four words."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")

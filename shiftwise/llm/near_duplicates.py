@@ -154,7 +154,7 @@ def candidates(posted: DataFrame, short_list: int = SHORT_LIST, heads: int = HEA
 
     Nodes of one component need no comparison.  Short lists give each other
     pair once; long lists give each node with the heads, which have the
-    largest ``weight`` of their share of the list.
+    largest ``weight`` of their share of the list, unless its own is larger.
     """
     sizes = posted.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
     rows = write_once(posted.join(sizes, "value"))
@@ -163,8 +163,8 @@ def candidates(posted: DataFrame, short_list: int = SHORT_LIST, heads: int = HEA
     long = rows.filter(F.col("size") > short_list)
     share = F.pmod(F.xxhash64("node"), F.lit(heads))
     tops = long.groupBy("value", share).agg(F.max(F.struct("weight", "node", "component")).alias("top"))
-    tops = tops.select("value", F.col("top.node").alias("head"), F.col("top.component").alias("other"))
-    ahead = long.join(tops, "value").filter("node <> head AND component <> other")
+    tops = tops.select("value", F.col("top.node").alias("head"), F.col("top.component").alias("other"), F.col("top.weight").alias("most"))
+    ahead = long.join(tops, "value").filter("node <> head AND component <> other AND weight <= most")
     return within.select("node", "head", F.lit(False).alias("long")).union(ahead.select("node", "head", F.lit(True)))
 
 

@@ -76,8 +76,13 @@ VERSIONED = [
     ("apsl", "apple public source license", r"(?: version| v)? ", "1.0 1.1 1.2 2.0"),
     ("lppl", "latex project public license", r"(?: version| v)? ", "1.0 1.1 1.2 1.3"),
     ("zpl", "zope public license", r"(?: version| v)? ", "1.1 2.0 2.1"),
+    ("ecl", "educational community license", r"(?: version| v)? ", "1.0 2.0"),
+    ("php", "php license", r"(?: version| v)? ", "2.02 3.0 3.01"),
+    ("qpl", "q public license", r"(?: version| v)? ", "1.0"),
     ("odbl", "open database license", r"(?: odbl)?(?: version| v)? ", "1.0"),
 ]
+#: Families whose texts often allow later versions.
+OR_LATER = ("gpl", "lgpl", "agpl", "gfdl")
 #: Conditions of Creative Commons licenses: label, short form, long form.
 CREATIVE_COMMONS = [
     ("cc-by-nc-sa", "by nc sa", "attribution non ?commercial share ?alike"),
@@ -126,8 +131,10 @@ def signature_rules() -> list[Rule]:
     rules = list(PHRASES)
     for family, start, pattern, versions in VERSIONED:
         for version in versions.split():
-            number = version.replace(".", " ")
-            rules.append(Rule(f"{family}-{version}", start, f"{pattern}v?{number}" + ("(?: 0)?" if "." not in version else "")))
+            number = f"{pattern}v?{version.replace('.', ' ')}" + ("(?: 0)?" if "." not in version else "")
+            if family in OR_LATER:
+                rules.append(Rule(f"{family}-{version}-or-later", start, number + r"(?: of the license)?(?: or)?(?: at your option)? any later version"))
+            rules.append(Rule(f"{family}-{version}", start, number))
     for label, short, long in CREATIVE_COMMONS:
         for version in CC_VERSIONS.split():
             number = version.replace(".", " ")

@@ -236,23 +236,24 @@ def assignment_transfers(assignments: DataFrame, policy: Policy = DEFAULT_POLICY
     """Moves of an employee from one org unit to another.
 
     Authorised ranges are merged into spans per (employee, org unit) first.
-    Taking an employee's spans in order of start date (then org unit), a
-    transfer is a span followed by one in another org unit that starts after
-    the first has ended.  ``gap_days`` counts the days between leaving and
+    Taking an employee's spans in order of start date (then org unit), each
+    span is compared with the earlier one that ended last: it is a transfer if
+    that one was in another org unit and had ended.  ``gap_days`` counts the days between leaving and
     joining (0 for a move on the next day).  The window runs over one
     employee's merged spans, which history, not punches, bounds.
     """
     spans = _merged_ranges(assignments, policy)
     order = Window.partitionBy("employee_code").orderBy("valid_from", "org_unit", "valid_to")
-    linked = spans.select(
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    linked = spans.withColumn("last", F.max(F.struct("valid_to", "org_unit")).over(earlier)).select(
         "employee_code",
-        F.col("org_unit").alias("from_org_unit"),
-        F.col("valid_to").alias("left_on"),
-        F.lead("org_unit").over(order).alias("to_org_unit"),
-        F.lead("valid_from").over(order).alias("joined_on"),
+        F.col("last.org_unit").alias("from_org_unit"),
+        F.col("last.valid_to").alias("left_on"),
+        F.col("org_unit").alias("to_org_unit"),
+        F.col("valid_from").alias("joined_on"),
     )
     return linked.filter(
-        F.col("to_org_unit").isNotNull()
+        F.col("from_org_unit").isNotNull()
         & (F.col("to_org_unit") != F.col("from_org_unit"))
         & (F.col("joined_on") > F.col("left_on"))
     ).select(

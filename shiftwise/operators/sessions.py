@@ -78,7 +78,7 @@ def work_sessions(punches: DataFrame, gap_minutes: int = 240) -> DataFrame:
     gap_seconds = gap_minutes * 60
     rows = dated_punches(punches).withColumn("bucket", _bucket(F.col("punch_ts"), gap_seconds))
     buckets = rows.groupBy("employee_code", "bucket").agg(
-        F.min("punch_ts").alias("first_ts"), F.max("punch_ts").alias("last_ts")
+        F.min("punch_ts").alias("first_ts"), F.max("punch_ts").alias("last_ts"), F.count(F.lit(1)).alias("in_bucket")
     )
     earlier = Window.partitionBy("employee_code").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -93,11 +93,10 @@ def work_sessions(punches: DataFrame, gap_minutes: int = 240) -> DataFrame:
             prev_last.isNull() | (seconds_between(prev_last, F.col("first_ts")) > gap_seconds),
             F.col("first_ts"),
         ),
-    ).select("employee_code", "bucket", F.max("start_ts").over(upto).alias("session_start"))
+    ).withColumn("session_start", F.max("start_ts").over(upto))
     return (
-        rows.join(starts, ["employee_code", "bucket"], "inner")
-        .groupBy("employee_code", "session_start")
-        .agg(F.max("punch_ts").alias("session_end"), F.count(F.lit(1)).alias("punches"))
+        starts.groupBy("employee_code", "session_start")
+        .agg(F.max("last_ts").alias("session_end"), F.sum("in_bucket").alias("punches"))
         .select(
             "employee_code",
             "session_start",
@@ -113,25 +112,25 @@ def net_worked_minutes(punches: DataFrame) -> DataFrame:
 
     Per badge and day, distinct (instant, direction) punches are ordered by
     time, entries before exits at equal times.  An entry immediately followed
-    by an exit is a pair; every other punch is unpaired.  The ordered windows
-    run per (badge, day, minute): instants have whole seconds, so a bucket
-    holds at most 120 distinct rows, and the per-bucket summary at most 1,440
-    rows per badge and day.
+    by an exit is a pair; every other punch is unpaired.  Instants have whole
+    seconds, so the ordered window of a badge and day holds at most 172,800
+    distinct rows, however often a shared badge is swiped.
     """
     rows = (
         dated_punches(punches)
         .select("employee_code", "punch_ts", direction("io_flag").alias("dir"))
         .filter(F.col("dir").isNotNull())
         .distinct()
-        .withColumns(
-            {
-                "work_date": F.to_date("punch_ts"),
-                "bucket": F.hour("punch_ts") * 60 + F.minute("punch_ts"),
-                "ord": F.struct("punch_ts", F.col("dir")),
-            }
-        )
+        .withColumn("work_date", F.to_date("punch_ts"))
+    )
+    order = Window.partitionBy("employee_code", "work_date").orderBy("punch_ts", "dir")
+    linked = rows.withColumns(
+        {
+            "prev_dir": F.lag("dir").over(order),
+            "next_dir": F.lead("dir").over(order),
+            "next_punch_ts": F.lead("punch_ts").over(order),
+        }
     )
-    linked = with_neighbours(rows, ["employee_code", "work_date"], "ord", "bucket", ["dir", "punch_ts"])
     opens = (F.col("dir") == "I") & F.coalesce(F.col("next_dir") == "O", F.lit(False))
     closes = (F.col("dir") == "O") & F.coalesce(F.col("prev_dir") == "I", F.lit(False))
     marked = linked.withColumns(

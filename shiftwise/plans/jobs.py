@@ -8,17 +8,24 @@ only the date partitions it computes, after staging them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise import schemas
-from shiftwise.operators.punches import clean_rows, quarantine_bad_rows, stage_punches
-from shiftwise.operators.timesheet import new_timesheet_rows
+from shiftwise.operators.punches import (
+    accepted_punches,
+    clean_rows,
+    quarantine_bad_rows,
+    reject_batch,
+    stage_punches,
+)
+from shiftwise.operators.timesheet import new_timesheet_rows, touched_date_rows
 from shiftwise.plans.materialize import scratch_scope
 from shiftwise.plans.pipeline import batch_days
 from shiftwise.policy import DEFAULT_POLICY, Policy
-from shiftwise.sources import load_master_data, overwrite_timesheet_dates, read_punches, write_staged
-from shiftwise.streaming.increment import apply_batch
+from shiftwise.sources import append_failure_log, load_master_data, overwrite_timesheet_dates, read_punches, write_staged
+from shiftwise.streaming.increment import apply_batch, read_live_timesheet
 
 RESTATEMENT_BATCH_ID = "backfill"
 
@@ -33,19 +40,64 @@ def run_batch(
     run_date: dt.date,
     fmt: str = "parquet",
     policy: Policy = DEFAULT_POLICY,
+    batch_key: str | None = None,
 ) -> None:
     """Run the landed files under ``punches_path`` once: validate, log, merge, write.
 
     Each file is its own batch in name order.  Use ``process_increment`` to
     consume a landing folder with exactly-once bookkeeping; this entry point is
-    for a given set of files, such as a manual re-run.
+    for a given set of files, such as a manual re-run.  Each call is a new
+    batch, whatever its staging folder holds; only a ``batch_key`` given again
+    marks a retry of the same files.
     """
     rows = read_punches(spark, punches_path, fmt)
     apply_batch(
-        spark, rows, master_dir, timesheet_path, failure_log_path, staging_path, run_date, policy
+        spark, rows, master_dir, timesheet_path, failure_log_path, staging_path, run_date,
+        batch_key or uuid.uuid4().hex, policy,
     )
 
 
+def upsert_one_run(
+    spark: SparkSession,
+    punches_path: str,
+    master_dir: str,
+    timesheet_path: str,
+    staging_path: str,
+    run_date: dt.date,
+    batch_id: str,
+    fmt: str = "parquet",
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
+    """Write all accepted files as one run into the live timesheet.
+
+    The merged rows of the touched dates are staged under ``batch_id`` and then
+    replace those dates; other dates stay.  The same run again changes nothing.
+    With ``Policy(clear_stale=True)`` recomputed NULL measures clear stored ones.
+    """
+    staged = f"{staging_path.rstrip('/')}/{batch_id}"
+    with scratch_scope(spark):
+        master = load_master_data(spark, master_dir)
+        master["timesheet"] = read_live_timesheet(spark, timesheet_path)
+        batch = stage_punches(accepted_punches(read_punches(spark, punches_path, fmt)))
+        days = batch_days(batch, master, policy)
+        write_staged(touched_date_rows(master["timesheet"], days, batch_id, run_date, policy), staged)
+    overwrite_timesheet_dates(spark.read.schema(schemas.TIMESHEET).parquet(staged), timesheet_path)
+
+
+def log_rejected_files(
+    spark: SparkSession,
+    punches_path: str,
+    failure_log_path: str,
+    run_date: dt.date,
+    batch_key: str | None = None,
+    fmt: str = "parquet",
+) -> None:
+    """Append every row of every rejected file to the failure log; a known key is a retry."""
+    with scratch_scope(spark):
+        rows = reject_batch(read_punches(spark, punches_path, fmt), run_date)
+        append_failure_log(rows, failure_log_path, batch_key or uuid.uuid4().hex)
+
+
 def restated_rows(
     punches: DataFrame, master: dict[str, DataFrame], run_date: dt.date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -14,6 +14,7 @@ recomputes each branch.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,12 +45,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_SCOPES: list[list[str]] = []
+_JOB = threading.local()
 
 
 def _register(path: str) -> None:
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    if scopes := getattr(_JOB, "scopes", None):
+        scopes[-1].append(path)
 
 
 @contextmanager
@@ -57,14 +58,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables ``materialize`` writes inside the block once it ends.
 
     For jobs that finish their writes inside the block (a micro-batch, a
-    restatement); a DataFrame returned to a caller must not outlive it.
+    restatement); a DataFrame returned to a caller must not outlive it.  Each
+    thread has its own list, so jobs that run side by side keep their tables.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    if not hasattr(_JOB, "scopes"):
+        _JOB.scopes = []
+    _JOB.scopes.append(made)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _JOB.scopes.pop()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:

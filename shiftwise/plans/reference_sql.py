@@ -734,9 +734,12 @@ WITH a AS (
   SELECT employee_code, org_unit, min(valid_from) AS valid_from, max(valid_to) AS valid_to FROM s
   GROUP BY employee_code, org_unit, span
 ), l AS (
-  SELECT employee_code, org_unit AS from_org_unit, valid_to AS left_on,
-         lead(org_unit) OVER w AS to_org_unit, lead(valid_from) OVER w AS joined_on
-  FROM m WINDOW w AS (PARTITION BY employee_code ORDER BY valid_from, org_unit, valid_to)
+  SELECT m.employee_code, e.org_unit AS from_org_unit, e.valid_to AS left_on,
+         m.org_unit AS to_org_unit, m.valid_from AS joined_on
+  FROM m JOIN m e ON e.employee_code = m.employee_code
+    AND (e.valid_from, e.org_unit, e.valid_to) < (m.valid_from, m.org_unit, m.valid_to)
+  QUALIFY row_number() OVER (PARTITION BY m.employee_code, m.valid_from, m.org_unit, m.valid_to
+                             ORDER BY e.valid_to DESC, e.org_unit DESC) = 1
 )
 SELECT employee_code, from_org_unit, to_org_unit, left_on, joined_on,
        CAST(date_diff('day', left_on, joined_on) - 1 AS INT) AS gap_days

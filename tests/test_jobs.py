@@ -76,3 +76,58 @@ def test_command_line_report(spark, small_dir, tmp_path):
     out = str(tmp_path / "report")
     main(["report", "monthly_attendance_summary", small_dir, out])
     assert spark.read.parquet(out).count() == runs.monthly_attendance_summary(spark, small_dir).count()
+
+
+def test_new_batches_never_reuse_old_staging_and_the_log_only_grows(spark, small_dir, tmp_path):
+    from shiftwise.plans.jobs import log_rejected_files, run_batch
+    from tests.builders import DAY
+
+    # Made-up landed files: one good punch each, and a bad one under the same file name.
+    bad = ("E999999999", DAY.isoformat(), "9h05", "I", "att_bad.csv")
+    code = read_table(spark, small_dir, "assignments").filter(
+        "auth_status = 'A' AND valid_to IS NULL AND valid_from <= DATE '2026-01-01'"
+    ).first().employee_code
+    ts, log, stage = (str(tmp_path / p) for p in ("ts", "log", "stage"))
+    init_timesheet_table(read_table(spark, small_dir, "timesheet"), ts)
+    for day, rows in (("2026-03-29", [bad]), ("2026-03-30", [bad, bad])):
+        landed = str(tmp_path / day)
+        good = (code, day, "08:00:00", "I", f"att_{day}.csv")
+        spark.createDataFrame([good, *rows], schemas.PUNCHES).write.parquet(landed)
+        run_batch(spark, landed, small_dir, ts, log, stage, runs.DEFAULT_RUN_DATE)
+    seen = read_live_timesheet(spark, ts).filter((F.col("employee_code") == code) & (F.col("work_date") >= "2026-03-29"))
+    assert {str(r.work_date) for r in seen.collect()} == {"2026-03-29", "2026-03-30"}
+    assert spark.read.parquet(log).count() == 3
+    for _ in range(2):  # a retry adds nothing
+        log_rejected_files(spark, str(tmp_path / "2026-03-30"), log, runs.DEFAULT_RUN_DATE, "again")
+    assert spark.read.parquet(log).count() == 5
+
+
+def test_one_run_upsert_writes_touched_dates_only(spark, small_dir, tmp_path):
+    from shiftwise.plans.jobs import upsert_one_run
+    from shiftwise.policy import Policy
+
+    for clear, query in ((False, runs.upsert_timesheet), (True, runs.upsert_timesheet_clear_stale)):
+        ts = str(tmp_path / f"ts-{clear}")
+        init_timesheet_table(read_table(spark, small_dir, "timesheet"), ts)
+        want = normalise(query(spark, small_dir).select(*schemas.TIMESHEET_COLUMNS).collect())
+        for _ in range(2):  # the second run is a replay
+            upsert_one_run(
+                spark, table_path(small_dir, "punches"), small_dir, ts, str(tmp_path / f"stage-{clear}"),
+                runs.DEFAULT_RUN_DATE, runs.ONE_RUN_BATCH_ID, policy=Policy(clear_stale=clear),
+            )
+            assert normalise(read_live_timesheet(spark, ts).collect()) == want
+
+
+def test_transfers_start_from_the_unit_left_last(spark):
+    from datetime import date
+
+    from shiftwise.operators.assignments import assignment_transfers
+
+    # Made-up spans: unit 2 lies within unit 1; the move to unit 3 comes from unit 1.
+    rows = [
+        (1, "E1", "A", date(2025, 1, 1), date(2025, 12, 31)),
+        (2, "E1", "A", date(2025, 3, 1), date(2025, 4, 30)),
+        (3, "E1", "A", date(2026, 1, 1), None),
+    ]
+    found = assignment_transfers(spark.createDataFrame(rows, schemas.ASSIGNMENTS)).collect()
+    assert [(r.from_org_unit, r.to_org_unit, r.gap_days) for r in found] == [(1, 3, 0)]

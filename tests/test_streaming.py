@@ -52,12 +52,12 @@ def test_retried_batch_adds_nothing(spark, small_dir, tmp_path):
     rows = punches.filter(F.col("file_name").isin(names))
     ts, log = str(tmp_path / "ts"), str(tmp_path / "log")
     init_timesheet_table(read_table(spark, small_dir, "timesheet"), ts)
-    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-a"), runs.DEFAULT_RUN_DATE)
+    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-a"), runs.DEFAULT_RUN_DATE, "one")
     first = normalise(read_live_timesheet(spark, ts).collect())
     first_log = spark.read.parquet(log).count()
     # The same micro-batch again: once re-applying its staging copy, once recomputed.
-    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-a"), runs.DEFAULT_RUN_DATE)
-    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-b"), runs.DEFAULT_RUN_DATE)
+    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-a"), runs.DEFAULT_RUN_DATE, "one")
+    apply_batch(spark, rows, small_dir, ts, log, str(tmp_path / "stage-b"), runs.DEFAULT_RUN_DATE, "one")
     assert normalise(read_live_timesheet(spark, ts).collect()) == first
     assert spark.read.parquet(log).count() == first_log
 

@@ -32,7 +32,7 @@ from .columns import put, spread, with_row_id, write_once
 
 COORDINATES, MATCHES = 32, 12
 #: Posting lists up to this length are compared in full; longer ones have so many heads.
-SHORT_LIST, HEADS = 12, 4
+SHORT_LIST, HEADS = 12, 3
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:

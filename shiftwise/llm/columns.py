@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame
@@ -38,15 +40,17 @@ def spread(df: DataFrame, name: str, struct) -> DataFrame:
 
 
 def shared_folder(df: DataFrame) -> str:
-    """A new folder under the session's shared checkpoint folder.
+    """A new folder that all executors share.
 
-    The folder is ``spark.checkpoint.dir`` (or the folder set on the context);
-    a session without one cannot share files between executors and is refused.
+    It lies under ``spark.checkpoint.dir``, or the folder set on the context.
+    Where neither is set, a local session takes a temporary folder, and a
+    cluster the warehouse folder.
     """
     spark = df.sparkSession
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+        base = tempfile.mkdtemp(prefix="run-") if one_machine else spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
 
 

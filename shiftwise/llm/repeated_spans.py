@@ -119,7 +119,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = docs.schema[doc_id].dataType.simpleString()
     texts = keyed.select(F.col(key).alias("doc"), column.alias("text"), identity.alias("id"))
     found = write_once(texts.mapInArrow(_runs_of(words), RUNS + kind))
-    repeated = found.groupBy("run", "again").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    # written, so that the join below stands alone and Spark can split the partition of a frequent run
+    repeated = write_once(found.groupBy("run", "again").agg(F.count("*").alias("times")).filter("times > 1").drop("times"))
     place = F.struct("id", "doc", "first")
     places = write_once(found.join(repeated, ["run", "again"]).select("run", "again", "doc", "first", "stop", place.alias("place")))
     original = places.groupBy("run", "again").agg(F.min("place").alias("original"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions import at_time_of_day, minutes_between
+from shiftwise.functions import at_time_of_day, minutes_between, punch_timestamp
 from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.operators.measures import holiday_dates
+from shiftwise.operators.punches import clean_rows, stage_punches
 from shiftwise.operators.shifts import roster_plan, shift_definitions, shift_length
 from shiftwise.policy import STATUS_MISSED_OUT
 from shiftwise.schemas import OVERTIME_TYPE
@@ -343,3 +344,51 @@ def missed_exit_streaks(ts: DataFrame, min_days: int = 2) -> DataFrame:
         .filter(F.col("days") >= min_days)
         .select("employee_code", "streak_start", "streak_end", "days")
     )
+
+
+LANDING_GATE = r"^att_[0-9]{8}_s[^_]+_([0-9]+)([A-Za-z])\.csv$"
+
+
+def gate_throughput_by_hour(punches: DataFrame) -> DataFrame:
+    """Punches per gate and hour of day over all dates, and on the busiest date.
+
+    Org unit and gate come from the landing file name; other names form one
+    group with NULL for both.  A punch sent again counts once per gate.
+    """
+    gate = lambda group: F.nullif(F.regexp_extract("file_name", LANDING_GATE, group), F.lit(""))
+    rows = clean_rows(punches).select(
+        gate(1).cast("int").alias("org_unit"), gate(2).alias("gate"), "employee_code", punch_timestamp().alias("punch_ts")
+    )
+    per_date = (
+        rows.filter(F.col("punch_ts").isNotNull())
+        .distinct()
+        .groupBy("org_unit", "gate", F.hour("punch_ts").alias("hour"), F.to_date("punch_ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("punches"))
+    )
+    return per_date.groupBy("org_unit", "gate", "hour").agg(
+        F.sum("punches").alias("punches"), F.max("punches").alias("peak_punches")
+    )
+
+
+def pending_assignment_punches(punches: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Worked days that only a pending assignment covers, with their punches.
+
+    The punches are reduced to employee-days before any join, so a shared
+    badge adds one row per day.
+    """
+    days = (
+        stage_punches(clean_rows(punches))
+        .filter(F.col("employee_code").isNotNull() & F.col("work_date").isNotNull())
+        .groupBy("employee_code", "work_date")
+        .agg(F.count(F.lit(1)).alias("punches"), F.min("punch_ts").alias("in_ts"), F.max("punch_ts").alias("out_ts"))
+    )
+    ranges = assignments.filter(F.col("auth_status").isin("P", "A")).select(
+        "org_unit", "employee_code", "auth_status", "valid_from", "valid_to"
+    )
+    covering = days.join(ranges, "employee_code").filter(
+        (F.col("valid_from") <= F.col("work_date")) & (F.col("valid_to").isNull() | (F.col("work_date") <= F.col("valid_to")))
+    )
+    authorised = covering.filter("auth_status = 'A'").select("employee_code", "work_date").distinct()
+    columns = ["org_unit", "employee_code", "work_date", "punches", "in_ts", "out_ts"]
+    pending = covering.filter("auth_status = 'P'").select(*columns).distinct()
+    return pending.join(authorised, ["employee_code", "work_date"], "left_anti").select(*columns)

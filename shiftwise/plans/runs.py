@@ -584,3 +584,13 @@ def assignment_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def badge_sharing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Badge-days with punches at two org units' gates within five minutes."""
     return sessions.badge_sharing_days(_punches(spark, tables_dir))
+
+
+def gate_throughput_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punches per landing gate and hour of day, with the busiest date's figure."""
+    return reports.gate_throughput_by_hour(_punches(spark, tables_dir))
+
+
+def pending_assignment_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worked days that wait for an assignment to be authorised."""
+    return reports.pending_assignment_punches(_punches(spark, tables_dir), read_table(spark, tables_dir, "assignments"))

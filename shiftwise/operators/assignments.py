@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import norm_code, work_date
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
@@ -72,14 +71,12 @@ def match_assignments(
     """Attach the org unit of every covering authorised assignment to each staged row.
 
     One row per (staged row, assignment row) pair; unmatched rows vanish.  The
-    coverage (one row per employee-day and covering assignment) is broadcast
-    when its size check passes, so the punches are not shuffled; above the
-    limit the join is a shuffle join on (employee, day), where adaptive
+    coverage (one row per employee-day and covering assignment) is written
+    first, so Spark knows its size: a small one is broadcast and the punches are
+    not shuffled; a large one is joined on (employee, day), where adaptive
     execution splits a hot badge-day across tasks.
     """
-    coverage = broadcast_if_small(
-        materialize(day_coverage(distinct_employee_days(staged), assignments, policy))
-    )
+    coverage = materialize(day_coverage(distinct_employee_days(staged), assignments, policy))
     return staged.join(coverage, EMPLOYEE_DAY, "inner").select(
         "org_unit", "employee_code", "work_date", "punch_ts"
     )

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import legacy_minutes, minutes_between, seconds_between
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.policy import (
     DEFAULT_POLICY,
     STATUS_ABSENT,
@@ -121,12 +120,8 @@ def add_measures(days: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def holiday_dates(holidays: DataFrame) -> DataFrame:
-    """Distinct holiday dates, marked for broadcast after a size check."""
-    return broadcast_if_small(
-        holidays.select(F.col("holiday_date").alias("work_date")).distinct().withColumn(
-            "is_holiday", F.lit(True)
-        )
-    )
+    """Distinct holiday dates, marked ``is_holiday``."""
+    return holidays.select(F.col("holiday_date").alias("work_date")).distinct().withColumn("is_holiday", F.lit(True))
 
 
 def apply_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shiftwise import schemas
 from shiftwise.functions import date_error, parse_punches, work_date
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, ERROR_MESSAGES, Policy
 
@@ -70,12 +69,12 @@ def validate_punch_batch(punches: DataFrame) -> DataFrame:
 def accepted_punches(punches: DataFrame, file_status: DataFrame | None = None) -> DataFrame:
     """The raw rows of accepted files: the batch a timesheet run consumes.
 
-    The rejected-file list is broadcast after a size check, so the punches are
-    filtered where they are read and a file holding a large share of all rows
-    never lands in one task.
+    The file verdicts are written first.  Spark knows that table's size and
+    broadcasts the rejected files, so the punches are filtered where they are
+    read and a file holding a large share of all rows never lands in one task.
     """
     status = file_status if file_status is not None else materialize(validate_punch_batch(punches))
-    rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name"))
+    rejected = status.filter(~F.col("accepted")).select("file_name")
     return punches.join(rejected, "file_name", "left_anti").select(*schemas.PUNCH_COLUMNS)
 
 
@@ -110,7 +109,7 @@ def reject_batch(
     Each row carries the run date, status ``'F'`` and its file's lowest error.
     """
     status = file_status if file_status is not None else materialize(validate_punch_batch(punches))
-    rejected = broadcast_if_small(status.filter(~F.col("accepted")).select("file_name", "error_id"))
+    rejected = status.filter(~F.col("accepted")).select("file_name", "error_id")
     return punches.join(rejected, "file_name", "inner").select(
         *schemas.PUNCH_COLUMNS,
         F.lit(run_date).cast("date").alias("run_date"),

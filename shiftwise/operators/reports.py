@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import at_time_of_day, minutes_between, punch_timestamp
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.operators.measures import holiday_dates
 from shiftwise.operators.punches import clean_rows, stage_punches
 from shiftwise.operators.shifts import roster_plan, shift_definitions, shift_length
@@ -113,7 +112,7 @@ def exception_rate_by_org_unit(ts: DataFrame) -> DataFrame:
 
 def holiday_work_report(ts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Employees and overtime per holiday and org unit."""
-    named = broadcast_if_small(
+    named = (
         holidays.groupBy(F.col("holiday_date").alias("work_date")).agg(
             F.min("holiday_name").alias("holiday_name")
         )
@@ -251,7 +250,7 @@ def approx_arrival_quantiles(ts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def timesheet_measure_audit(ts: DataFrame, shifts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Stored rows whose worked or overtime minutes disagree with their own times."""
-    defs = broadcast_if_small(
+    defs = (
         shift_definitions(shifts).select(
             "org_unit", "shift_code", shift_length(F.col("start_time"), F.col("end_time")).alias("shift_min")
         )
@@ -284,7 +283,7 @@ def timesheet_measure_audit(ts: DataFrame, shifts: DataFrame, holidays: DataFram
 
 def stale_late_rows(ts: DataFrame, shifts: DataFrame) -> DataFrame:
     """Stored rows still marked late although the stored first entry is within grace."""
-    defs = broadcast_if_small(shift_definitions(shifts))
+    defs = shift_definitions(shifts)
     rows = ts.filter(F.col("late_min").isNotNull() & F.col("in_ts").isNotNull()).join(
         defs.withColumnRenamed("tolerance_min", "grace"), ["org_unit", "shift_code"], "inner"
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions import at_time_of_day, time_of_day_seconds
 from shiftwise.functions.timecalc import int_div
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY
 
@@ -102,12 +101,10 @@ def shift_window(
 ) -> DataFrame:
     """``days`` (with ``shift_code``) plus the shift's start, end, length and grace.
 
-    Shift definitions are a fixed-size dimension; they are broadcast after a
-    size check, so the day rows are never shuffled for this lookup.
+    Shift definitions are a small table, which Spark broadcasts, so the day rows
+    are not shuffled for this lookup.
     """
-    defs = broadcast_if_small(
-        shift_definitions(shifts, policy).withColumn("defined", F.lit(True))
-    )
+    defs = shift_definitions(shifts, policy).withColumn("defined", F.lit(True))
     joined = days.join(defs, ["org_unit", "shift_code"], "left")
     defined = F.coalesce(F.col("defined"), F.lit(False))
     return joined.withColumns(
@@ -129,7 +126,7 @@ def resolve_shifts(
 ) -> DataFrame:
     """Full shift resolution of distinct keys: plan, override and calendar window.
 
-    ``dates`` (a broadcastable one-column ``work_date`` table covering the
+    ``dates`` (a small one-column ``work_date`` table covering the
     keys' dates) limits the roster to those dates before it is reduced, so a
     run reads and aggregates the roster of its own days, not all history.
     """
@@ -215,7 +212,7 @@ def unknown_shift_codes(
     roster: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Roster (org unit, code) pairs with no primary-language definition."""
-    defined = broadcast_if_small(
+    defined = (
         shifts.filter(F.col("language_code") == policy.primary_language)
         .select("org_unit", "shift_code")
         .distinct()

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import schemas
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY
@@ -55,13 +54,12 @@ def _batch_value(batch_id: str | Column) -> Column:
 
 
 def touched_dates(days: DataFrame) -> DataFrame:
-    """Distinct work dates of a batch, broadcast after a size check.
+    """Distinct work dates of a batch, written as a table of their own.
 
-    The number of distinct dates is bounded by the calendar span of a batch
-    (a few hundred per year), not by the number of punches; the check makes
-    that bound explicit before the broadcast.
+    They are bounded by the calendar span of a batch (a few hundred per year),
+    and Spark joins the small table without shuffling the other side.
     """
-    return broadcast_if_small(days.select("work_date").distinct())
+    return materialize(days.select("work_date").distinct())
 
 
 def _new_side(days: DataFrame, batch_id: str | Column) -> DataFrame:
@@ -154,8 +152,19 @@ def new_timesheet_rows(
     if stored is not None:
         stored_keys = stored.join(touched_dates(days), "work_date", "left_semi").select(*DAY_KEY)
         fresh = days.join(stored_keys, DAY_KEY, "left_anti")
-    empty = days.sparkSession.createDataFrame([], schemas.TIMESHEET)
-    return merge_rows(empty, fresh, batch_id, run_date, policy).select(*schemas.TIMESHEET_COLUMNS)
+    org, run = F.col("org_unit"), F.lit(run_date)
+    values = {
+        "row_id": row_id_for(org, F.col("employee_code"), F.col("work_date")),
+        **{f"{kind}_{end}_ts": F.col(f"{end}_ts") for kind in ("rounded", "clock") for end in ("in", "out")},
+        "batch_id": _batch_value(batch_id),
+        "row_version": F.lit(0),
+        "assignment_no": F.lit(1),
+        "timesheet_status": F.lit(policy.new_row_status),
+        **{c: org for c in ("empng_ou", "empin_ou", "tmprc_ou", "tmsch_ou")},
+        "created_by": F.lit(policy.created_by),
+        "created_date": run,
+    }
+    return fresh.select(*[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.TIMESHEET.fields])
 
 
 def upsert_timesheet(

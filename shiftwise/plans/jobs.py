@@ -11,8 +11,12 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwise import schemas
+from shiftwise.operators.archive import archive_entries, unusable_rows
+from shiftwise.operators.audits import file_date
+from shiftwise.operators.history import timesheet_history
 from shiftwise.operators.punches import (
     accepted_punches,
     clean_rows,
@@ -21,11 +25,12 @@ from shiftwise.operators.punches import (
     stage_punches,
 )
 from shiftwise.operators.timesheet import new_timesheet_rows, touched_date_rows
-from shiftwise.plans.materialize import scratch_scope
-from shiftwise.plans.pipeline import batch_days
+from shiftwise.plans.materialize import materialize, scratch_scope
+from shiftwise.plans.pipeline import batch_days, computed_file_days
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.sources import append_failure_log, load_master_data, overwrite_timesheet_dates, read_punches, write_staged
-from shiftwise.streaming.increment import apply_batch, read_live_timesheet
+from shiftwise.sources.writers import replace_dates
+from shiftwise.streaming.increment import apply_batch, path_exists, read_live_timesheet
 
 RESTATEMENT_BATCH_ID = "backfill"
 
@@ -133,3 +138,44 @@ def split_quarantine(
     punches = read_punches(spark, punches_path, fmt)
     clean_rows(punches).write.mode("overwrite").parquet(valid_path)
     quarantine_bad_rows(punches).write.mode("overwrite").parquet(quarantine_path)
+
+
+def _archive(spark: SparkSession, rows: DataFrame, path: str, date: str) -> None:
+    """Put the rows of landed files into a table by date; rows of the same files there are replaced."""
+    new = materialize(rows)
+    if path_exists(spark, path):
+        dates, files = materialize(new.select(date).distinct()), materialize(new.select("file_name").distinct())
+        there = spark.read.schema(new.schema).parquet(path)
+        others = there.join(dates, date, "left_semi").join(files, "file_name", "left_anti")
+        new = materialize(others.unionByName(new))
+    replace_dates(new, path, date)
+
+
+def archive_punches(
+    spark: SparkSession, punches_path: str, archive_path: str, unusable_path: str, fmt: str = "parquet"
+) -> None:
+    """Add landed files to the punch archive, by work date, and unusable rows apart, by landing date.
+
+    Read the archive with ``merge_entries``.  The same files again change
+    nothing.  Files whose name holds no date are filed under 1970-01-01.
+    """
+    punches = read_punches(spark, punches_path, fmt)
+    landed = F.coalesce(file_date(), F.lit(dt.date(1970, 1, 1))).alias("landed_date")
+    with scratch_scope(spark):
+        _archive(spark, archive_entries(punches), archive_path, "work_date")
+        _archive(spark, unusable_rows(punches).select("*", landed), unusable_path, "landed_date")
+
+
+def write_timesheet_history(
+    spark: SparkSession,
+    punches_path: str,
+    master_dir: str,
+    history_path: str,
+    fmt: str = "parquet",
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
+    """Write every version of the timesheet rows that the landed files give, by work date."""
+    master = load_master_data(spark, master_dir)
+    with scratch_scope(spark):
+        days = computed_file_days(read_punches(spark, punches_path, fmt), master, policy)
+        replace_dates(timesheet_history(master["timesheet"], days, policy), history_path)

@@ -8,12 +8,13 @@ written table rather than from the raw files.  One job writes it; Parquet
 keeps it compact and columnar for the readers.
 
 The folder is the session's checkpoint folder (``spark.checkpoint.dir`` /
-``SparkContext.setCheckpointDir``); without one, the plan stays lazy and Spark
-recomputes each branch.
+``SparkContext.setCheckpointDir``); without one, a cluster uses the warehouse
+folder, which its machines share, and a local session a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -22,23 +23,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's checkpoint folder, or None when none is configured.
-
-    Sessions without a local SparkContext (remote clients) read the
-    ``spark.checkpoint.dir`` setting instead.
-    """
-    try:
-        return df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        return df.sparkSession.conf.get("spark.checkpoint.dir", None)
+def shared_dir(spark: SparkSession) -> str:
+    """A folder for tables between steps that all machines of the session share."""
+    if base := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="run-")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written under the checkpoint folder and read back, or ``df`` itself."""
-    base = checkpoint_dir(df)
-    if not base:
-        return df
+    """``df`` written to the shared folder and read back."""
+    base = shared_dir(df.sparkSession)
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     _register(path)
@@ -69,8 +65,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _JOB.scopes.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in made:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+        remove_own(spark, made)
+
+
+def remove_own(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders that the calling job wrote itself."""
+    for path in made:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

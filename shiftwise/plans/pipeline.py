@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from shiftwise.functions import parse_punches
 from shiftwise.operators.assignments import day_coverage, distinct_employee_days
 from shiftwise.operators.bounds import batch_bounds, day_span, prior_bounds
-from shiftwise.operators.joins import broadcast_if_small
 from shiftwise.operators.measures import add_measures, apply_holidays
 from shiftwise.operators.shifts import resolve_shifts
 from shiftwise.operators.timesheet import touched_dates
@@ -61,7 +60,7 @@ DAY_COLUMNS = [
 
 
 def stored_on_dates(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored rows on the work dates of ``days`` (a broadcast date filter)."""
+    """Stored rows on the work dates of ``days`` (a date filter)."""
     return stored.join(touched_dates(days), "work_date", "left_semi")
 
 
@@ -113,7 +112,7 @@ def file_day_bounds(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     Reads the raw rows once.  Each (file, employee, day) group is reduced with
     partial aggregation and written once (``materialize``); its lowest row
     error travels with it, and files with any error are dropped as a whole by
-    a broadcast anti join against the size-checked list of rejected files.
+    an anti join against the written list of rejected files.
     Rows without a code or a date are kept only for that validation.  With
     ``policy.on_error == 'row'`` invalid rows are dropped one by one instead
     and no file is rejected.
@@ -129,7 +128,7 @@ def file_day_bounds(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
             F.min("error_id").alias("error_id"),
         )
     )
-    rejected = broadcast_if_small(
+    rejected = materialize(
         groups.groupBy("file_name")
         .agg(F.min("error_id").alias("file_error"))
         .filter(F.col("file_error").isNotNull())
@@ -152,17 +151,15 @@ def _last_set(name: str) -> F.Column:
     return F.max_by(F.col(name), F.when(F.col(name).isNotNull(), F.col("file_name")))
 
 
-def sequential_days(
+def computed_file_days(
     punches: DataFrame,
     master: dict[str, DataFrame],
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Final new values per key after running each accepted file in name order.
+    """What each accepted file, run in name order, computes for the keys it touches.
 
-    Returns one row per (org_unit, employee_code, work_date) touched by any
-    accepted file, with ``in_ts``, ``out_ts``, the measures, ``shift_code``,
-    ``exception_status`` and ``batch_id`` (the first file that touched the key,
-    which is the batch that inserts it when it has no stored row).
+    One row per ``file_name`` and (org_unit, employee_code, work_date), with the
+    span after that file and the measures, shift and status that follow from it.
     """
     file_days = file_day_bounds(punches, policy)
     keys = materialize(day_keys(file_days, master["assignments"], policy))
@@ -187,12 +184,25 @@ def sequential_days(
     shifts = resolve_shifts(
         keys, master["roster"], master["shift_overrides"], master["shifts"], policy, dates
     )
-    per_file = apply_holidays(
+    return apply_holidays(
         add_measures(spans.join(shifts, EMPLOYEE_DAY, "inner"), policy), master["holidays"]
     )
 
+
+def sequential_days(
+    punches: DataFrame,
+    master: dict[str, DataFrame],
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Final new values per key after running each accepted file in name order.
+
+    Returns one row per (org_unit, employee_code, work_date) touched by any
+    accepted file, with ``in_ts``, ``out_ts``, the measures, ``shift_code``,
+    ``exception_status`` and ``batch_id`` (the first file that touched the key,
+    which is the batch that inserts it when it has no stored row).
+    """
     measure = _latest if policy.clear_stale else _last_set
-    return per_file.groupBy(*DAY_KEY).agg(
+    return computed_file_days(punches, master, policy).groupBy(*DAY_KEY).agg(
         _latest("in_ts").alias("in_ts"),
         _latest("out_ts").alias("out_ts"),
         measure("regular_min").alias("regular_min"),

@@ -762,3 +762,116 @@ FROM q WHERE prev_unit IS NOT NULL AND prev_unit <> gate_unit
   AND CAST(epoch(punch_ts) AS BIGINT) - CAST(epoch(prev_ts) AS BIGINT) <= 300
 GROUP BY ALL
 """
+
+PUNCH_ARCHIVE_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN upper(trim(io_flag)) IN ('I', 'IN') THEN 'I' WHEN upper(trim(io_flag)) IN ('O', 'OUT') THEN 'O' END AS way
+  FROM ({PUNCH_ROWS_SQL}) WHERE error_id IS NULL AND employee_code IS NOT NULL AND work_date IS NOT NULL
+)
+SELECT employee_code, punch_ts, work_date, CASE WHEN count(DISTINCT way) = 1 THEN max(way) END AS direction,
+       count(*) AS copies, min(file_name) AS first_file, max(file_name) AS last_file
+FROM r GROUP BY employee_code, punch_ts, work_date
+"""
+
+ATTENDANCE_REGISTER_SQL = f"""
+WITH t AS (SELECT org_unit, employee_code, work_date, max(exception_status) AS status FROM timesheet GROUP BY ALL),
+k AS (
+  SELECT org_unit, employee_code, work_date FROM t
+  UNION SELECT org_unit, employee_code, work_date FROM roster
+  WHERE work_date BETWEEN (SELECT min(work_date) FROM timesheet) AND (SELECT max(work_date) FROM timesheet)
+), m AS (
+  SELECT k.*, CASE WHEN t.status IS NOT NULL THEN t.status
+    WHEN k.work_date IN (SELECT holiday_date FROM holidays) THEN 'HOL'
+    WHEN coalesce(r.shift_code, 'OFF') = 'OFF' THEN 'OFF'
+    WHEN EXISTS (SELECT 1 FROM timesheet o WHERE o.employee_code = k.employee_code AND o.work_date = k.work_date) THEN 'ELSE'
+    ELSE 'EXAB' END AS mark
+  FROM k LEFT JOIN t USING (org_unit, employee_code, work_date)
+  LEFT JOIN ({RESOLVED_ROSTER_SQL}) r USING (org_unit, employee_code, work_date)
+), months AS (SELECT DISTINCT org_unit, employee_code, CAST(date_trunc('month', work_date) AS DATE) AS month FROM m),
+days AS (SELECT *, unnest(generate_series(month, last_day(month), INTERVAL 1 DAY)) AS day FROM months)
+SELECT d.org_unit, d.employee_code, d.month, list(m.mark ORDER BY d.day) AS marks,
+       count(*) FILTER (WHERE m.mark IN ('EXOK', 'EXMO', 'EXMI')) AS present_days,
+       count(*) FILTER (WHERE m.mark = 'EXAB') AS absent_days
+FROM days d LEFT JOIN m ON m.org_unit = d.org_unit AND m.employee_code = d.employee_code AND m.work_date = d.day
+GROUP BY ALL
+"""
+
+PLANNED_SHIFTS_SQL = f"""
+SELECT r.org_unit, r.employee_code, r.work_date, d.tolerance_min,
+       r.work_date + to_seconds({_tod("d.start_time")}) AS s0,
+       r.work_date + to_seconds({_tod("d.end_time")} + CASE WHEN d.end_time <= d.start_time THEN 86400 ELSE 0 END) AS s1
+FROM ({RESOLVED_ROSTER_SQL}) r JOIN ({SHIFT_DEFS_SQL}) d ON d.org_unit = r.org_unit AND d.shift_code = r.shift_code
+WHERE d.start_time IS NOT NULL AND d.end_time IS NOT NULL
+"""
+
+
+def _minutes(start: str, end: str) -> str:
+    return f"CAST((CAST(epoch({end}) AS BIGINT) - CAST(epoch({start}) AS BIGINT)) // 60 AS INT)"
+
+
+SHIFT_DAY_TIMESHEET_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT employee_code, work_date AS day, punch_ts FROM ({PUNCH_ROWS_SQL})
+  WHERE error_id IS NULL AND employee_code IS NOT NULL AND work_date IS NOT NULL
+), s AS ({PLANNED_SHIFTS_SQL}),
+a AS (SELECT DISTINCT org_unit, employee_code FROM assignments WHERE auth_status = 'A'),
+c AS (
+  SELECT a.org_unit, p.employee_code, coalesce(s.work_date, p.day) AS work_date, p.punch_ts,
+         row_number() OVER (PARTITION BY a.org_unit, p.employee_code, p.punch_ts
+                            ORDER BY greatest(0, epoch(s.s0) - epoch(p.punch_ts), epoch(p.punch_ts) - epoch(s.s1)), s.s0) AS rn
+  FROM p JOIN a ON a.employee_code = p.employee_code
+  LEFT JOIN s ON s.org_unit = a.org_unit AND s.employee_code = p.employee_code
+   AND p.punch_ts BETWEEN s.s0 - INTERVAL 4 HOUR AND s.s1 + INTERVAL 4 HOUR
+), g AS (
+  SELECT org_unit, employee_code, work_date, min(punch_ts) AS in_ts, max(punch_ts) AS out_ts FROM c WHERE rn = 1 GROUP BY ALL
+), m AS (
+  SELECT g.*, r.shift_code, s.s0, s.s1, s.tolerance_min AS tol, {_minutes("g.in_ts", "g.out_ts")} AS worked,
+         {_minutes("s.s0", "s.s1")} AS planned, g.work_date IN (SELECT holiday_date FROM holidays) AS hol
+  FROM g LEFT JOIN ({RESOLVED_ROSTER_SQL}) r USING (org_unit, employee_code, work_date)
+  LEFT JOIN s USING (org_unit, employee_code, work_date)
+  WHERE EXISTS (SELECT 1 FROM assignments x WHERE x.org_unit = g.org_unit AND x.employee_code = g.employee_code
+                AND x.auth_status = 'A' AND g.work_date >= x.valid_from AND g.work_date <= coalesce(x.valid_to, g.work_date))
+)
+SELECT org_unit, employee_code, work_date, in_ts, out_ts, CASE WHEN hol THEN 0 ELSE worked END AS regular_min,
+       CAST(CASE WHEN hol THEN worked WHEN worked > planned THEN worked - planned END AS DECIMAL(15,4)) AS overtime_min,
+       CASE WHEN in_ts > s0 + to_minutes(tol) THEN {_minutes("s0", "in_ts")} END AS late_min,
+       CASE WHEN s1 < out_ts - to_minutes(tol) THEN {_minutes("out_ts", "s1")} END AS early_min,
+       shift_code, CASE WHEN in_ts = out_ts THEN 'EXMO' ELSE 'EXOK' END AS exception_status
+FROM m
+"""
+
+STAFFING_COVERAGE_SQL = f"""
+WITH s AS (SELECT * FROM ({PLANNED_SHIFTS_SQL}) WHERE work_date NOT IN (SELECT holiday_date FROM holidays)),
+h AS (
+  SELECT unnest(generate_series(min({FILE_DATE_SQL})::TIMESTAMP, max({FILE_DATE_SQL}) + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS hour_start
+  FROM punches
+), x AS (
+  SELECT s.org_unit, h.hour_start, s.employee_code, 1 AS planned FROM s JOIN h ON s.s0 < h.hour_start + INTERVAL 1 HOUR AND s.s1 > h.hour_start
+  UNION ALL
+  SELECT d.org_unit, h.hour_start, d.employee_code, 0 FROM ({SHIFT_DAY_TIMESHEET_SQL}) d
+  JOIN h ON d.in_ts < h.hour_start + INTERVAL 1 HOUR AND d.out_ts >= h.hour_start
+), c AS (
+  SELECT org_unit, hour_start, count(DISTINCT employee_code) FILTER (WHERE planned = 1) AS planned,
+         count(DISTINCT employee_code) FILTER (WHERE planned = 0) AS present FROM x GROUP BY ALL
+)
+SELECT *, planned - present AS gap FROM c
+"""
+
+_VALUES = ["in_ts", "out_ts", "regular_min", "overtime_min", "late_min", "early_min", "shift_code", "exception_status"]
+TIMESHEET_HISTORY_SQL = f"""
+WITH f AS (SELECT * FROM ({FILE_DAYS_SQL})),
+e AS (
+  SELECT {KEY}, row_id AS stored_row_id, NULL AS from_file, {", ".join(_VALUES)} FROM timesheet
+  UNION ALL
+  SELECT f.org_unit, f.employee_code, f.work_date, t.row_id, f.file_name, {", ".join("f." + c for c in _VALUES)}
+  FROM f LEFT JOIN timesheet t ON t.org_unit = f.org_unit AND t.employee_code = f.employee_code AND t.work_date = f.work_date
+), s AS (
+  SELECT {KEY}, stored_row_id, from_file, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _VALUES)}
+  FROM e WINDOW w AS (PARTITION BY {KEY}, stored_row_id ORDER BY from_file NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), b AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VALUES)} AS changed
+  FROM s WINDOW w AS (PARTITION BY {KEY}, stored_row_id ORDER BY from_file NULLS FIRST)
+)
+SELECT {KEY}, stored_row_id, CAST(row_number() OVER w AS INT) AS version, from_file, lead(from_file) OVER w AS to_file, {", ".join(_VALUES)}
+FROM b WHERE changed WINDOW w AS (PARTITION BY {KEY}, stored_row_id ORDER BY from_file NULLS FIRST)
+"""

@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwise.operators import archive, history, register, shift_days
 from shiftwise.operators import assignments as asg
 from shiftwise.operators import audits, measures, punches, reports, sessions, shifts, timesheet
 from shiftwise.operators.bounds import batch_bounds, day_span
 from shiftwise.operators.bounds import prior_bounds as prior_bounds_op
 from shiftwise.plans.jobs import restated_rows
 from shiftwise.plans.materialize import materialize
-from shiftwise.plans.pipeline import batch_days, day_keys, sequential_days, stored_on_dates
+from shiftwise.plans.pipeline import batch_days, computed_file_days, day_keys, sequential_days, stored_on_dates
 from shiftwise.plans.replay import replay_failed_batches as replay
 from shiftwise.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shiftwise.schemas import DAY_KEY
@@ -594,3 +595,33 @@ def gate_throughput_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_assignment_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worked days that wait for an assignment to be authorised."""
     return reports.pending_assignment_punches(_punches(spark, tables_dir), read_table(spark, tables_dir, "assignments"))
+
+
+def shift_day_timesheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timesheet by shift day: a night shift's exit counts on the day the shift began."""
+    staged = punches.stage_punches(punches.clean_rows(_punches(spark, tables_dir)))
+    return shift_days.shift_day_timesheet(staged, load_master_data(spark, tables_dir))
+
+
+def staffing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned and present employees per org unit and clock hour."""
+    return shift_days.staffing_coverage(
+        shift_day_timesheet(spark, tables_dir), _punches(spark, tables_dir), load_master_data(spark, tables_dir)
+    )
+
+
+def timesheet_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each timesheet row while the landed files run one by one."""
+    master = load_master_data(spark, tables_dir)
+    return history.timesheet_history(master["timesheet"], computed_file_days(_punches(spark, tables_dir), master))
+
+
+def punch_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All usable punches as typed history, one row per badge and instant."""
+    return archive.merge_entries(archive.archive_entries(_punches(spark, tables_dir)))
+
+
+def attendance_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One mark per employee and calendar day, month by month."""
+    master = load_master_data(spark, tables_dir)
+    return register.attendance_register(master["roster"], master["shift_overrides"], master["holidays"], master["timesheet"])

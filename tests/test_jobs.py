@@ -131,3 +131,22 @@ def test_transfers_start_from_the_unit_left_last(spark):
     ]
     found = assignment_transfers(spark.createDataFrame(rows, schemas.ASSIGNMENTS)).collect()
     assert [(r.from_org_unit, r.to_org_unit, r.gap_days) for r in found] == [(1, 3, 0)]
+
+
+def test_archive_takes_each_file_once(spark, tmp_path):
+    from shiftwise.operators.archive import merge_entries
+    from shiftwise.plans.jobs import archive_punches
+    from tests.builders import punch, punches
+
+    # Made-up landed rows: one sent twice with another direction, one invalid.
+    first = [punch("08:00:00", file="att_20240110_a.csv"), punch("9h05", file="att_20240110_a.csv")]
+    second = [punch("08:00:00", file="b.csv", flag="O"), punch("17:00:00", file="b.csv", flag="O")]
+    archive, apart = str(tmp_path / "archive"), str(tmp_path / "apart")
+    for i, rows in enumerate([first, second, first, first + second]):
+        punches(spark, rows).write.parquet(str(tmp_path / str(i)))
+        archive_punches(spark, str(tmp_path / str(i)), archive, apart)
+    rows = merge_entries(spark.read.parquet(archive)).orderBy("punch_ts").collect()
+    assert [(r.direction, r.copies, r.first_file, r.last_file) for r in rows] == [
+        (None, 2, "att_20240110_a.csv", "b.csv"), ("O", 1, "b.csv", "b.csv"),
+    ]
+    assert [r.attendance_time for r in spark.read.parquet(apart).collect()] == ["9h05"]

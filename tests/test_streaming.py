@@ -111,3 +111,31 @@ def test_csv_landing_and_a_very_late_punch(spark, tmp_path):
     assert (row.regular_min, row.early_min) == (660, -60)
     logged = spark.read.parquet(log).collect()
     assert [(r.file_name, r.error_id) for r in logged] == [("att_20240301_s000_001b.csv", 2)]
+
+
+def test_triggers_and_landing_order_change_nothing(spark, tmp_path):
+    import os
+
+    from tests.builders import DAY, master, punch, punches, ts
+
+    # Made-up files: a late arrival, then an earlier entry, then the late file's invalid second half.
+    rows = [
+        [punch("17:00:00", file="a.csv")], [punch("08:50:00", file="b.csv")],
+        [punch("07:00:00", file="c.csv")], [punch("9h05", file="c.csv")],
+    ]
+    found = []
+    for per_trigger in (1, 2, None):
+        root = tmp_path / str(per_trigger)
+        for name, df in master(spark).items():
+            df.write.parquet(str(root / "tables" / f"{name}.parquet"))
+        init_timesheet_table(master(spark)["timesheet"], str(root / "live"))
+        for i, part in enumerate(rows):
+            punches(spark, part).coalesce(1).write.mode("append").parquet(str(root / "landing"))
+            for file in (root / "landing").glob("part-*"):
+                if file.stat().st_mtime > 2_000_000:
+                    os.utime(file, (1_000_000 - i * 1000, 1_000_000 - i * 1000))
+        args = [str(root / p) for p in ("landing", "tables", "live", "log", "checkpoint")]
+        process_increment(spark, *args, max_files_per_trigger=per_trigger)
+        row = read_live_timesheet(spark, str(root / "live")).first()
+        found.append((row.in_ts, row.out_ts, row.late_min, row.batch_id, spark.read.parquet(str(root / "log")).count()))
+    assert found == [(ts(DAY, "08:50:00"), ts(DAY, "17:00:00"), 480, "a.csv", 2)] * 3

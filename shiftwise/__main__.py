@@ -3,8 +3,9 @@
 Commands:
   nightly  LANDING MASTER_DIR TIMESHEET FAILURE_LOG CHECKPOINT [--run-date D] [--format F]
            consume newly landed punch files into the live timesheet
-  restate  PUNCHES MASTER_DIR TIMESHEET STAGING [--run-date D] [--format F]
-           rebuild the timesheet dates the valid punches cover
+  restate  PUNCHES MASTER_DIR TIMESHEET STAGING [--from D] [--to D] [--run-date D] [--format F]
+           rebuild the timesheet dates the valid punches cover; whole dates are
+           replaced, so limit them to days whose punches are complete
   report   NAME TABLES_DIR OUTPUT
            write one report (a function of shiftwise.plans.runs) as Parquet
 """
@@ -26,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     restate = sub.add_parser("restate")
     for name in ("punches", "master_dir", "timesheet", "staging"):
         restate.add_argument(name)
+    restate.add_argument("--from", dest="first_date", type=dt.date.fromisoformat)
+    restate.add_argument("--to", dest="last_date", type=dt.date.fromisoformat)
     for p in (nightly, restate):
         p.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
         p.add_argument("--format", default="parquet")
@@ -47,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
 
         restate_timesheet(
             spark, args.punches, args.master_dir, args.timesheet, args.staging,
-            run_date=args.run_date, fmt=args.format,
+            run_date=args.run_date, fmt=args.format, first_date=args.first_date, last_date=args.last_date,
         )
     else:
         from shiftwise.plans import runs

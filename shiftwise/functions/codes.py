@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiftwise.functions.parsing import trimmed
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def norm_code(code: str | Column) -> Column:
-    """A code with surrounding spaces removed, in upper case."""
-    return F.upper(F.trim(_col(code)))
+    """A code with surrounding white space removed, in upper case."""
+    return F.upper(trimmed(_col(code)))
 
 
 def direction(io_flag: str | Column = "io_flag") -> Column:

@@ -30,6 +30,11 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
+def trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space, tabs and line ends included."""
+    return F.trim(text, F.lit(" \t\n\r\f\v"))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,7 +45,7 @@ def _blank(text: Column) -> Column:
 
 def work_date(attendance_date: str | Column = "attendance_date") -> Column:
     """The calendar date of the date text, or NULL when blank or invalid."""
-    text = F.trim(_col(attendance_date))
+    text = trimmed(_col(attendance_date))
     return F.when(
         text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     )
@@ -48,13 +53,13 @@ def work_date(attendance_date: str | Column = "attendance_date") -> Column:
 
 def date_error(attendance_date: str | Column = "attendance_date") -> Column:
     """True when the date text is neither blank nor a valid date."""
-    text = F.trim(_col(attendance_date))
+    text = trimmed(_col(attendance_date))
     return ~_blank(text) & work_date(text).isNull()
 
 
 def time_error(attendance_time: str | Column = "attendance_time") -> Column:
     """True when the time text is neither blank nor a valid 24-hour time."""
-    text = F.trim(_col(attendance_time))
+    text = trimmed(_col(attendance_time))
     return F.coalesce(~_blank(text) & ~text.rlike(TIME_PATTERN), F.lit(False))
 
 
@@ -83,7 +88,7 @@ def punch_error_id(
 
 def time_of_day_seconds(time_text: str | Column) -> Column:
     """Seconds after midnight of ``HH:mm:ss`` text; blank or NULL is 0, invalid NULL."""
-    text = F.trim(_col(time_text))
+    text = trimmed(_col(time_text))
     seconds = (
         F.substring(text, 1, 2).cast("int") * 3600
         + F.substring(text, 4, 2).cast("int") * 60
@@ -113,7 +118,7 @@ def parse_punches(punches: DataFrame) -> DataFrame:
     of a punch scan.
     """
     staged = punches.withColumns(
-        {"_pp_date": F.trim(F.col("attendance_date")), "_pp_time": F.trim(F.col("attendance_time"))}
+        {"_pp_date": trimmed(F.col("attendance_date")), "_pp_time": trimmed(F.col("attendance_time"))}
     ).withColumns(
         {
             "_pp_date_ok": F.col("_pp_date").rlike(DATE_PATTERN),

@@ -120,11 +120,22 @@ def restate_timesheet(
     run_date: dt.date,
     fmt: str = "parquet",
     policy: Policy = DEFAULT_POLICY,
+    first_date: dt.date | None = None,
+    last_date: dt.date | None = None,
 ) -> None:
-    """Replace the timesheet dates the valid punches cover with a restatement."""
+    """Replace the timesheet dates the valid punches cover with a restatement.
+
+    Whole dates are replaced, so stored rows without punches go.  Give
+    ``first_date`` and ``last_date`` (inclusive) to keep to dates whose punches
+    are complete; a few late punches would otherwise replace an older day.
+    """
     master = load_master_data(spark, master_dir)
     with scratch_scope(spark):
         rows = restated_rows(read_punches(spark, punches_path, fmt), master, run_date, policy)
+        if first_date:
+            rows = rows.filter(F.col("work_date") >= F.lit(first_date))
+        if last_date:
+            rows = rows.filter(F.col("work_date") <= F.lit(last_date))
         write_staged(rows, staging_path)
     overwrite_timesheet_dates(
         spark.read.schema(schemas.TIMESHEET).parquet(staging_path), timesheet_path

@@ -875,3 +875,14 @@ e AS (
 SELECT {KEY}, stored_row_id, CAST(row_number() OVER w AS INT) AS version, from_file, lead(from_file) OVER w AS to_file, {", ".join(_VALUES)}
 FROM b WHERE changed WINDOW w AS (PARTITION BY {KEY}, stored_row_id ORDER BY from_file NULLS FIRST)
 """
+
+# The failure log as one batch: real day-first dates are read as such, rows still invalid stay out.
+CORRECTED_ROWS_SQL = """
+SELECT employee_code, attendance_time, io_flag, file_name,
+       CASE WHEN regexp_full_match(trim(attendance_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN coalesce(strftime(try_strptime(trim(attendance_date), '%d/%m/%Y'), '%Y-%m-%d'), attendance_date)
+            ELSE attendance_date END AS attendance_date
+FROM failure_log
+"""
+REPLAY_ROWS_SQL = f"SELECT * FROM ({PUNCH_ROWS_SQL.replace('FROM punches', f'FROM ({CORRECTED_ROWS_SQL})')}) WHERE error_id IS NULL"
+REPLAY_FAILED_BATCHES_SQL = upsert_sql(days_sql(REPLAY_ROWS_SQL), "replay", RUN_DATE)

@@ -1,67 +1,65 @@
-"""Re-submitting rejected files from the failure log.
+"""Re-submitting rejected punch rows from the failure log.
 
-A rejected file is logged row by row with its raw text.  Once the file is
-corrected, its rows can run again: dates in the day-first ``dd/MM/yyyy``
-layout are rewritten as ``yyyy-MM-dd``, surrounding spaces are removed, and
-rows that are still invalid after that are left out one by one.  Each logged
-file then runs as its own batch, in name order, against the stored timesheet.
-Files that have since landed again under the same name are skipped, since
-their rows already reach the timesheet through the nightly run.
+A rejected file is logged row by row with its raw text.  Dates in the
+day-first ``dd/MM/yyyy`` layout are read as such; rows that are still invalid
+stay out one by one.  All others run as one batch against the stored
+timesheet, so rows logged twice change nothing, nor does a second replay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise import schemas
-from shiftwise.operators.punches import clean_rows
-from shiftwise.operators.timesheet import merge_rows, touched_dates
-from shiftwise.plans.pipeline import sequential_days
+from shiftwise.functions.parsing import trimmed
+from shiftwise.operators.punches import clean_rows, quarantine_bad_rows, stage_punches
+from shiftwise.operators.timesheet import touched_date_rows, upsert_timesheet
+from shiftwise.plans.materialize import scratch_scope
+from shiftwise.plans.pipeline import batch_days
 from shiftwise.policy import DEFAULT_POLICY, Policy
+from shiftwise.sources import load_master_data, overwrite_timesheet_dates, write_staged
+from shiftwise.streaming.increment import read_live_timesheet
 
+REPLAY_BATCH_ID = "replay"
 DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 
-def corrected_rows(failure_log: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """Failure-log rows repaired into valid punch rows, one copy per logged file.
+def corrected_rows(failure_log: DataFrame) -> DataFrame:
+    """Failure-log rows as punches, real day-first dates rewritten as ``yyyy-MM-dd``."""
+    text = trimmed(F.col("attendance_date"))
+    day_first = F.when(text.rlike(DAY_FIRST), F.regexp_replace(text, DAY_FIRST, "$3-$2-$1"))
+    real = F.when(F.try_to_date(day_first, "yyyy-MM-dd").isNotNull(), day_first)
+    return failure_log.withColumn("attendance_date", F.coalesce(real, F.col("attendance_date"))).select(*schemas.PUNCH_COLUMNS)
 
-    A file logged on several run dates contributes the rows of its latest
-    run date only.  With ``landed`` punches given, files present there are
-    skipped.
-    """
-    latest = failure_log.groupBy("file_name").agg(F.max("run_date").alias("run_date"))
-    rows = failure_log.join(latest, ["file_name", "run_date"], "left_semi")
-    if landed is not None:
-        rows = rows.join(landed.select("file_name").distinct(), "file_name", "left_anti")
-    date_text = F.trim(F.col("attendance_date"))
-    repaired = rows.select(
-        "employee_code",
-        F.when(date_text.rlike(DAY_FIRST), F.regexp_replace(date_text, DAY_FIRST, "$3-$2-$1"))
-        .otherwise(F.col("attendance_date"))
-        .alias("attendance_date"),
-        F.trim(F.col("attendance_time")).alias("attendance_time"),
-        "io_flag",
-        "file_name",
-    )
-    return clean_rows(repaired)
+
+def _days(failure_log: DataFrame, master: dict[str, DataFrame], policy: Policy) -> DataFrame:
+    return batch_days(stage_punches(clean_rows(corrected_rows(failure_log))), master, policy)
 
 
 def replay_failed_batches(
+    failure_log: DataFrame, master: dict[str, DataFrame], run_date: dt.date, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The whole timesheet after the corrected rows have run as one batch."""
+    return upsert_timesheet(master["timesheet"], _days(failure_log, master, policy), REPLAY_BATCH_ID, run_date, policy)
+
+
+def replay_into_timesheet(
+    spark: SparkSession,
     failure_log: DataFrame,
-    master: dict[str, DataFrame],
+    master_dir: str,
+    timesheet_path: str,
+    staging_path: str,
+    still_invalid_path: str,
     run_date: dt.date,
-    landed: DataFrame | None = None,
     policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Timesheet rows of the keys the corrected files reach, after the replay.
-
-    Each file keeps its name as batch id.  Stored rows of those keys are
-    merged; keys without a stored row are inserted.
-    """
-    days = sequential_days(corrected_rows(failure_log, landed), master, policy)
-    stored = master["timesheet"].join(touched_dates(days), "work_date", "left_semi")
-    merged = merge_rows(stored, days, F.col("batch_id"), run_date, policy)
-    return merged.filter(F.col("is_new")).select(*schemas.TIMESHEET_COLUMNS)
+) -> None:
+    """Replace the dates that the corrected rows touch; write rows that are still invalid apart, with their error."""
+    with scratch_scope(spark):
+        write_staged(quarantine_bad_rows(corrected_rows(failure_log)), still_invalid_path)
+        master = load_master_data(spark, master_dir) | {"timesheet": read_live_timesheet(spark, timesheet_path)}
+        days = _days(failure_log, master, policy)
+        write_staged(touched_date_rows(master["timesheet"], days, REPLAY_BATCH_ID, run_date, policy), staging_path)
+    overwrite_timesheet_dates(spark.read.schema(schemas.TIMESHEET).parquet(staging_path), timesheet_path)

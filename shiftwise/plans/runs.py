@@ -558,9 +558,9 @@ def absence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_failed_batches(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Timesheet rows reached by re-submitting corrected rejected files."""
+    """The timesheet after the corrected rows of the failure log have run as one batch."""
     master = load_master_data(spark, tables_dir)
-    return replay(read_table(spark, tables_dir, "failure_log"), master, run_date, _punches(spark, tables_dir))
+    return replay(read_table(spark, tables_dir, "failure_log"), master, run_date)
 
 
 def restatement_diff(

@@ -116,3 +116,13 @@ def test_single_pass_parse_equals_column_rules(spark):
     by_column = df.select(work_date().alias("w"), punch_timestamp().alias("t"), punch_error_id().alias("e"))
     single = parse_punches(df).select(F.col("work_date").alias("w"), F.col("punch_ts").alias("t"), F.col("error_id").alias("e"))
     assert by_column.exceptAll(single).count() == 0 and single.exceptAll(by_column).count() == 0
+
+
+def test_tabs_and_line_ends_are_white_space(spark):
+    from shiftwise.functions import norm_code, parse_punches
+    from tests.builders import punches
+
+    # Made-up row with a tab and a line end around its values.
+    row = parse_punches(punches(spark, [("e1\t", "2024-01-10\r\n", "\t08:00:00", "I", "f.csv")])).first()
+    assert row.error_id is None and row.punch_ts.hour == 8
+    assert punches(spark, [("e1\t", None, None, None, None)]).select(norm_code("employee_code")).first()[0] == "E1"

@@ -16,6 +16,12 @@ such pairs).
   values are most common.  Two copies that are alike, but not like the head,
   share changes to it.  So what each copy adds to the head is posted in turn,
   and copies with a common change are compared in the same way.
+* Split: texts built from common sections share long lists only and are unlike
+  any head.  Nodes of long lists that still hold several components are posted
+  again under bands, several new coordinates that must all agree.  Bands are so
+  many that a pair of similarity 0.8 shares none once in 40 million cases.
+  Nodes whose lists are long again get longer bands; the longest bands' lists
+  are compared in full.
 
 Each candidate pair that agrees in enough coordinates is confirmed on its full
 sets.  Groups are the connected components of the confirmed links.
@@ -33,6 +39,8 @@ from .columns import put, spread, with_row_id, write_once
 COORDINATES, MATCHES = 32, 12
 #: Posting lists up to this length are compared in full; longer ones have so many heads.
 SHORT_LIST, HEADS = 12, 3
+#: Coordinates in a band, and number of bands.
+BANDS = ((4, 34), (8, 96), (12, 247))
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -56,17 +64,18 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def multipliers() -> np.ndarray:
+def multipliers(count: int = COORDINATES, seed: int = 7) -> np.ndarray:
     """One odd factor for each coordinate."""
-    return np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.random.default_rng(seed).integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def signature(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The smallest hash of a set for each coordinate, as 32-bit numbers."""
-    smallest = np.full(COORDINATES, ~np.uint64(0))
+    smallest = np.full(len(factors), ~np.uint64(0))
+    step = max(1, (1 << 18) // len(factors))
     with np.errstate(over="ignore"):
-        for at in range(0, len(hashes), 8192):
-            mixed = hashes[at : at + 8192, None] * factors
+        for at in range(0, len(hashes), step):
+            mixed = hashes[at : at + step, None] * factors
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
             smallest = np.minimum(smallest, mixed.min(0))
     return (smallest >> np.uint64(32)).astype(np.int64)
@@ -88,6 +97,23 @@ def signatures(size: int):
     return sign
 
 
+def bands(size: int, count: int):
+    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates."""
+
+    @F.pandas_udf("array<long>")
+    def band(sets: pd.Series) -> pd.Series:
+        factors, mixers = multipliers(size * count, 100 + size), multipliers(size, 200 + size)
+        own = np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        out = []
+        for packed in sets:
+            values = signature(np.frombuffer(packed, np.uint64), factors).astype(np.uint64).reshape(count, size)
+            with np.errstate(over="ignore"):
+                out.append(((values * mixers).sum(1, dtype=np.uint64) + own).view(np.int64))
+        return pd.Series(out, dtype=object)
+
+    return band
+
+
 def compared(percent: int):
     """A pandas UDF that compares two packed sets of hashes.
 
@@ -168,6 +194,33 @@ def candidates(posted: DataFrame, short_list: int = SHORT_LIST, heads: int = HEA
     return within.select("node", "head", F.lit(False).alias("long")).union(ahead.select("node", "head", F.lit(True)))
 
 
+def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with the component of their node; a node without links is its own."""
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def divided(rows: DataFrame, longer_than: int) -> DataFrame:
+    """The values whose lists are longer than that and hold several components, with their ``size``."""
+    lists = rows.groupBy("value").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most"))
+    return lists.filter((F.col("size") > longer_than) & (F.col("least") != F.col("most"))).select("value", "size")
+
+
+def unsettled(rows: DataFrame, longer_than: int) -> DataFrame:
+    """The nodes of such lists."""
+    return write_once(rows.join(divided(rows, longer_than), "value", "left_semi").select("node").distinct())
+
+
+def banded_pairs(rows: DataFrame, nodes: DataFrame, longest: int | None) -> DataFrame:
+    """Pairs of different components under one band that agree in enough coordinates; lists over ``longest`` are left out."""
+    lists = divided(rows, 1)
+    # seven bits of each coordinate: no pair is lost, and few are compared in vain
+    brief = nodes.select("node", F.transform("signature", lambda v: (v % 128).cast("tinyint")).alias("brief"))
+    listed = write_once(rows.join(lists if longest is None else lists.filter(F.col("size") <= longest), "value", "left_semi").join(brief, "node")
+                        .select("value", "node", "component", "brief"))
+    pairs = listed.join(listed.toDF("value", "head", "other", "head_brief"), "value").filter("node > head AND component <> other")
+    return pairs.filter(matches(F.col("brief"), F.col("head_brief")) >= MATCHES).select("node", "head", F.lit(False).alias("long"))
+
+
 def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that agree in enough coordinates, compared on their full sets."""
     signed = nodes.select("node", "signature")
@@ -213,11 +266,25 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     link = lambda confirmed: confirmed.filter("linked").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     labels = components(link(first))
 
-    changed = changes(first).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    changed = with_component(changes(first), labels)
     again = candidates(write_once(changed), 3 * SHORT_LIST, 2 * HEADS)
     second = confirm(again.join(first.select("node", "head"), ["node", "head"], "left_anti"), nodes, sets, percent)
+    links = link(first).union(link(second))
     if not second.filter("linked").isEmpty():
-        labels = components(link(first).union(link(second)))
+        labels = components(links)
+
+    rest = unsettled(with_component(posted, labels), SHORT_LIST)
+    for size, count in BANDS:
+        if rest.isEmpty():
+            break
+        banded = write_once(sets.join(rest, "node", "left_semi").select("node", F.explode(bands(size, count)("hashes")).alias("value")))
+        longest = None if size == BANDS[-1][0] else SHORT_LIST
+        found = confirm(banded_pairs(with_component(banded, labels), nodes, longest), nodes, sets, percent)
+        if not found.filter("linked").isEmpty():
+            links = links.union(link(found))
+            labels = components(links)
+        if longest:
+            rest = unsettled(with_component(banded, labels), longest)
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("least").alias("smallest"))
     groups = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("smallest", "least").alias("smallest"))

@@ -125,6 +125,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert group_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_of_common_sections(spark):
+    rng = random.Random(12)
+    sections = [[prose(rng, 30) for _ in range(4)] for _ in range(6)]
+    texts = [" ".join(rng.choice(s) for s in sections) for _ in range(500)]
+    copies = {}
+    for i in range(0, 500, 10):
+        words = texts[i].split()
+        for _ in range(3):
+            words[rng.randrange(len(words))] = "xx"
+        copies[len(texts)] = i
+        texts.append(" ".join(words))
+    rows = {r.doc_id: r.component_id for r in group_near_duplicates(frame(spark, texts)).collect()}
+    linked = [(i, j) for i, j in copies.items() if similar(texts[i], texts[j], 5)]
+    assert len(linked) > 40 and all(rows[i] == rows[j] for i, j in linked)
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    want = list(range(len(texts)))
+    near = [[j for j, b in enumerate(shingles) if 100 * len(a & b) >= 80 * len(a | b)] for a in shingles]
+    while (new := [min(want[j] for j in js) for js in near]) != want:
+        want = new
+    assert [rows[i] for i in range(len(texts))] == want
+
+
 def test_contamination_marks_words_and_places(spark):
     rng = random.Random(8)
     item = prose(rng, 14)

@@ -1,9 +1,14 @@
-"""Removal of passages that repeat across documents, by sliding runs of sentences.
+"""Removal of passages that repeat across documents, by runs of sentences and of words.
 
 Every run of consecutive sentences that just reaches a number of words is
 hashed, from each sentence onwards and backwards, so the runs cover every
 longer repeated passage of whole sentences to its ends.  The runs are counted
 over all documents; sentences in any run that is not the first of its kind go.
+
+Longer passages may begin and end inside sentences.  Each run of that many words
+is known by one of the half as long runs inside it, the one of smallest hash.
+Where that one stands nowhere else, the whole run does not either; the others
+are hashed from every word onwards and counted like runs of sentences.
 """
 
 from __future__ import annotations
@@ -18,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .columns import with_row_id, write_once
-from .decontaminate import FOLD
+from .decontaminate import FOLD, WORD
 
 #: A sentence ends at a line end or at white space after . ! or ?, which stay with it.
 SENTENCES = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 #: Odd multipliers of the run hashes and their inverses modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Signs and white space after a word, which go with it.
+TAIL = re.compile(r"[^\w\s]*\s*")
 RUNS = "doc long, run long, again int, first int, stop int, id "
 
 
@@ -51,8 +58,6 @@ def powers(base: int, count: int) -> np.ndarray:
 
 def runs(folded: list[bytes], counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """First and last-plus-one sentence of each run, and two hashes of its words."""
-    from xxhash import xxh3_64_intdigest
-
     if counts[-1] < words:
         return np.zeros(0, int), np.zeros(0, int), [np.zeros(0, np.uint64)] * 2
     stop = np.searchsorted(counts, counts + words, "left")
@@ -60,26 +65,80 @@ def runs(folded: list[bytes], counts: np.ndarray, words: int) -> tuple[np.ndarra
     ahead, back = np.flatnonzero(stop < len(counts)), np.flatnonzero(first >= 0)
     pairs = np.unique(np.concatenate([ahead * len(counts) + stop[ahead], first[back] * len(counts) + back]))
     begin, end = pairs // len(counts), pairs % len(counts)
+    return begin, end, hashed(folded, begin, end)
+
+
+def hashed(folded: list[bytes], begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of each run of parts."""
+    from xxhash import xxh3_64_intdigest
+
     hashes = np.fromiter(map(xxh3_64_intdigest, folded), np.uint64, len(folded))
     found = []
     with np.errstate(over="ignore"):
         for base in BASES:  # sums of hash * base^position, shifted back to position 0
             sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(base, len(folded) - 1), dtype=np.uint64)])
             found.append((sums[end] - sums[begin]) * powers(pow(base, -1, 1 << 64), len(folded))[begin])
-    return begin, end, found
+    return found
+
+
+def sentence_runs(words: int):
+    """A function from a text to its runs of sentences."""
+
+    def find(text: str, _) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        _, folded, counts = sentences(text)
+        return runs(folded, counts, words)
+
+    return find
+
+
+def known_by(folded: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of ``passage`` words: the place and hash of the half as long run inside it that it is known by."""
+    half = passage // 2
+    if len(folded) < passage:
+        return np.zeros(0, int), np.zeros(0, np.uint64)
+    at = np.arange(len(folded) - half + 1)
+    hashes = hashed(folded, at, at + half)[0]
+    chosen = np.lib.stride_tricks.sliding_window_view(hashes, passage - half + 1).argmin(1)
+    chosen += np.arange(len(chosen))
+    return chosen, hashes[chosen]
+
+
+def word_runs(passage: int):
+    """A function from a text, and the hashes that also stand elsewhere, to its runs of words known by those."""
+
+    def find(text: str, shared: list[int]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        folded = text.encode().translate(FOLD).split()
+        begin = np.flatnonzero(np.isin(known_by(folded, passage)[1].view(np.int64), np.array(shared, np.int64)))
+        return begin, begin + passage, hashed(folded, begin, begin + passage)
+
+    return find
+
+
+def _known_runs(passage: int):
+    """A pandas UDF from texts to the hashes that their runs of words are known by, once for each place."""
 
+    @F.pandas_udf("array<long>")
+    def known(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            places, hashes = known_by((text or "").encode().translate(FOLD).split(), passage)
+            out.append(hashes[np.unique(places, return_index=True)[1]].view(np.int64))
+        return pd.Series(out, dtype=object)
 
-def _runs_of(words: int):
-    """A mapInArrow function from (doc, text, id) to hashed runs."""
+    return known
+
+
+def _runs_of(find):
+    """A mapInArrow function from (doc, text, id) and what else ``find`` needs to hashed runs."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 parts = []
+                more = part.column(3).to_pylist() if part.num_columns > 3 else [None] * part.num_rows
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    _, folded, counts = sentences(text or "")
-                    begin, end, (run, again) = runs(folded, counts, words)
+                    begin, end, (run, again) = find(text or "", more[row])
                     parts.append((np.full(len(begin), row), run.view(np.int64), (again >> np.uint64(32)).astype(np.uint32).view(np.int32), begin, end))
                 row, run, again, begin, end = (np.concatenate(c) for c in zip(*parts))
                 yield pa.RecordBatch.from_arrays(
@@ -90,21 +149,48 @@ def _runs_of(words: int):
     return scan
 
 
-def keep_first(text: str | None, marks) -> str | None:
-    """The text without the marked sentences; ``marks`` packs first and last-plus-one sentence."""
-    if not text or marks is None or not len(marks):
+def keep_first(text: str | None, marks, passages=None) -> str | None:
+    """The text without the marked sentences and words; a mark packs the first and the last plus one."""
+    marks, passages = [[] if m is None else m for m in (marks, passages)]
+    if not text or not len(marks) and not len(passages):
         return text
-    starts, _, _ = sentences(text)
-    gone = np.zeros(len(starts), int)
-    for mark in marks:
-        gone[mark >> 32] += 1
-        gone[mark & 0xFFFFFFFF] -= 1
-    gone = np.cumsum(gone)
-    return "".join(text[starts[i] : starts[i + 1]] for i in range(len(starts) - 1) if not gone[i]).rstrip()
+    cuts = []
+    if len(marks):
+        starts, _, _ = sentences(text)
+        cuts += [(starts[m >> 32], starts[m & 0xFFFFFFFF]) for m in marks]
+    if len(passages):
+        places = [m.span() for m in WORD.finditer(text)]
+        cuts += [(places[m >> 32][0], TAIL.match(text, places[(m & 0xFFFFFFFF) - 1][1]).end()) for m in passages]
+    kept, at = [], 0
+    for begin, end in sorted(cuts):
+        kept.append(text[at:begin])
+        at = max(at, end)
+    return "".join([*kept, text[at:]]).rstrip()
+
+
+def later_places(found: DataFrame, apart: bool) -> DataFrame:
+    """``doc`` and its ``marks``: the places of runs that stand earlier too.
+
+    With ``apart``, what a run shares with its own first occurrence stays.
+    """
+    # written, so that the join below stands alone and Spark can split the partition of a frequent run
+    repeated = write_once(found.groupBy("run", "again").agg(F.count("*").alias("times")).filter("times > 1").drop("times"))
+    place = F.struct("id", "doc", "first")
+    places = write_once(found.join(repeated, ["run", "again"]).select("run", "again", "doc", "first", "stop", place.alias("place")))
+    original = places.groupBy("run", "again").agg(F.min("place").alias("original"))
+    later = places.join(original, ["run", "again"]).filter(~F.col("place").eqNullSafe(F.col("original")))
+    if apart:
+        own_end = F.when(F.col("original.doc") == F.col("doc"), F.col("original.first") + F.col("stop") - F.col("first"))
+        later = later.withColumn("first", F.greatest("first", own_end)).filter("first < stop")
+    packed = (F.shiftleft(F.col("first").cast("long"), 32) + F.col("stop")).alias("mark")
+    return later.select("doc", packed).groupBy("doc").agg(F.collect_set("mark").alias("marks"))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 25) -> DataFrame:
-    """``docs`` without sentences that repeat an earlier passage of ``words`` words or more.
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 25, passage: int = 50) -> DataFrame:
+    """``docs`` without what repeats an earlier passage.
+
+    Whole sentences go from ``words`` repeated words on; a passage that begins
+    or ends inside a sentence goes from ``passage`` words on, to the word.
 
     Only the text column changes.  Case and signs do not count when passages
     are compared.  The first occurrence, by document id and then by place,
@@ -112,26 +198,25 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeats, shorter ones and NULL stay as they are.  Rows that agree in id
     and text count as one document and are treated alike.
     """
-    key, marks = with_row_id(docs), with_row_id(docs, with_row_id(docs)) + "marks"
+    key = with_row_id(docs)
+    marks, passages = key + "marks", key + "passages"
     columns = docs.columns
     identity, column = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     keyed = docs.withColumn(key, F.xxhash64(identity, column))
     kind = docs.schema[doc_id].dataType.simpleString()
     texts = keyed.select(F.col(key).alias("doc"), column.alias("text"), identity.alias("id"))
-    found = write_once(texts.mapInArrow(_runs_of(words), RUNS + kind))
-    # written, so that the join below stands alone and Spark can split the partition of a frequent run
-    repeated = write_once(found.groupBy("run", "again").agg(F.count("*").alias("times")).filter("times > 1").drop("times"))
-    place = F.struct("id", "doc", "first")
-    places = write_once(found.join(repeated, ["run", "again"]).select("run", "again", "doc", "first", "stop", place.alias("place")))
-    original = places.groupBy("run", "again").agg(F.min("place").alias("original"))
-    later = places.join(original, ["run", "again"]).filter(~F.col("place").eqNullSafe(F.col("original")))
-    packed = (F.shiftleft(F.col("first").cast("long"), 32) + F.col("stop")).alias("mark")
-    by_doc = later.select("doc", packed).groupBy("doc").agg(F.collect_set("mark").alias(marks)).withColumnRenamed("doc", key)
+    by_sentence = later_places(write_once(texts.mapInArrow(_runs_of(sentence_runs(words)), RUNS + kind)), apart=False)
+
+    known = write_once(texts.select("doc", F.explode(_known_runs(passage)("text")).alias("run")))
+    shared = write_once(known.groupBy("run").agg(F.count("*").alias("times")).filter("times > 1").select("run"))
+    wanted = known.join(shared, "run").groupBy("doc").agg(F.collect_set("run").alias("shared"))
+    searched = texts.join(wanted, "doc").select("doc", "text", "id", "shared")
+    by_word = later_places(write_once(searched.mapInArrow(_runs_of(word_runs(passage)), RUNS + kind)), apart=True)
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, marked: pd.Series) -> pd.Series:
-        return pd.Series([keep_first(t, m) for t, m in zip(texts, marked)], dtype=object)
+    def cut(texts: pd.Series, marked: pd.Series, words_marked: pd.Series) -> pd.Series:
+        return pd.Series([keep_first(*row) for row in zip(texts, marked, words_marked)], dtype=object)
 
-    joined = keyed.join(by_doc, key, "left")
-    cleaned = F.when(F.col(marks).isNull(), column).otherwise(cut(column, F.col(marks)))
+    joined = keyed.join(by_sentence.toDF(key, marks), key, "left").join(by_word.toDF(key, passages), key, "left")
+    cleaned = F.when(F.col(marks).isNull() & F.col(passages).isNull(), column).otherwise(cut(column, F.col(marks), F.col(passages)))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in columns])

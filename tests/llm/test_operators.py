@@ -183,6 +183,15 @@ def test_later_repeats_go(spark):
     assert rows[0].score == "x" and remove_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_later_repeats_inside_sentences_go(spark):
+    rng = random.Random(9)
+    plain = lambda words: prose(rng, words).replace(".", "").lower()
+    passage, own = plain(60), [plain(20) for _ in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}.", f"{own[2]} {passage.upper()}, \"{own[3]}\".", " ".join(passage.split()[:49]), "again " * 70]
+    rows = remove_repeats(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"{own[2]} \"{own[3]}\".", texts[2], ("again " * 50).rstrip()]
+
+
 def test_quality_on_unseen_texts(spark):
     rng = random.Random(4)
     draw = lambda good: prose(rng, 60) if good else " ".join(w + "!!" for w in prose(rng, 60).upper().split())

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe
-from shiftwise.llm.columns import write_once
-from shiftwise.llm.decontaminate import remove_contaminated
+from shiftwise.llm.columns import with_row_id, write_once
+from shiftwise.llm.decontaminate import WORD, remove_contaminated
 from shiftwise.llm.near_duplicates import group_near_duplicates
 from shiftwise.llm.quality import fit_quality, score_quality
 from shiftwise.llm.queries import VOCABULARY, read
@@ -30,9 +30,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; emptied documents go."""
-    cut = remove_repeats(docs).filter(F.length(F.trim("text")) > 0)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without passages that an earlier one holds; documents that this empties go."""
+    has_words, before = F.coalesce(F.col("text").rlike(WORD.pattern), F.lit(False)), with_row_id(docs)
+    cut = remove_repeats(docs.withColumn(before, has_words)).filter(has_words | ~F.col(before))
+    length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return cut.withColumn("n_chars", length).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeats
 from shiftwise.llm import bpe
 from shiftwise.llm.decontaminate import find_contamination, remove_contaminated
 from shiftwise.llm.html_text import extract_text, main_text
@@ -174,6 +175,13 @@ def test_page_text(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("", 0)] * 3
 
 
+def test_texts_without_words_outlast_the_cut(spark):
+    passage = prose(random.Random(2), 60)
+    rows = [(1, passage, 9), (2, passage, 9), (3, None, 0), (4, " ", 1), (5, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert sorted(r.doc_id for r in cut_repeats(spark, docs, "").collect()) == [1, 3, 4, 5]
+
+
 def test_later_repeats_go(spark):
     rng = random.Random(3)
     passage, own = prose(rng, 56), [prose(rng, 35) for _ in range(5)]

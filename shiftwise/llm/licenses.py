@@ -21,8 +21,8 @@ from .url_rules import LOWER, UPPER
 
 #: Anything but digits, letters and non-ASCII characters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Words that a rule can look at.
-REACH = 24
+#: Words that a rule can look at; the longest notices that allow later versions have 26.
+REACH = 28
 #: Every rule's text holds one of these (compared in lower case, as parts of words).
 KEYWORDS = ("licen", "gpl", "cc by", "cc0", "bsd", "mpl", "creative commons", "public domain", "wtfpl", "copyright",
             "permission ", "redistribution and", "software is")

@@ -93,6 +93,16 @@ def test_licenses_resolve_overlaps(spark):
     assert len(signature_rules()) > 200
 
 
+def test_notices_that_allow_later_versions(spark):
+    names = {"gpl-2": "General Public License", "lgpl-2.1": "Lesser General Public License", "lgpl-3": "Lesser General Public License",
+             "lgpl-2": "Library General Public License", "agpl-3": "Affero General Public License", "gfdl-1.3": "Free Documentation License"}
+    notice = "GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [notice.format(name, label.split("-")[1]) for label, name in names.items()]
+    rows = detect_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections if not d.inside] for r in rows] == [[f"{label}-or-later"] for label in names]
+    assert [r.coverage for r in rows] == [1.0] * len(names)
+
+
 def similar(a: str | None, b: str | None, size: int) -> bool:
     def shingles(text):
         words = (text or "").lower().split()

@@ -35,6 +35,8 @@ ASIDE_WORDS = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Of these, the words of containers that can also wrap a whole article, as a form can.
+WRAPPER_WORDS = frozenset(["widget", "widgets"])
 ARTICLE_TAGS = frozenset(["article", "main"])
 #: Tags that open a nested part of the page; unclosed paragraphs and list items do not nest.
 PARTS = BLOCKS - frozenset("dd dt h1 h2 h3 h4 h5 h6 hr li p td th tr body html".split())
@@ -81,15 +83,17 @@ class Block:
         return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= rules.stop_share * len(words)
 
 
-def is_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether a part of the page is marked as boilerplate by its tag or its names."""
-    if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+def aside_level(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+    """2 for a part of the page marked as boilerplate by its tag or its names, 1 if an article inside is content, else 0."""
+    if tag in ASIDE_TAGS and tag != "form" or tag == "header" and not in_article:
+        return 2
     names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split() if not QUALIFIED.match(n)]
     if tag in ARTICLE_TAGS:  # their names often list topics; readers' comments can be articles too
-        return "comment" in names or "comments" in names
+        return 2 if "comment" in names or "comments" in names else 0
     words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    return not words.isdisjoint(ASIDE_WORDS) or "header" in words and not in_article
+    if words & (ASIDE_WORDS - WRAPPER_WORDS) or "header" in words and not in_article:
+        return 2
+    return 1 if tag == "form" or words & WRAPPER_WORDS else 0
 
 
 class BlockParser(HTMLParser):
@@ -98,14 +102,14 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block(False, False)]
-        self.open: list[tuple[str, bool, bool]] = []  # tag, boilerplate, article
+        self.open: list[tuple[str, int, bool]] = []  # tag, level of boilerplate, article
         self.silent: list[str] = []
         self.links = 0
 
     def _cut(self) -> None:
-        _, aside, article = self.open[-1] if self.open else ("", False, False)
+        _, aside, article = self.open[-1] if self.open else ("", 0, False)
         self.links = 0
-        self.blocks.append(Block(aside, article))
+        self.blocks.append(Block(aside > 0, article))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
@@ -120,8 +124,10 @@ class BlockParser(HTMLParser):
             self.links = 1
         elif tag in BLOCKS:
             if tag in PARTS:
-                _, aside, article = self.open[-1] if self.open else ("", False, False)
-                self.open.append((tag, aside or is_aside(tag, attrs, article), article or tag in ARTICLE_TAGS))
+                _, aside, article = self.open[-1] if self.open else ("", 0, False)
+                if aside == 1 and tag in ARTICLE_TAGS:
+                    aside = 0
+                self.open.append((tag, max(aside, aside_level(tag, attrs, article)), article or tag in ARTICLE_TAGS))
             self._cut()
         elif tag == "br":
             self.handle_data(" ")

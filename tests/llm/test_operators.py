@@ -185,6 +185,13 @@ def test_page_text(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("", 0)] * 3
 
 
+def test_articles_inside_forms_and_widgets():
+    inside = "<ul class=menu><li>Home</ul><article><p>Story<div class=comments><p>Nice.</div><nav>Next</nav></article><p>Send"
+    for start, end in (("<form id=page>", "</form>"), ("<div class='elementor-widget'>", "</div>")):
+        assert main_text(f"{start}{inside}{end}") == "Story"
+    assert main_text("<div class='comments widget'><article><p>Nice.</article></div>") == ""
+
+
 def test_texts_without_words_outlast_the_cut(spark):
     passage = prose(random.Random(2), 60)
     rows = [(1, passage, 9), (2, passage, 9), (3, None, 0), (4, " ", 1), (5, "", 0)]

@@ -222,6 +222,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """The bytes of a vocabulary file of any kind; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 @lru_cache(maxsize=2)
 def _automaton(digest: str, held) -> TokenAutomaton:
     return TokenAutomaton(held.value)

@@ -57,5 +57,5 @@ def shared_folder(df: DataFrame) -> str:
 def write_once(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back, so later steps do not recompute it."""
     path = shared_folder(df)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

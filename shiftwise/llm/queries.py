@@ -12,6 +12,7 @@ from .licenses import detect_licenses
 from .near_duplicates import group_near_duplicates
 from .quality import fit_quality, score_quality
 from .repeated_spans import remove_repeats
+from .token_alignment import align_tokens
 from .token_counts import count_tokens
 from .top_k import search
 from .url_rules import judge_urls
@@ -19,6 +20,7 @@ from .url_rules import judge_urls
 #: Hosts and path prefixes with their verdicts.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Longest text, in tokens, that fits a training window.
 TOKEN_LIMIT = 512
 
@@ -101,3 +103,11 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     counted = count_tokens(docs, bpe.read_vocabulary(VOCABULARY))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, bpe.read_vocabulary(VOCABULARY), bpe.read_model(PIECE_MODEL), digest=True)
+    return aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))

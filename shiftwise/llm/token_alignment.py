@@ -5,9 +5,8 @@ tokens of both end at one byte, a group closes; a token pair whose bytes
 overlap is linked.  How often the corpus links a pair of ids says which tokens
 stand for each other.
 
-A blank between two visible characters always ends a token of both, so a text
-is worked on in pieces cut there, and each distinct piece is aligned once.  A
-long text is cut into byte ranges first, wherever they end.  A range yields a
+A blank between two visible characters always ends a token of both, so texts can
+be cut there.  A long text is cut into byte ranges first, wherever they end.  A range yields a
 fragment: the open text before its first safe cut, the closed groups between
 its cuts, and the open text after its last one.  Joining two fragments closes
 the text between them and is associative, so the ranges of one document are
@@ -17,11 +16,11 @@ aligned in different tasks and joined pairwise up a tree.
 from __future__ import annotations
 
 import json
-import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -34,29 +33,27 @@ from .columns import put, with_row_id, write_once
 
 #: A blank between visible characters: no token of either vocabulary reaches across the place before it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+#: How a byte-level vocabulary splits text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Fragments that one join of the tree takes.
 BRANCHES = 8
-#: Distinct pieces a Python worker keeps, in each of two generations; characters of text looked up at a time.
-KEPT_PIECES, GROUP_CHARS = 150_000, 1_000_000
+#: Distinct pieces a Python worker keeps, in each of two generations; bytes of packed ids laid out at a time.
+KEPT_PIECES, PORTION = 200_000, 2_000_000
 #: Linked pairs whose counts go to the tasks at a time.
 BLOCK_PAIRS = 2_000_000
-CLOSED = "valid boolean, n_groups long, first binary, second binary, groups binary"
-FRAGMENT = f"head string, tail string, cut boolean, {CLOSED}"
+FRAGMENT = "head string, tail string, cut boolean, valid boolean, first binary, second binary"
 
 
 @dataclass
 class Closed:
-    """Aligned text between two safe cuts: packed ids of both tokenizers and the groups as text."""
+    """Text between two safe cuts as packed ids of both tokenizers, if both can spell it."""
 
     valid: bool = True
-    n_groups: int = 0
     first: bytes = b""
     second: bytes = b""
-    groups: bytes = b""
 
     def __add__(self, other: Closed) -> Closed:
-        return Closed(self.valid and other.valid, self.n_groups + other.n_groups, self.first + other.first,
-                      self.second + other.second, self.groups + other.groups)
+        return Closed(self.valid and other.valid, self.first + other.first, self.second + other.second)
 
 
 @dataclass
@@ -67,99 +64,74 @@ class Fragment:
     tail: str = ""
     closed: Closed | None = None
 
-    def join(self, other: Fragment, aligner: PieceAligner) -> Fragment:
+    def join(self, other: Fragment, pair: TokenizerPair) -> Fragment:
         if self.closed is None:
             return Fragment(self.head + other.head, other.tail, other.closed)
         if other.closed is None:
             return Fragment(self.head, self.tail + other.head, self.closed)
-        return Fragment(self.head, other.tail, self.closed + aligner.align(self.tail + other.head) + other.closed)
+        return Fragment(self.head, other.tail, self.closed + pair.encode(self.tail + other.head) + other.closed)
 
-    def close(self, aligner: PieceAligner) -> Closed:
-        """The whole text aligned, once nothing can follow."""
-        return aligner.align(self.head) + ((self.closed + aligner.align(self.tail)) if self.closed else Closed())
+    def close(self, pair: TokenizerPair) -> Closed:
+        """The whole text, once nothing can follow."""
+        return pair.encode(self.head) + (self.closed + pair.encode(self.tail) if self.closed else Closed())
 
 
-class PieceAligner:
-    """Aligns texts under a byte-level vocabulary (JSON text) and a sentencepiece model (bytes)."""
+class TokenizerPair:
+    """A byte-level vocabulary (JSON text) and a sentencepiece model (bytes)."""
 
     def __init__(self, first: str, second: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.one, self.other = Tokenizer.from_str(first), SentencePieceProcessor(model_proto=second)
-        self.one.encode_special_tokens = True
-        self.one.no_truncation()
-        self.one.no_padding()
-        symbols, spec = byte_symbols(), json.loads(first)
-        ids = spec["model"]["vocab"]
-        labels = [b""] * (1 + max(ids.values()))
-        for token, i in ids.items():
-            labels[i] = bytes(symbols.get(c, 0) for c in token)
-        pieces = [self.other.id_to_piece(i) for i in range(self.other.get_piece_size())]
-        plain = [bytes([int(p[3:5], 16)]) if self.other.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.labels = labels, plain
-        self.known: dict[str, tuple | None] = {}
-        self.older: dict[str, tuple | None] = {}
+        from tiktoken import Encoding
+
+        symbols, model = byte_symbols(), json.loads(first)["model"]
+        raw = lambda token: bytes(symbols[c] for c in token)
+        specials = {t["id"] for t in json.loads(first).get("added_tokens", ())}
+        ranks = {raw(t): i for t, i in model["vocab"].items() if i not in specials}
+        merged = [ranks[b"".join(map(raw, m.split(" ") if isinstance(m, str) else m))] for m in model["merges"]]
+        if merged != sorted(set(merged)):
+            raise ValueError("ids of the byte-level vocabulary must follow the order of its merges")
+        self.one = Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.other = SentencePieceProcessor(model_proto=second)
+        labels = [b""] * (1 + max(model["vocab"].values()))
+        for token, i in ranks.items():
+            labels[i] = token
+        pieces = map(self.other.id_to_piece, range(self.other.get_piece_size()))
+        self.labels = labels, [bytes([int(p[3:5], 16)]) if self.other.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.kinds = [id_type(len(side)) for side in self.labels]
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _learn(self, wanted: set[str]) -> None:
-        """Make ``known`` hold every wanted piece; pieces unused for a generation go."""
+        """Make ``known`` hold the second tokenizer's ids of every piece; pieces unused for a generation go.
+
+        A piece that its tokens do not spell gets None.
+        """
         if len(self.known) > KEPT_PIECES:
             self.older, self.known = self.known, {}
-        missing = wanted - self.known.keys()
-        if again := missing & self.older.keys():
-            self.known.update((p, self.older[p]) for p in again)
-            missing -= again
-        new = list(missing)
-        ones = self.one.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
-        for piece, one, other in zip(new, ones, self.other.encode(new, num_threads=1)):
-            self.known[piece] = self._grouped(b" " + piece.encode(), one.ids, other)
-
-    def _grouped(self, raw: bytes, one: list[int], other: list[int]) -> tuple | None:
-        """Group count, packed ids and groups of one piece; None where the tokens do not spell it."""
-        sides = []
-        for ids, labels in zip((one, other), self.labels):
-            tokens = [labels[i] for i in ids]
-            if b"".join(tokens) != raw:
-                return None
-            sides.append(list(accumulate(map(len, tokens))))
-        i = j = 0
-        groups = []
-        for end in sorted(set(sides[0]).intersection(sides[1])):
-            p, q = sides[0].index(end, i) + 1, sides[1].index(end, j) + 1
-            groups.append(f"{','.join(map(str, one[i:p]))}|{','.join(map(str, other[j:q]))};")
-            i, j = p, q
-        return len(groups), packed(one, len(self.labels[0])), packed(other, len(self.labels[1])), "".join(groups).encode()
-
-    def aligned(self, texts: list[str]) -> Iterator[Closed]:
-        """Each text aligned as if a blank stood before it; an empty text has no tokens."""
-        at = 0
-        while at < len(texts):
-            cut, size = [], 0
-            while at < len(texts) and size <= GROUP_CHARS:
-                cut.append(CUT.split(texts[at]) if texts[at] else [])
-                size += len(texts[at])
-                at += 1
-            self._learn(set().union(*cut))
-            for pieces in cut:
-                rows = list(map(self.known.__getitem__, pieces))
-                if None in rows:
-                    yield Closed(valid=False)
-                else:
-                    n, one, other, groups = zip(*rows) if rows else [()] * 4
-                    yield Closed(True, sum(n), b"".join(one), b"".join(other), b"".join(groups))
-
-    def align(self, text: str) -> Closed:
-        return next(self.aligned([text]))
+        missing = [p for p in wanted if p not in self.known]
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        new, labels = [p for p in missing if p not in self.known], self.labels[1]
+        for piece, ids in zip(new, self.other.encode(new, num_threads=1)):
+            spelled = b"".join([labels[i] for i in ids]) == b" " + piece.encode()
+            self.known[piece] = np.array(ids, self.kinds[1]).tobytes() if spelled else None
+
+    def encode(self, text: str) -> Closed:
+        """Tokens of a blank and the text; none for an empty text."""
+        if not text:
+            return Closed()
+        pieces = CUT.split(text)
+        self._learn(set(pieces))
+        ids = [self.known[p] for p in pieces]
+        if None in ids:
+            return Closed(valid=False)
+        return Closed(True, np.array(self.one.encode_ordinary(" " + text), self.kinds[0]).tobytes(), b"".join(ids))
 
     def fragment(self, text: str) -> Fragment:
         """A byte range of a text, without what stands around it."""
-        first = CUT.search(text)
-        if not first:
+        cuts = [m.start() for m in CUT.finditer(text)]
+        if not cuts:
             return Fragment(text)
-        last = max(first.end(), *(m.end() for m in CUT.finditer(text, first.start())))
-        middle = text[first.end() : last - 1] if last > first.end() else ""
-        return Fragment(text[: first.start()], text[last:], self.align(middle))
+        return Fragment(text[: cuts[0]], text[cuts[-1] + 1 :], self.encode(text[cuts[0] + 1 : cuts[-1]]))
 
 
 def id_type(size: int) -> str:
@@ -167,35 +139,76 @@ def id_type(size: int) -> str:
     return "<u2" if size <= 1 << 16 else "<u4"
 
 
-def packed(ids: list[int], size: int) -> bytes:
-    return np.array(ids, id_type(size)).tobytes()
-
+@lru_cache(maxsize=4)
+def _decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
+    texts = np.arange(size).astype("S")
+    return np.pad(texts.view(np.uint8).reshape(size, -1), ((0, 0), (0, 1))), np.char.str_len(texts)
+
+
+def decimals(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers up to ``most`` as rows of digits with a free last place, padded with zero bytes, and their lengths."""
+    return _decimals(1 << (most + 1).bit_length())
+
+
+class Layout:
+    """The tokens of several texts over one line of bytes, for both tokenizers."""
+
+    def __init__(self, first: list[bytes], second: list[bytes], sizes: tuple[np.ndarray, np.ndarray]):
+        self.ids, self.starts, self.tokens, marks = [], [], [], []
+        for column, size in zip((first, second), sizes):
+            kind = np.dtype(id_type(len(size)))
+            ids = np.frombuffer(b"".join(column), kind)
+            stops = np.concatenate([[0], np.cumsum(size[ids])])
+            self.ids.append(ids)
+            self.starts.append(stops[:-1])
+            self.tokens.append(np.concatenate([[0], np.cumsum([len(p) // kind.itemsize for p in column], dtype=np.int64)]))
+            marks.append(np.zeros(stops[-1], bool))
+            marks[-1][stops[:-1]] = True
+            self.texts = stops[self.tokens[-1]]
+        self.marks = marks
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """All links as ``first id << 32 | second id``, and where each text's links start and end.
+
+        Where a token of either tokenizer starts, one link starts: that of the two tokens over this byte.
+        """
+        at = np.flatnonzero(self.marks[0] | self.marks[1])
+        one, other = (ids[np.cumsum(mark)[at] - 1].astype(np.int64) for ids, mark in zip(self.ids, self.marks))
+        return one << 32 | other, np.searchsorted(at, self.texts)
+
+    def groups(self) -> tuple[np.ndarray, list[bytes]]:
+        """How many groups each text has, and the groups as text."""
+        opens = [self.marks[1][self.starts[0]], self.marks[0][self.starts[1]]]
+        counts = np.diff(np.concatenate([[0], np.cumsum(opens[0])])[self.tokens[0]])
+        group = [np.cumsum(o) - 1 for o in opens]
+        last = [np.concatenate([o[1:], [True]])[: len(o)] for o in opens]
+        until = [np.concatenate([[0], np.flatnonzero(end) + 1]) for end in last]
+        place = np.arange(len(group[0])) + until[1][group[0]], np.arange(len(group[1])) + until[0][group[1] + 1]
+        ids, signs = np.zeros(sum(map(len, place)), np.int64), np.full(sum(map(len, place)), ord(","), np.uint8)
+        for where, own, end, sign in zip(place, self.ids, last, b"|;"):
+            ids[where] = own
+            signs[where[end]] = sign
+        numbers, lengths = decimals(int(ids.max(initial=0)))
+        shown = numbers[ids]
+        shown[:, -1] = signs
+        stops = np.concatenate([[0], np.cumsum(lengths[ids] + 1)])[self.tokens[0] + self.tokens[1]]
+        line = shown.tobytes().translate(None, b"\0")
+        return counts, [line[a : max(a, b - 1)] for a, b in zip(stops, stops[1:])]
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column holds packed ids, in parts of bounded size."""
+    for batch in batches:
+        ends = np.cumsum([len(p) for p in batch.column(batch.num_columns - 1).to_pylist()])
+        at = 0
+        while at < batch.num_rows:
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PORTION, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
 
-def linked(first: pa.Array, second: pa.Array, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All links of texts with packed ids, as ``first id << 32 | second id``, and each text's place among them.
 
-    Where a token of either tokenizer starts, one link starts: that of the two tokens over this byte.
-    """
-    ids, marks, ends = [], [], []
-    for column, size in zip((first, second), sizes):
-        kind = np.dtype(id_type(len(size)))
-        own = np.frombuffer(b"".join(column.to_pylist()), kind)
-        stop = np.cumsum(size[own])
-        starts = np.zeros(int(stop[-1]) if len(own) else 0, bool)
-        starts[np.concatenate([[0], stop[:-1]])[: len(own)]] = True
-        tokens = np.cumsum([len(p) // kind.itemsize for p in column.to_pylist()])
-        ids.append(own)
-        marks.append(starts)
-        ends.append(np.concatenate([[0], stop])[tokens])
-    at = np.flatnonzero(marks[0] | marks[1])
-    codes = [own[np.cumsum(starts, dtype=np.int64)[at] - 1].astype(np.int64) for own, starts in zip(ids, marks)]
-    return codes[0] << 32 | codes[1], np.searchsorted(at, ends[0])
-
-
-def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+def laid_out(part: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> Layout:
+    return Layout(*(part.column(part.num_columns - i).to_pylist() for i in (2, 1)), sizes)
 
 
 def summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +226,7 @@ def pair_counts(aligned: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> Dat
         held, more = (np.zeros(0, np.int64),) * 2, []
         emit = lambda rows: pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["pair", "times"])
         for part in portions(batches):
-            more.append(np.unique(linked(part.column(0), part.column(1), sizes)[0], return_counts=True))
+            more.append(np.unique(laid_out(part, sizes).links()[0], return_counts=True))
             if sum(len(m[0]) for m in more) > 2_000_000:
                 held, more = summed(*map(np.concatenate, zip(held, *more))), []
                 if len(held[0]) > 4_000_000:
@@ -242,12 +255,11 @@ def weighed(aligned: DataFrame, pairs: DataFrame, sizes: tuple[np.ndarray, np.nd
         def weigh(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             pair, times, best = held.value
             for part in portions(batches):
-                codes, starts = linked(part.column(1), part.column(2), sizes)
+                codes, stops = laid_out(part, sizes).links()
                 at = np.minimum(np.searchsorted(pair, codes), max(len(pair) - 1, 0))
                 hit = pair[at] == codes if len(pair) else np.zeros(len(codes), bool)
                 sums = [np.concatenate([[0], np.cumsum(np.where(hit, values[at], 0) if len(pair) else codes * 0, dtype=np.int64)]) for values in (best, times)]
-                ends = [s[starts] - s[np.concatenate([[0], starts[:-1]])] for s in sums]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, ends)], names=["key", "n_best", "count_sum"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array(np.diff(s[stops])) for s in sums]], names=["key", "n_best", "count_sum"])
 
         parts.append(aligned.select("key", "first", "second").mapInArrow(weigh, "key long, n_best long, count_sum long"))
     whole = parts[0]
@@ -256,7 +268,7 @@ def weighed(aligned: DataFrame, pairs: DataFrame, sizes: tuple[np.ndarray, np.nd
     return whole.groupBy("key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")) if blocks > 1 else whole
 
 
-_ALIGNERS: dict[int, PieceAligner] = {}
+_PAIRS: dict[int, TokenizerPair] = {}
 
 
 def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text", chunk: int = 1 << 16, digest: bool = False) -> DataFrame:
@@ -275,38 +287,31 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text",
     columns of those names are replaced.  Texts of more than ``chunk``
     characters are aligned in ranges of that length, by different tasks.
     """
-    context = docs.sparkSession.sparkContext
-    held = context.broadcast((first, second))
+    held = docs.sparkSession.sparkContext.broadcast((first, second))
+    sizes = tuple(np.array([len(t) for t in labels]) for labels in TokenizerPair(first, second).labels)
 
-    def aligner() -> PieceAligner:
-        found = _ALIGNERS.get(key := hash(held.value))
+    def pair() -> TokenizerPair:
+        found = _PAIRS.get(key := hash(held.value))
         if found is None:
-            _ALIGNERS.clear()
-            found = _ALIGNERS[key] = PieceAligner(*held.value)
+            _PAIRS.clear()
+            found = _PAIRS[key] = TokenizerPair(*held.value)
         return found
 
-    def finished(rows: Iterator[Closed]) -> pd.DataFrame:
-        from hashlib import sha256
-
-        out = []
-        for row in rows:
-            row = row if row.valid else Closed(valid=False)
-            groups = row.groups[:-1]
-            out.append((row.valid, row.n_groups, row.first, row.second, sha256(groups).hexdigest().encode() if digest and groups else groups))
-        return pd.DataFrame(out, columns=["valid", "n_groups", "first", "second", "groups"])
-
     def as_row(f: Fragment) -> tuple:
         c = f.closed or Closed()
-        return f.head, f.tail, f.closed is not None, c.valid, c.n_groups, c.first, c.second, c.groups
+        return f.head, f.tail, f.closed is not None, c.valid, c.first, c.second
 
     def as_fragment(r: dict) -> Fragment:
-        return Fragment(r["head"], r["tail"], Closed(r["valid"], r["n_groups"], r["first"], r["second"], r["groups"]) if r["cut"] else None)
+        return Fragment(r["head"], r["tail"], Closed(r["valid"], r["first"], r["second"]) if r["cut"] else None)
+
+    def ids(rows: Iterable[Closed]) -> pd.DataFrame:
+        return pd.DataFrame([(r.first, r.second) if r.valid else (b"", b"") for r in rows], columns=["first", "second"])
 
     names = [part.split()[0] for part in FRAGMENT.split(", ")]
 
-    @F.pandas_udf(CLOSED)
+    @F.pandas_udf("first binary, second binary")
     def whole(texts: pd.Series) -> pd.DataFrame:
-        return finished(aligner().aligned([t or "" for t in texts]))
+        return ids(pair().encode(t or "") for t in texts)
 
     @F.pandas_udf("array<string>")
     def ranges(texts: pd.Series) -> pd.Series:
@@ -314,7 +319,7 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text",
 
     @F.pandas_udf(FRAGMENT)
     def opened(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([as_row(aligner().fragment(t)) for t in texts], columns=names)
+        return pd.DataFrame([as_row(pair().fragment(t)) for t in texts], columns=names)
 
     @F.pandas_udf(FRAGMENT)
     def joined(lists: pd.Series) -> pd.DataFrame:
@@ -322,13 +327,22 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text",
         for rows in lists:
             total, *rest = (as_fragment(r["fragment"]) for r in rows)
             for fragment in rest:
-                total = total.join(fragment, aligner())
+                total = total.join(fragment, pair())
             out.append(as_row(total))
         return pd.DataFrame(out, columns=names)
 
-    @F.pandas_udf(CLOSED)
+    @F.pandas_udf("first binary, second binary")
     def closed(fragments: pd.DataFrame) -> pd.DataFrame:
-        return finished(as_fragment(r).close(aligner()) for r in fragments.to_dict("records"))
+        return ids(as_fragment(r).close(pair()) for r in fragments.to_dict("records"))
+
+    @F.pandas_udf("n_groups long, groups string")
+    def grouped(one: pd.Series, other: pd.Series) -> pd.DataFrame:
+        counts, texts = [], []
+        for part in portions([pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (one, other)], names=["first", "second"])]):
+            own, groups = laid_out(part, sizes).groups()
+            counts.append(own)
+            texts += [sha256(g).hexdigest() if digest and g else g.decode() for g in groups]
+        return pd.DataFrame({"n_groups": np.concatenate(counts) if counts else np.zeros(0, np.int64), "groups": pd.Series(texts, dtype=object)})
 
     column, row = F.col(f"`{text}`"), with_row_id(docs)
     others = F.struct(F.lit(0).alias(row), *[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")
@@ -344,14 +358,10 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, text: str = "text",
     longer = long.select("row", "key").join(tree.select("key", closed("fragment").alias("found")), "key").select("row", "found")
 
     aligned = write_once(short.union(longer).select("row", F.monotonically_increasing_id().alias("key"), "found.*"))
-    sizes = tuple(np.array([len(t) for t in labels]) for labels in PieceAligner(first, second).labels)
-    counted = weighed(aligned, pair_counts(aligned, sizes), sizes)
-    result = aligned.drop("valid").join(counted, "key")
-    count = lambda name, size: (F.octet_length(name) / np.dtype(id_type(len(size))).itemsize).cast("long")
-    n_first, n_second = count("first", sizes[0]), count("second", sizes[1])
-    found = F.struct(n_first.alias("n_first"), n_second.alias("n_second"), "n_groups", (n_first + n_second - F.col("n_groups")).alias("n_links"),
-                     "n_best", "count_sum", F.col("groups").cast("string").alias("groups"))
-    kept = [c for c in docs.columns if c != text]
-    flat = result.select(*[F.col("row")[c].alias(c) for c in kept], found.alias(row))
+    count = lambda name, size: (F.octet_length(name) / np.dtype(id_type(len(size))).itemsize).cast("long").alias(f"n_{name}")
+    counts = aligned.select("row", "key", count("first", sizes[0]), count("second", sizes[1]), grouped("first", "second").alias("g"))
+    result = counts.join(weighed(aligned, pair_counts(aligned, sizes), sizes), "key")
+    found = F.struct("n_first", "n_second", "g.n_groups", (F.col("n_first") + F.col("n_second") - F.col("g.n_groups")).alias("n_links"), "n_best", "count_sum", "g.groups")
+    flat = result.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != text], found.alias(row))
     fields = [f.name for f in flat.schema[row].dataType.fields]
     return put(flat, **{name: F.col(row)[name] for name in fields}).drop(row)

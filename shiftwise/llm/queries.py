@@ -10,7 +10,9 @@ from .decontaminate import find_contamination
 from .html_text import extract_text
 from .licenses import detect_licenses
 from .near_duplicates import group_near_duplicates
+from .phrases import mine_phrases
 from .quality import fit_quality, score_quality
+from .quality_rules import fit_rules, judge_texts
 from .repeated_spans import remove_repeats
 from .token_alignment import align_tokens
 from .token_counts import count_tokens
@@ -111,3 +113,15 @@ def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = align_tokens(docs, bpe.read_vocabulary(VOCABULARY), bpe.read_model(PIECE_MODEL), digest=True)
     return aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
                           F.col("groups").alias("groups_sha256"))
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tightest phrases of two to four words in each language."""
+    return mine_phrases(read(spark, tables_dir, "documents"))
+
+
+def text_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats in every document, and whether it is good enough to keep."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = judge_texts(docs, fit_rules(docs, read(spark, tables_dir, "labels")))
+    return judged.drop("text")

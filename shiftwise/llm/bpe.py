@@ -39,8 +39,10 @@ CUTS = re.compile(r"(?= \S)")
 LOOSE_BLANK = re.compile(r" (?:\s|$)")
 #: The state before the first token, as the upper half of a key of the transition table.
 START = 1 << 62
-#: Pieces of text whose ids a Python worker keeps, in each of two generations.
+#: Pieces of text whose token counts a Python worker keeps, in each of two generations.
 KEPT_PIECES = 300_000
+#: The same for pieces with ids; and arcs of the automaton kept at a time.
+KEPT_IDS, KEPT_ARCS = 100_000, 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -51,13 +53,15 @@ def byte_symbols() -> dict[str, int]:
 
 
 class Arcs(dict):
-    """The part of the transition table that texts have used, by ``state << 32 | token``."""
+    """The part of the transition table that texts have used lately, by ``state << 32 | token``."""
 
     def __init__(self, has_arc: Callable[[int, int], bool]):
         super().__init__()
         self.has_arc = has_arc
 
     def __missing__(self, key: int) -> bool:
+        if len(self) >= KEPT_ARCS:
+            self.clear()
         value = self[key] = key >= START or self.has_arc(key >> 32, key & 0xFFFFFFFF)
         return value
 
@@ -69,7 +73,7 @@ class Memo(dict):
     what stayed unused for a whole generation is forgotten.
     """
 
-    def __init__(self, make: Callable[[str], bytes], size: int = KEPT_PIECES):
+    def __init__(self, make: Callable[[str], bytes], size: int = KEPT_IDS):
         super().__init__()
         self.make, self.size, self.old = make, size, {}
 
@@ -98,21 +102,32 @@ def pieces(text: str) -> tuple[str, list[str]]:
     return head, [piece[1:] for piece in rest]
 
 
+def raw_token(token: str, symbols: dict[str, int] = byte_symbols()) -> bytes:
+    """The bytes that a token of a byte-level vocabulary file stands for."""
+    return bytes(symbols[c] for c in token)
+
+
+def token_labels(vocabulary: str) -> list[bytes]:
+    """The bytes of every token id; special tokens stand for their own names."""
+    spec = json.loads(vocabulary)
+    tokens = {i: raw_token(t) for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", ())}
+    return [tokens.get(i, b"") for i in range(1 + max(tokens))]
+
+
+def decode(ids: bytes, labels: list[bytes]) -> str:
+    """The text of packed ids: the arcs' labels one after another."""
+    return b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 class TokenAutomaton:
     """The automaton of one byte-level BPE vocabulary file (JSON text)."""
 
     def __init__(self, vocabulary: str):
-        spec = json.loads(vocabulary)
-        symbols = byte_symbols()
-        raw = lambda token: bytes(symbols[c] for c in token)
+        spec, raw = json.loads(vocabulary), raw_token
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items()}
         self.specials = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        size = 1 + max([*self.ids.values(), *self.specials.values()])
-        self.labels = [b""] * size
-        for token, i in self.ids.items():
-            self.labels[i] = token
-        for text, i in self.specials.items():
-            self.labels[i] = text.encode()
+        self.labels = token_labels(vocabulary)
+        size = len(self.labels)
         #: Gadgets: parts of each token, when it was made, and when a pair's arc was cut.
         self.first, self.second, self.made = list(range(size)), list(range(size)), [-1] * size
         self.cut: dict[int, int] = {}
@@ -212,9 +227,6 @@ class TokenAutomaton:
             at = m.end()
         return b"".join([*out, *self._plain(text[at:])])
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """The text of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
@@ -233,6 +245,11 @@ def _automaton(digest: str, held) -> TokenAutomaton:
     return TokenAutomaton(held.value)
 
 
+@lru_cache(maxsize=2)
+def _labels(digest: str, held) -> list[bytes]:
+    return token_labels(held.value)
+
+
 class _Held:
     """A broadcast value that compares by content digest, so workers build it once."""
 
@@ -271,11 +288,27 @@ def decoder(spark: SparkSession, vocabulary: str):
     held = _Held(spark, vocabulary)
 
     @F.pandas_udf(StringType())
-    def decode(ids: pd.Series) -> pd.Series:
+    def spell(ids: pd.Series) -> pd.Series:
+        labels = _labels(held.digest, held)
+        return pd.Series([decode(i, labels) if i else "" for i in ids], dtype=object)
+
+    return spell
+
+
+def coder(spark: SparkSession, vocabulary: str):
+    """A function of a text column giving its ``ids``, as ``encoder`` does, and the ``text`` decoded from them.
+
+    One worker does both, so the ids do not travel in between.
+    """
+    held = _Held(spark, vocabulary)
+
+    @F.pandas_udf("ids binary, text string")
+    def both(texts: pd.Series) -> pd.DataFrame:
         automaton = _automaton(held.digest, held)
-        return pd.Series([automaton.decode(i) if i else "" for i in ids], dtype=object)
+        ids = [automaton.encode(t) if t else b"" for t in texts]
+        return pd.DataFrame({"ids": ids, "text": [decode(i, automaton.labels) for i in ids]}, dtype=object)
 
-    return decode
+    return both.asNondeterministic()
 
 
 def id_count(ids: Column) -> Column:

@@ -80,10 +80,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(VOCABULARY)
     docs = read(spark, tables_dir, "documents")
-    coded = docs.select("doc_id", bpe.encoder(spark, vocabulary)("text").alias("ids"))
-    decoded = bpe.decoder(spark, vocabulary)("ids")
-    return coded.select("doc_id", bpe.id_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decoded, 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", bpe.coder(spark, vocabulary)("text").alias("coded"))
+    return coded.select("doc_id", bpe.id_count(F.col("coded.ids")).alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,15 +18,34 @@ from shiftwise.llm.queries import VOCABULARY, read
 from shiftwise.llm.repeated_spans import remove_repeats
 
 
+NAMED = ("doc_id", "text")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """Id and text beside a struct of all other columns, so that results never take a column's place."""
+    return docs.select(*NAMED, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in NAMED]).alias("row"))
+
+
+def joined(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``apart`` with the columns of ``docs`` again."""
+    return found.select(*[F.col(c) if c in NAMED else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones."""
+    """Documents that the quality classifier accepts; it learns from the labelled ones.
+
+    NULL and empty texts are judged like any text without words.
+    """
     model = fit_quality(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    return score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    return joined(score_quality(apart(docs), model).filter("predicted = 1"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return group_near_duplicates(docs).filter("kept").select(docs.columns)
+    """The first document of each group of near duplicates.
+
+    Documents without words are in no group and stay, as do repeated rows of one id.
+    """
+    return joined(group_near_duplicates(apart(docs)).filter("kept"), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +57,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; texts without words hold none."""
     return remove_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
-    vocabulary = bpe.read_vocabulary(VOCABULARY)
-    coded = docs.withColumn("ids", bpe.encoder(spark, vocabulary)("text"))
-    same = bpe.decoder(spark, vocabulary)("ids") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", bpe.id_count(F.col("ids")).alias("n_tokens"), "ids", same.alias("round_trip"))
+    """Token ids of each document, and whether they decode to its text; NULL and empty texts have none."""
+    coder = bpe.coder(spark, bpe.read_vocabulary(VOCABULARY))
+    coded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), coder("text").alias("coded"))
+    ids, same = F.col("coded.ids"), F.col("coded.text") == F.col("text")
+    return coded.select("doc_id", "lang", "source", bpe.id_count(ids).alias("n_tokens"), ids.alias("ids"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shiftwise.policy import (
     ERROR_INVALID_DATE,
     ERROR_INVALID_TIME,
+    ERROR_MALFORMED,
     ERROR_TOO_LONG,
     MAX_EMPLOYEE_CODE_LENGTH,
     MAX_IO_FLAG_LENGTH,
@@ -115,7 +116,8 @@ def parse_punches(punches: DataFrame) -> DataFrame:
     ``punch_error_id()``, but each trimmed text and each pattern test is
     evaluated once per row in a first projection that the later one reads,
     instead of once per derived column.  This roughly halves the parsing cost
-    of a punch scan.
+    of a punch scan.  A row that its reader marked as ``malformed`` has that
+    error alone.
     """
     staged = punches.withColumns(
         {"_pp_date": trimmed(F.col("attendance_date")), "_pp_time": trimmed(F.col("attendance_time"))}
@@ -141,6 +143,8 @@ def parse_punches(punches: DataFrame) -> DataFrame:
         F.when(~F.col("_pp_time_blank") & ~F.col("_pp_time_ok"), F.lit(ERROR_INVALID_TIME)),
         F.when(too_long_error(), F.lit(ERROR_TOO_LONG)),
     )
+    if "malformed" in punches.columns:
+        error = F.when(F.col("malformed"), F.lit(ERROR_MALFORMED)).otherwise(error)
     return staged.withColumns(
         {
             "work_date": F.col("_pp_day"),

@@ -14,6 +14,8 @@ Shift resolution for an employee-day (org unit, employee, day):
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,16 +124,16 @@ def resolve_shifts(
     overrides: DataFrame,
     shifts: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    dates: DataFrame | None = None,
+    dates: list[dt.date] | None = None,
 ) -> DataFrame:
     """Full shift resolution of distinct keys: plan, override and calendar window.
 
-    ``dates`` (a small one-column ``work_date`` table covering the
-    keys' dates) limits the roster to those dates before it is reduced, so a
-    run reads and aggregates the roster of its own days, not all history.
+    ``dates`` (all dates of the keys) limits the roster to those dates before
+    it is reduced, so a run reads and aggregates the roster of its own days,
+    not all history.
     """
     if dates is not None:
-        roster = roster.join(dates, "work_date", "left_semi")
+        roster = roster.filter(F.col("work_date").isin(dates))
     return shift_window(override_shift(roster_shift(keys, roster), overrides), shifts, policy)
 
 

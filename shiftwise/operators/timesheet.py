@@ -53,13 +53,24 @@ def _batch_value(batch_id: str | Column) -> Column:
     return batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
 
 
-def touched_dates(days: DataFrame) -> DataFrame:
-    """Distinct work dates of a batch, written as a table of their own.
+def touched_dates(days: DataFrame) -> list[dt.date]:
+    """The distinct work dates of a batch; the calendar bounds them (a few hundred a year)."""
+    rows = days.select("work_date").distinct().filter(F.col("work_date").isNotNull()).collect()
+    return sorted(r.work_date for r in rows)
 
-    They are bounded by the calendar span of a batch (a few hundred per year),
-    and Spark joins the small table without shuffling the other side.
+
+def on_dates(table: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Rows of a table on these dates.
+
+    The filter names the dates, so that of a table partitioned by date only
+    their partitions are read; a join with the dates would read them all.
     """
-    return materialize(days.select("work_date").distinct())
+    return table.filter(F.col("work_date").isin(dates))
+
+
+def off_dates(table: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """All other rows of a table."""
+    return table.filter(~F.coalesce(F.col("work_date").isin(dates), F.lit(False)))
 
 
 def _new_side(days: DataFrame, batch_id: str | Column) -> DataFrame:
@@ -135,7 +146,7 @@ def update_timesheet_rows(
     stored: DataFrame, days: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Stored rows whose key a batch touches, merged with the new values."""
-    touched = stored.join(touched_dates(days), "work_date", "left_semi")
+    touched = on_dates(stored, touched_dates(days))
     merged = merge_rows(touched, days, "", dt.date(1970, 1, 1), policy)
     return merged.filter(F.col("is_new") & F.col("is_stored")).select(*schemas.TIMESHEET_COLUMNS)
 
@@ -150,7 +161,7 @@ def new_timesheet_rows(
     """Full 26-column rows for batch keys that have no stored row yet."""
     fresh = days
     if stored is not None:
-        stored_keys = stored.join(touched_dates(days), "work_date", "left_semi").select(*DAY_KEY)
+        stored_keys = on_dates(stored, touched_dates(days)).select(*DAY_KEY)
         fresh = days.join(stored_keys, DAY_KEY, "left_anti")
     org, run = F.col("org_unit"), F.lit(run_date)
     values = {
@@ -181,8 +192,8 @@ def upsert_timesheet(
     """
     days = materialize(days)
     dates = touched_dates(days)
-    touched = stored.join(dates, "work_date", "left_semi")
-    untouched = stored.join(dates, "work_date", "left_anti").select(*schemas.TIMESHEET_COLUMNS)
+    touched = on_dates(stored, dates)
+    untouched = off_dates(stored, dates).select(*schemas.TIMESHEET_COLUMNS)
     merged = merge_rows(touched, days, batch_id, run_date, policy).select(*schemas.TIMESHEET_COLUMNS)
     return merged.unionByName(untouched)
 
@@ -199,7 +210,7 @@ def touched_date_rows(
     This is what a run writes back: whole date partitions, merged.
     """
     days = materialize(days)
-    touched = stored.join(touched_dates(days), "work_date", "left_semi")
+    touched = on_dates(stored, touched_dates(days))
     return merge_rows(touched, days, batch_id, run_date, policy).select(*schemas.TIMESHEET_COLUMNS)
 
 
@@ -211,7 +222,7 @@ def upsert_counts(stored: DataFrame, days: DataFrame) -> DataFrame:
     dates = touched_dates(days)
     keys = days.select(*DAY_KEY).withColumn("is_new", F.lit(True))
     touched = (
-        stored.join(dates, "work_date", "left_semi")
+        on_dates(stored, dates)
         .select(*DAY_KEY)
         .withColumn("is_stored", F.lit(True))
         .join(keys, DAY_KEY, "full_outer")
@@ -220,7 +231,7 @@ def upsert_counts(stored: DataFrame, days: DataFrame) -> DataFrame:
             F.coalesce(F.col("is_stored"), F.lit(False)).alias("is_stored"),
         )
     )
-    rest = stored.join(dates, "work_date", "left_anti").select(
+    rest = off_dates(stored, dates).select(
         F.lit(False).alias("is_new"), F.lit(True).alias("is_stored")
     )
     new, old = F.col("is_new"), F.col("is_stored")
@@ -231,11 +242,28 @@ def upsert_counts(stored: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def file_counts(stored: DataFrame, file_days: DataFrame) -> DataFrame:
+    """Rows that each file, run in name order, inserts and updates: ``file_name``, ``inserted``, ``updated``.
+
+    ``file_days`` has one row per file and key.  A key without a stored row is
+    inserted by the first of its files and updated by the later ones; stored
+    rows that share a key count one by one.
+    """
+    held = on_dates(stored, touched_dates(file_days)).groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("held"))
+    first = file_days.groupBy(*DAY_KEY).agg(F.min("file_name").alias("first_file"))
+    keys = file_days.select("file_name", *DAY_KEY).join(first, DAY_KEY).join(held, DAY_KEY, "left")
+    inserts = F.col("held").isNull() & (F.col("file_name") == F.col("first_file"))
+    return keys.groupBy("file_name").agg(
+        F.count(F.when(inserts, 1)).alias("inserted"),
+        F.sum(F.when(inserts, 0).otherwise(F.coalesce("held", F.lit(1)))).alias("updated"),
+    )
+
+
 def reopened_stored_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Stored rows a batch reopens, with their old and new first-in and last-out."""
     new = days.select(*DAY_KEY, F.col("in_ts").alias("new_in"), F.col("out_ts").alias("new_out"))
     return (
-        stored.join(touched_dates(days), "work_date", "left_semi")
+        on_dates(stored, touched_dates(days))
         .join(new, DAY_KEY, "inner")
         .select(
             "row_id",
@@ -264,7 +292,7 @@ def restatement_diff(stored: DataFrame, restated: DataFrame) -> DataFrame:
     present in both are compared.
     """
     new = restated.select(*DAY_KEY, *[F.col(c).alias(f"new_{c}") for c in DIFF_FIELDS])
-    joined = stored.join(touched_dates(restated), "work_date", "left_semi").join(new, DAY_KEY, "inner")
+    joined = on_dates(stored, touched_dates(restated)).join(new, DAY_KEY, "inner")
     changes = F.array(
         *[
             F.when(

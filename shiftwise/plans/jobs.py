@@ -155,9 +155,12 @@ def _archive(spark: SparkSession, rows: DataFrame, path: str, date: str) -> None
     """Put the rows of landed files into a table by date; rows of the same files there are replaced."""
     new = materialize(rows)
     if path_exists(spark, path):
-        dates, files = materialize(new.select(date).distinct()), materialize(new.select("file_name").distinct())
+        files = materialize(new.select("file_name").distinct())
         there = spark.read.schema(new.schema).parquet(path)
-        others = there.join(dates, date, "left_semi").join(files, "file_name", "left_anti")
+        # a corrected file may have left rows on dates that it no longer holds; their partitions are rewritten too
+        held = there.join(files, "file_name", "left_semi").select(date)
+        dates = [r[0] for r in new.select(date).union(held).distinct().collect()]
+        others = there.filter(F.col(date).isin(dates)).join(files, "file_name", "left_anti")
         new = materialize(others.unionByName(new))
     replace_dates(new, path, date)
 

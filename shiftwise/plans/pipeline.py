@@ -35,7 +35,7 @@ from shiftwise.operators.assignments import day_coverage, distinct_employee_days
 from shiftwise.operators.bounds import batch_bounds, day_span, prior_bounds
 from shiftwise.operators.measures import add_measures, apply_holidays
 from shiftwise.operators.shifts import resolve_shifts
-from shiftwise.operators.timesheet import touched_dates
+from shiftwise.operators.timesheet import on_dates, touched_dates
 from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
@@ -61,7 +61,7 @@ DAY_COLUMNS = [
 
 def stored_on_dates(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Stored rows on the work dates of ``days`` (a date filter)."""
-    return stored.join(touched_dates(days), "work_date", "left_semi")
+    return on_dates(stored, touched_dates(days))
 
 
 def day_keys(staged: DataFrame, assignments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -92,7 +92,7 @@ def batch_days(
     keys = materialize(day_keys(bounds, master["assignments"], policy))
     prior = None
     if use_stored:
-        stored = master["timesheet"].join(dates, "work_date", "left_semi")
+        stored = on_dates(master["timesheet"], dates)
         prior = prior_bounds(stored, keys)
     spans = day_span(keys, bounds, prior)
     days = add_measures(
@@ -166,7 +166,7 @@ def computed_file_days(
     matched = keys.select(*EMPLOYEE_DAY).distinct()
     # The dates of the written reduction cover every key's date and are cheap to read.
     dates = touched_dates(file_days)
-    prior = prior_bounds(master["timesheet"].join(dates, "work_date", "left_semi"), matched)
+    prior = prior_bounds(on_dates(master["timesheet"], dates), matched)
 
     running = Window.partitionBy(*EMPLOYEE_DAY).orderBy("file_name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -201,8 +201,13 @@ def sequential_days(
     ``exception_status`` and ``batch_id`` (the first file that touched the key,
     which is the batch that inserts it when it has no stored row).
     """
+    return final_days(computed_file_days(punches, master, policy), policy)
+
+
+def final_days(file_days: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What is left of ``computed_file_days`` after the last file."""
     measure = _latest if policy.clear_stale else _last_set
-    return computed_file_days(punches, master, policy).groupBy(*DAY_KEY).agg(
+    return file_days.groupBy(*DAY_KEY).agg(
         _latest("in_ts").alias("in_ts"),
         _latest("out_ts").alias("out_ts"),
         measure("regular_min").alias("regular_min"),

@@ -15,10 +15,14 @@ from dataclasses import dataclass
 ERROR_INVALID_DATE = 1
 ERROR_INVALID_TIME = 2
 ERROR_TOO_LONG = 3
+ERROR_MALFORMED = 4
+ERROR_RUN_FAILED = 5
 ERROR_MESSAGES = {
     ERROR_INVALID_DATE: "invalid date",
     ERROR_INVALID_TIME: "invalid time",
     ERROR_TOO_LONG: "value too long",
+    ERROR_MALFORMED: "malformed record",
+    ERROR_RUN_FAILED: "run failed",
 }
 
 # Widths of the typed staging columns; longer raw values reject the file.

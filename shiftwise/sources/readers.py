@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftwise import schemas
 
@@ -26,6 +27,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+#: How CSV files are read: nothing is trimmed, and a record with another number of fields stays as text.
+CSV_OPTIONS = {
+    "header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt", "columnPruning": "false",
+}
+CSV_PUNCHES = StructType([*schemas.PUNCHES.fields, StructField("corrupt", StringType())])
+
+
+def landed_csv(df: DataFrame) -> DataFrame:
+    """Rows read with ``CSV_PUNCHES`` as raw punches with a ``malformed`` mark.
+
+    A record needs four fields, or five where the file carries its name.  A
+    malformed one keeps whatever fields it has.
+    """
+    signs = F.regexp_replace(F.regexp_replace("corrupt", '"[^"]*"', ""), "[^,]", "")
+    malformed = F.col("corrupt").isNotNull() & (F.length(signs) != 3)
+    return with_landing_file_name(df, malformed.alias("malformed"))
+
+
 def read_punches(
     spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:
@@ -34,16 +54,13 @@ def read_punches(
     The schema is declared, never inferred: the four punch columns and
     ``file_name`` are all text.  When the landed data carries no file name, the
     name of the file the row came from (without directory) fills it.  Nothing
-    is trimmed, parsed or filtered.
+    is trimmed, parsed or filtered.  CSV rows also say whether their record was
+    ``malformed``, which rejects the file when it is validated.
     """
-    reader = spark.read.schema(schemas.PUNCHES).format(fmt)
+    options = options or {}
     if fmt == "csv":
-        reader = reader.options(
-            header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
-        )
-    if options:
-        reader = reader.options(**options)
-    return with_landing_file_name(reader.load(path))
+        return landed_csv(spark.read.schema(CSV_PUNCHES).options(**CSV_OPTIONS | options).csv(path))
+    return with_landing_file_name(spark.read.schema(schemas.PUNCHES).options(**options).format(fmt).load(path))
 
 
 def source_file_name() -> F.Column:
@@ -57,7 +74,7 @@ def source_file_name() -> F.Column:
     return F.url_decode(F.regexp_replace(last, r"\+", "%2B"))
 
 
-def with_landing_file_name(df: DataFrame) -> DataFrame:
+def with_landing_file_name(df: DataFrame, *more: F.Column) -> DataFrame:
     """Fill a missing ``file_name`` from the file each row was read from."""
     return df.select(
         "employee_code",
@@ -65,6 +82,7 @@ def with_landing_file_name(df: DataFrame) -> DataFrame:
         "attendance_time",
         "io_flag",
         F.coalesce(F.col("file_name"), source_file_name()).alias("file_name"),
+        *more,
     )
 
 

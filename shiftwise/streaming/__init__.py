@@ -1,11 +1,12 @@
 """Incremental runs over a landing folder with Structured Streaming."""
 
 from shiftwise.streaming.headcount import live_headcount, streaming_daily_headcount
-from shiftwise.streaming.increment import init_timesheet_table, process_increment
+from shiftwise.streaming.increment import init_timesheet_table, process_increment, read_outcomes
 
 __all__ = [
     "init_timesheet_table",
     "live_headcount",
     "process_increment",
+    "read_outcomes",
     "streaming_daily_headcount",
 ]

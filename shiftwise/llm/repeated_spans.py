@@ -9,6 +9,11 @@ Longer passages may begin and end inside sentences.  Each run of that many words
 is known by one of the half as long runs inside it, the one of smallest hash.
 Where that one stands nowhere else, the whole run does not either; the others
 are hashed from every word onwards and counted like runs of sentences.
+
+The texts are read twice.  The first time only the hashes are counted.  Those
+that stand more than once fill a filter of fixed size, and the second time only
+the runs that pass it are written with their places.  A crowded filter lets
+more runs through and loses none.
 """
 
 from __future__ import annotations
@@ -31,7 +36,9 @@ SENTENCES = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Signs and white space after a word, which go with it.
 TAIL = re.compile(r"[^\w\s]*\s*")
-RUNS = "doc long, run long, again int, first int, stop int, id "
+RUNS = "doc long, run long, again int, first int, stop int, inside boolean, id "
+#: Bits of the filter of repeated runs.
+FILTER_BITS = 1 << 26
 
 
 def sentences(text: str) -> tuple[list[int], list[bytes], np.ndarray]:
@@ -81,16 +88,6 @@ def hashed(folded: list[bytes], begin: np.ndarray, end: np.ndarray) -> list[np.n
     return found
 
 
-def sentence_runs(words: int):
-    """A function from a text to its runs of sentences."""
-
-    def find(text: str, _) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        _, folded, counts = sentences(text)
-        return runs(folded, counts, words)
-
-    return find
-
-
 def known_by(folded: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
     """For each run of ``passage`` words: the place and hash of the half as long run inside it that it is known by."""
     half = passage // 2
@@ -103,52 +100,74 @@ def known_by(folded: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]
     return chosen, hashes[chosen]
 
 
-def word_runs(passage: int):
-    """A function from a text, and the hashes that also stand elsewhere, to its runs of words known by those."""
-
-    def find(text: str, shared: list[int]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        folded = text.encode().translate(FOLD).split()
-        begin = np.flatnonzero(np.isin(known_by(folded, passage)[1].view(np.int64), np.array(shared, np.int64)))
-        return begin, begin + passage, hashed(folded, begin, begin + passage)
+def passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which hashes the filter holds."""
+    at = (hashes.view(np.int64) & (FILTER_BITS - 1))
+    return bits[at >> 6] >> (at & 63) & 1 > 0
 
-    return find
 
+def repeated_runs(text: str, words: int, passage: int, bits: np.ndarray) -> list[tuple[bool, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Runs of sentences, then runs of words, that may stand elsewhere: first, last plus one, and hashes.
 
-def _known_runs(passage: int):
-    """A pandas UDF from texts to the hashes that their runs of words are known by, once for each place."""
+    Runs of words that lie wholly in such sentences are left out, as these go by themselves.
+    """
+    _, folded, counts = sentences(text)
+    begin, end, hashes = runs(folded, counts, words)
+    hit = passes(hashes[0], bits)
+    begin, end, hashes = begin[hit], end[hit], [h[hit] for h in hashes]
+    every = b" ".join(folded).split()
+    found = np.flatnonzero(passes(known_by(every, passage)[1], bits))
+    open_words = np.zeros(len(every) + 1, np.int64)
+    np.add.at(open_words, counts[begin], 1)
+    np.add.at(open_words, counts[end], -1)
+    outside = np.concatenate([[0], np.cumsum(np.cumsum(open_words)[:-1] == 0)])
+    found = found[outside[found + passage] > outside[found]] if len(found) else found
+    return [(False, begin, end, hashes), (True, found, found + passage, hashed(every, found, found + passage))]
+
+
+def _hashes(words: int, passage: int):
+    """A mapInArrow function from texts to the hashes of their runs of sentences, and of those that runs of words are known by."""
 
-    @F.pandas_udf("array<long>")
-    def known(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            places, hashes = known_by((text or "").encode().translate(FOLD).split(), passage)
-            out.append(hashes[np.unique(places, return_index=True)[1]].view(np.int64))
-        return pd.Series(out, dtype=object)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches):
+            found = [np.zeros(0, np.uint64)]
+            for text in part.column(0).to_pylist():
+                _, folded, counts = sentences(text or "")
+                found.append(runs(folded, counts, words)[2][0])
+                places, hashes = known_by(b" ".join(folded).split(), passage)
+                found.append(hashes[np.unique(places, return_index=True)[1]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["run"])
 
-    return known
+    return scan
 
 
-def _runs_of(find):
-    """A mapInArrow function from (doc, text, id) and what else ``find`` needs to hashed runs."""
+def _places(words: int, passage: int, held):
+    """A mapInArrow function from (doc, text, id) to the runs that may stand elsewhere, with their places."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                parts = []
-                more = part.column(3).to_pylist() if part.num_columns > 3 else [None] * part.num_rows
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    begin, end, (run, again) = find(text or "", more[row])
-                    parts.append((np.full(len(begin), row), run.view(np.int64), (again >> np.uint64(32)).astype(np.uint32).view(np.int32), begin, end))
-                row, run, again, begin, end = (np.concatenate(c) for c in zip(*parts))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(run), pa.array(again), pa.array(begin.astype(np.int32)),
-                     pa.array(end.astype(np.int32)), part.column(2).take(pa.array(row))],
-                    names=["doc", "run", "again", "first", "stop", "id"])
+        bits = held.value
+        for part in portions(batches):
+            parts = []
+            for row, text in enumerate(part.column(1).to_pylist()):
+                for inside, begin, end, (run, again) in repeated_runs(text or "", words, passage, bits):
+                    parts.append((np.full(len(begin), row), run.view(np.int64), (again >> np.uint64(32)).astype(np.uint32).view(np.int32), begin, end, np.full(len(begin), inside)))
+            if not parts:
+                continue
+            row, run, again, begin, end, inside = (np.concatenate(c) for c in zip(*parts))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(row)), pa.array(run), pa.array(again), pa.array(begin.astype(np.int32)),
+                 pa.array(end.astype(np.int32)), pa.array(inside), part.column(2).take(pa.array(row))],
+                names=["doc", "run", "again", "first", "stop", "inside", "id"])
 
     return scan
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def keep_first(text: str | None, marks, passages=None) -> str | None:
     """The text without the marked sentences and words; a mark packs the first and the last plus one."""
     marks, passages = [[] if m is None else m for m in (marks, passages)]
@@ -168,22 +187,30 @@ def keep_first(text: str | None, marks, passages=None) -> str | None:
     return "".join([*kept, text[at:]]).rstrip()
 
 
-def later_places(found: DataFrame, apart: bool) -> DataFrame:
-    """``doc`` and its ``marks``: the places of runs that stand earlier too.
+def shared_bits(hashes: DataFrame) -> np.ndarray:
+    """The filter of the hashes that stand more than once."""
+    shared = hashes.groupBy("run").agg(F.count("*").alias("times")).filter("times > 1")
+    at = F.col("run").bitwiseAND(FILTER_BITS - 1)
+    words = shared.select(F.shiftright(at, 6).alias("word"), F.expr("shiftleft(1L, CAST(run & 63 AS INT))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS >> 6, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
 
-    With ``apart``, what a run shares with its own first occurrence stays.
+def later_places(found: DataFrame) -> DataFrame:
+    """``doc`` with the places of runs that stand earlier too: ``marks`` of sentences and ``passages`` of words.
+
+    What a run shares with its own first occurrence stays.
     """
-    # written, so that the join below stands alone and Spark can split the partition of a frequent run
-    repeated = write_once(found.groupBy("run", "again").agg(F.count("*").alias("times")).filter("times > 1").drop("times"))
     place = F.struct("id", "doc", "first")
-    places = write_once(found.join(repeated, ["run", "again"]).select("run", "again", "doc", "first", "stop", place.alias("place")))
-    original = places.groupBy("run", "again").agg(F.min("place").alias("original"))
-    later = places.join(original, ["run", "again"]).filter(~F.col("place").eqNullSafe(F.col("original")))
-    if apart:
-        own_end = F.when(F.col("original.doc") == F.col("doc"), F.col("original.first") + F.col("stop") - F.col("first"))
-        later = later.withColumn("first", F.greatest("first", own_end)).filter("first < stop")
-    packed = (F.shiftleft(F.col("first").cast("long"), 32) + F.col("stop")).alias("mark")
-    return later.select("doc", packed).groupBy("doc").agg(F.collect_set("mark").alias("marks"))
+    # written, so that the join below stands alone and Spark can split the partition of a frequent run
+    original = write_once(found.groupBy("run", "again").agg(F.count("*").alias("times"), F.min(place).alias("original")).filter("times > 1").drop("times"))
+    later = found.join(original, ["run", "again"]).filter(~place.eqNullSafe(F.col("original")))
+    own_end = F.when(F.col("original.doc") == F.col("doc"), F.col("original.first") + F.col("stop") - F.col("first"))
+    later = later.withColumn("first", F.greatest("first", own_end)).filter("first < stop")
+    mark = F.shiftleft(F.col("first").cast("long"), 32) + F.col("stop")
+    return later.groupBy("doc").agg(F.collect_set(F.when(~F.col("inside"), mark)).alias("marks"), F.collect_set(F.when(F.col("inside"), mark)).alias("passages"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 25, passage: int = 50) -> DataFrame:
@@ -205,18 +232,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keyed = docs.withColumn(key, F.xxhash64(identity, column))
     kind = docs.schema[doc_id].dataType.simpleString()
     texts = keyed.select(F.col(key).alias("doc"), column.alias("text"), identity.alias("id"))
-    by_sentence = later_places(write_once(texts.mapInArrow(_runs_of(sentence_runs(words)), RUNS + kind)), apart=False)
-
-    known = write_once(texts.select("doc", F.explode(_known_runs(passage)("text")).alias("run")))
-    shared = write_once(known.groupBy("run").agg(F.count("*").alias("times")).filter("times > 1").select("run"))
-    wanted = known.join(shared, "run").groupBy("doc").agg(F.collect_set("run").alias("shared"))
-    searched = texts.join(wanted, "doc").select("doc", "text", "id", "shared")
-    by_word = later_places(write_once(searched.mapInArrow(_runs_of(word_runs(passage)), RUNS + kind)), apart=True)
+    bits = docs.sparkSession.sparkContext.broadcast(shared_bits(texts.select("text").mapInArrow(_hashes(words, passage), "run long")))
+    later = later_places(write_once(texts.mapInArrow(_places(words, passage, bits), RUNS + kind)))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, marked: pd.Series, words_marked: pd.Series) -> pd.Series:
         return pd.Series([keep_first(*row) for row in zip(texts, marked, words_marked)], dtype=object)
 
-    joined = keyed.join(by_sentence.toDF(key, marks), key, "left").join(by_word.toDF(key, passages), key, "left")
-    cleaned = F.when(F.col(marks).isNull() & F.col(passages).isNull(), column).otherwise(cut(column, F.col(marks), F.col(passages)))
+    joined = keyed.join(later.toDF(key, marks, passages), key, "left")
+    cleaned = F.when(F.col(marks).isNull(), column).otherwise(cut(column, F.col(marks), F.col(passages)))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in columns])

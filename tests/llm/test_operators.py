@@ -244,3 +244,9 @@ def test_top_k_equals_brute_force(spark):
     found = search(table, table.filter(F.col("vec_id") % 25 == 0), block=5)
     assert sorted(map(tuple, found.collect())) == want
     assert search(table, table.limit(0)).count() == 0
+
+
+def test_first_of_many_equal_sentences_stays(spark):
+    # 40 equal sentences of five words: the first run of 25 words is the original, the rest repeats it
+    rows = remove_repeats(frame(spark, ["One two three four five. " * 40])).collect()
+    assert rows[0].text == ("One two three four five. " * 5).rstrip()

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from .columns import with_row_id, write_once
 from .decontaminate import FOLD, WORD
 
 #: A sentence ends at a line end or at white space after . ! or ?, which stay with it.
-SENTENCES = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+SENTENCES = re.compile(rb"[.!?\n](?:(?<=\n)\s*|\s+)")
 #: Odd multipliers of the run hashes and their inverses modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Signs and white space after a word, which go with it.
@@ -41,63 +42,66 @@ RUNS = "doc long, run long, again int, first int, stop int, inside boolean, id "
 FILTER_BITS = 1 << 26
 
 
-def sentences(text: str) -> tuple[list[int], list[bytes], np.ndarray]:
-    """Where each sentence starts (and the text's end), its folded words, and running word counts.
+def sentences(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The folded words of a text, where each sentence starts (and the text's end), and running word counts.
 
     Signs without words belong to the sentence before them.
     """
-    starts, folded, counts = [], [], [0]
-    at = 0
-    for cut in [*(m.end() for m in SENTENCES.finditer(text)), len(text)]:
-        words = text[at:cut].encode().translate(FOLD).split()
-        if words:
-            starts.append(at if starts else 0)
-            folded.append(b" ".join(words))
-            counts.append(counts[-1] + len(words))
-        at = cut
-    return [*starts, len(text)], folded, np.array(counts)
-
-
-def powers(base: int, count: int) -> np.ndarray:
+    folded = text.translate(FOLD)
+    data = np.frombuffer(folded, np.uint8) != 0x20
+    begins = np.flatnonzero(data & ~np.concatenate([[False], data[:-1]])[: len(data)])
+    cuts = np.array([0, *(m.end() for m in SENTENCES.finditer(text)), len(text)])
+    before = np.searchsorted(begins, cuts)
+    last = np.flatnonzero(np.concatenate([before[1:] != before[:-1], [True]]))
+    starts = cuts[last]
+    starts[0] = 0
+    return folded.split(), starts, before[last]
+
+
+@lru_cache(maxsize=4)
+def powers(base: int, size: int) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return np.cumprod(np.array([1] + [base] * count, np.uint64), dtype=np.uint64)
+        return np.cumprod(np.array([1] + [base] * (size - 1), np.uint64), dtype=np.uint64)
 
 
-def runs(folded: list[bytes], counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """First and last-plus-one sentence of each run, and two hashes of its words."""
+class WordHashes:
+    """Hashes of any runs of a text's words: sums of hash * base^position, shifted back to position 0."""
+
+    def __init__(self, words: list[bytes]):
+        from xxhash import xxh3_64_intdigest
+
+        self.hashes, self.size = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), 1 << max(14, len(words).bit_length())
+        self.sums: dict[int, np.ndarray] = {}
+
+    def runs(self, begin: np.ndarray, end: np.ndarray, base: int = BASES[0]) -> np.ndarray:
+        if base not in self.sums:
+            self.sums[base] = np.concatenate([[np.uint64(0)], np.cumsum(self.hashes * powers(base, self.size)[: len(self.hashes)], dtype=np.uint64)])
+        sums = self.sums[base]
+        mixed = (sums[end] - sums[begin]) * powers(pow(base, -1, 1 << 64), self.size)[begin]
+        return mixed ^ (mixed >> np.uint64(32))
+
+
+def runs(counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-plus-one sentence of each run that just reaches so many words."""
     if counts[-1] < words:
-        return np.zeros(0, int), np.zeros(0, int), [np.zeros(0, np.uint64)] * 2
+        return np.zeros(0, int), np.zeros(0, int)
     stop = np.searchsorted(counts, counts + words, "left")
     first = np.searchsorted(counts, counts - words, "right") - 1
     ahead, back = np.flatnonzero(stop < len(counts)), np.flatnonzero(first >= 0)
     pairs = np.unique(np.concatenate([ahead * len(counts) + stop[ahead], first[back] * len(counts) + back]))
-    begin, end = pairs // len(counts), pairs % len(counts)
-    return begin, end, hashed(folded, begin, end)
-
-
-def hashed(folded: list[bytes], begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-    """Two hashes of each run of parts."""
-    from xxhash import xxh3_64_intdigest
-
-    hashes = np.fromiter(map(xxh3_64_intdigest, folded), np.uint64, len(folded))
-    found = []
-    with np.errstate(over="ignore"):
-        for base in BASES:  # sums of hash * base^position, shifted back to position 0
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(base, len(folded) - 1), dtype=np.uint64)])
-            found.append((sums[end] - sums[begin]) * powers(pow(base, -1, 1 << 64), len(folded))[begin])
-    return found
+    return pairs // len(counts), pairs % len(counts)
 
 
-def known_by(folded: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
+def known_by(hashes: WordHashes, passage: int) -> tuple[np.ndarray, np.ndarray]:
     """For each run of ``passage`` words: the place and hash of the half as long run inside it that it is known by."""
     half = passage // 2
-    if len(folded) < passage:
+    if len(hashes.hashes) < passage:
         return np.zeros(0, int), np.zeros(0, np.uint64)
-    at = np.arange(len(folded) - half + 1)
-    hashes = hashed(folded, at, at + half)[0]
-    chosen = np.lib.stride_tricks.sliding_window_view(hashes, passage - half + 1).argmin(1)
+    at = np.arange(len(hashes.hashes) - half + 1)
+    halves = hashes.runs(at, at + half)
+    chosen = np.lib.stride_tricks.sliding_window_view(halves, passage - half + 1).argmin(1)
     chosen += np.arange(len(chosen))
-    return chosen, hashes[chosen]
+    return chosen, halves[chosen]
 
 
 def passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -111,18 +115,19 @@ def repeated_runs(text: str, words: int, passage: int, bits: np.ndarray) -> list
 
     Runs of words that lie wholly in such sentences are left out, as these go by themselves.
     """
-    _, folded, counts = sentences(text)
-    begin, end, hashes = runs(folded, counts, words)
-    hit = passes(hashes[0], bits)
-    begin, end, hashes = begin[hit], end[hit], [h[hit] for h in hashes]
-    every = b" ".join(folded).split()
-    found = np.flatnonzero(passes(known_by(every, passage)[1], bits))
-    open_words = np.zeros(len(every) + 1, np.int64)
-    np.add.at(open_words, counts[begin], 1)
-    np.add.at(open_words, counts[end], -1)
-    outside = np.concatenate([[0], np.cumsum(np.cumsum(open_words)[:-1] == 0)])
-    found = found[outside[found + passage] > outside[found]] if len(found) else found
-    return [(False, begin, end, hashes), (True, found, found + passage, hashed(every, found, found + passage))]
+    every, _, counts = sentences(text.encode())
+    hashes = WordHashes(every)
+    begin, end = runs(counts, words)
+    hit = passes(hashes.runs(counts[begin], counts[end]), bits)
+    begin, end = begin[hit], end[hit]
+    found = np.flatnonzero(passes(known_by(hashes, passage)[1], bits))
+    covered = np.zeros(len(every) + 1, np.int64)
+    np.add.at(covered, counts[begin], 1)
+    np.add.at(covered, counts[end], -1)
+    outside = np.concatenate([[0], np.cumsum(np.cumsum(covered)[:-1] == 0)])
+    found = found[outside[found + passage] > outside[found]]
+    both = lambda first, stop: [hashes.runs(first, stop, base) for base in BASES]
+    return [(False, begin, end, both(counts[begin], counts[end])), (True, found, found + passage, both(found, found + passage))]
 
 
 def _hashes(words: int, passage: int):
@@ -132,9 +137,11 @@ def _hashes(words: int, passage: int):
         for part in portions(batches):
             found = [np.zeros(0, np.uint64)]
             for text in part.column(0).to_pylist():
-                _, folded, counts = sentences(text or "")
-                found.append(runs(folded, counts, words)[2][0])
-                places, hashes = known_by(b" ".join(folded).split(), passage)
+                every, _, counts = sentences((text or "").encode())
+                own = WordHashes(every)
+                begin, end = runs(counts, words)
+                found.append(own.runs(counts[begin], counts[end]))
+                places, hashes = known_by(own, passage)
                 found.append(hashes[np.unique(places, return_index=True)[1]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["run"])
 
@@ -175,7 +182,10 @@ def keep_first(text: str | None, marks, passages=None) -> str | None:
         return text
     cuts = []
     if len(marks):
-        starts, _, _ = sentences(text)
+        raw = text.encode()
+        starts = sentences(raw)[1].tolist()
+        if len(raw) != len(text):  # from bytes to characters
+            starts = [len(raw[:at].decode()) for at in starts]
         cuts += [(starts[m >> 32], starts[m & 0xFFFFFFFF]) for m in marks]
     if len(passages):
         places = [m.span() for m in WORD.finditer(text)]

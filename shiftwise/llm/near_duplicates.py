@@ -21,7 +21,8 @@ such pairs).
   again under bands, several new coordinates that must all agree.  Bands are so
   many that a pair of similarity 0.8 shares none once in 40 million cases.
   Nodes whose lists are long again get longer bands; the longest bands' lists
-  are compared in full.
+  are compared in full.  A set of which too few shingles stand in any other
+  unsettled set has no partner and is left out first; bands are posted in parts.
 
 Each candidate pair that agrees in enough coordinates is confirmed on its full
 sets.  Groups are the connected components of the confirmed links.
@@ -35,12 +36,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import put, spread, with_row_id, write_once
+from .repeated_spans import passes, shared_bits
 
 COORDINATES, MATCHES = 32, 12
 #: Posting lists up to this length are compared in full; longer ones have so many heads.
 SHORT_LIST, HEADS = 12, 3
-#: Coordinates in a band, and number of bands.
-BANDS = ((4, 34), (8, 96), (12, 247))
+#: Coordinates in a band, number of bands in a part, and number of parts.
+BANDS = ((4, 34, 1), (8, 48, 2), (12, 62, 4))
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -97,12 +99,12 @@ def signatures(size: int):
     return sign
 
 
-def bands(size: int, count: int):
-    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates."""
+def bands(size: int, count: int, part: int = 0):
+    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates, others for each part."""
 
     @F.pandas_udf("array<long>")
     def band(sets: pd.Series) -> pd.Series:
-        factors, mixers = multipliers(size * count, 100 + size), multipliers(size, 200 + size)
+        factors, mixers = multipliers(size * count, 100 + size + 1000 * part), multipliers(size, 200 + size)
         own = np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         out = []
         for packed in sets:
@@ -210,6 +212,26 @@ def unsettled(rows: DataFrame, longer_than: int) -> DataFrame:
     return write_once(rows.join(divided(rows, longer_than), "value", "left_semi").select("node").distinct())
 
 
+def partnered(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``rest`` that can have a partner there: ``percent`` of their hashes stand in other sets of ``rest`` too.
+
+    The filter of shared hashes has a fixed size; a crowded one keeps more nodes and loses none.
+    """
+
+    @F.pandas_udf("array<long>")
+    def hashes(packed: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(p, np.int64) for p in packed], dtype=object)
+
+    held = write_once(sets.join(rest, "node", "left_semi"))
+    bits = held.sparkSession.sparkContext.broadcast(shared_bits(held.select(F.explode(hashes("hashes")).alias("run"))))
+
+    @F.pandas_udf("boolean")
+    def enough(packed: pd.Series) -> pd.Series:
+        return pd.Series([100 * int(passes(np.frombuffer(p, np.uint64), bits.value).sum()) >= percent * (len(p) // 8) for p in packed], dtype=bool)
+
+    return write_once(held.filter(enough("hashes")).select("node"))
+
+
 def banded_pairs(rows: DataFrame, nodes: DataFrame, longest: int | None) -> DataFrame:
     """Pairs of different components under one band that agree in enough coordinates; lists over ``longest`` are left out."""
     lists = divided(rows, 1)
@@ -274,17 +296,21 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         labels = components(links)
 
     rest = unsettled(with_component(posted, labels), SHORT_LIST)
-    for size, count in BANDS:
-        if rest.isEmpty():
+    for size, count, parts in BANDS:
+        if rest.isEmpty() or (rest := partnered(rest, sets, percent)).isEmpty():
             break
-        banded = write_once(sets.join(rest, "node", "left_semi").select("node", F.explode(bands(size, count)("hashes")).alias("value")))
-        longest = None if size == BANDS[-1][0] else SHORT_LIST
-        found = confirm(banded_pairs(with_component(banded, labels), nodes, longest), nodes, sets, percent)
-        if not found.filter("linked").isEmpty():
-            links = links.union(link(found))
-            labels = components(links)
+        longest, crowded = None if size == BANDS[-1][0] else SHORT_LIST, None
+        for part in range(parts):
+            banded = write_once(sets.join(rest, "node", "left_semi").select("node", F.explode(bands(size, count, part)("hashes")).alias("value")))
+            found = confirm(banded_pairs(with_component(banded, labels), nodes, longest), nodes, sets, percent)
+            if not found.filter("linked").isEmpty():
+                links = links.union(link(found))
+                labels = components(links)
+            if longest:
+                more = unsettled(with_component(banded, labels), longest)
+                crowded = crowded.union(more) if crowded else more
         if longest:
-            rest = unsettled(with_component(banded, labels), longest)
+            rest = crowded.distinct()
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("least").alias("smallest"))
     groups = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("smallest", "least").alias("smallest"))

@@ -24,6 +24,10 @@ from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
 
 
+#: Stands for the end of a range without one.
+OPEN_END = dt.date(9999, 12, 31)
+
+
 def authorised(assignments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Assignment rows that can cover a day: authorised, range not backwards."""
     return assignments.filter(
@@ -146,7 +150,7 @@ def _merged_ranges(assignments: DataFrame, policy: Policy) -> DataFrame:
     A NULL end is open.  Merging first bounds the rows each employee brings to
     the overlap join by the number of separate spans, not raw history rows.
     """
-    far = F.lit(dt.date(9999, 12, 31))
+    far = F.lit(OPEN_END)
     rows = authorised(assignments, policy).select(
         "employee_code", "org_unit", "valid_from", F.coalesce("valid_to", far).alias("valid_to")
     ).distinct()
@@ -179,6 +183,25 @@ def overlapping_assignments(assignments: DataFrame, policy: Policy = DEFAULT_POL
     ).agg(F.min(F.greatest("a.valid_from", "b.valid_from")).alias("overlap_from"))
 
 
+def assignment_timeline(assignments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Periods of each employee that never overlap, each with the org units that cover it.
+
+    Merged ranges of one org unit neither overlap nor touch, so wherever one
+    starts or ends the set of units changes, and a period lasts from one such
+    day to the next.
+    """
+    spans = _merged_ranges(assignments, policy).select("employee_code", "org_unit", "valid_from", "valid_to")
+    after = F.when(F.col("valid_to") < F.lit(OPEN_END), F.date_add("valid_to", 1))
+    cuts = spans.select("employee_code", F.explode(F.array("valid_from", after)).alias("cut")).filter("cut IS NOT NULL").distinct()
+    last = F.date_sub(F.lead("cut").over(Window.partitionBy("employee_code").orderBy("cut")), 1)
+    covers = (F.col("c.employee_code") == F.col("s.employee_code")) & F.col("c.cut").between(F.col("s.valid_from"), F.col("s.valid_to"))
+    return (
+        cuts.withColumn("last", last).alias("c").join(spans.alias("s"), covers)
+        .groupBy("c.employee_code", F.col("c.cut").alias("valid_from"), F.col("c.last").alias("valid_to"))
+        .agg(F.array_sort(F.collect_set("s.org_unit")).alias("org_units"))
+    )
+
+
 def backward_assignment_ranges(assignments: DataFrame) -> DataFrame:
     """Assignment rows whose end date is before their start date; they never match."""
     return assignments.filter(

@@ -886,3 +886,96 @@ FROM failure_log
 """
 REPLAY_ROWS_SQL = f"SELECT * FROM ({PUNCH_ROWS_SQL.replace('FROM punches', f'FROM ({CORRECTED_ROWS_SQL})')}) WHERE error_id IS NULL"
 REPLAY_FAILED_BATCHES_SQL = upsert_sql(days_sql(REPLAY_ROWS_SQL), "replay", RUN_DATE)
+
+# Everyone present is counted at each arrival, where any peak lies.
+PEAK_OCCUPANCY_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT org_unit, employee_code, in_ts, out_ts,
+         CAST(unnest(generate_series(date_trunc('day', in_ts), date_trunc('day', out_ts), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM ({SHIFT_DAY_TIMESHEET_SQL})
+), i AS (SELECT DISTINCT org_unit, day, greatest(in_ts, CAST(day AS TIMESTAMP)) AS ts FROM e),
+n AS (
+  SELECT i.org_unit, i.day, i.ts, count(DISTINCT e.employee_code) AS present
+  FROM i JOIN e ON e.org_unit = i.org_unit AND e.day = i.day AND i.ts BETWEEN e.in_ts AND e.out_ts GROUP BY ALL
+), r AS (SELECT *, row_number() OVER (PARTITION BY org_unit, day ORDER BY present DESC, ts) AS rn FROM n)
+SELECT r.org_unit, r.day, r.present AS peak, r.ts AS peak_ts,
+       (SELECT count(DISTINCT employee_code) FROM e WHERE e.org_unit = r.org_unit AND e.day = r.day) AS staff
+FROM r WHERE rn = 1
+"""
+
+SHORT_REST_PERIODS_SQL = f"""
+WITH p AS (SELECT DISTINCT employee_code AS e, in_ts AS a, out_ts AS b FROM ({SHIFT_DAY_TIMESHEET_SQL}) WHERE out_ts > in_ts),
+r AS (
+  SELECT x.e, x.b, min(y.a) AS next FROM (SELECT DISTINCT e, b FROM p) x JOIN p y ON y.e = x.e AND y.a > x.b
+  WHERE NOT EXISTS (SELECT 1 FROM p z WHERE z.e = x.e AND z.a <= x.b AND z.b > x.b) GROUP BY ALL
+)
+SELECT e AS employee_code, b AS rest_start, next AS rest_end, CAST(trunc((epoch(next) - epoch(b)) / 60) AS INT) AS rest_min
+FROM r WHERE epoch(next) - epoch(b) < 39600
+"""
+
+LIKELY_BADGE_OWNERS_SQL = f"""
+WITH d AS (SELECT DISTINCT employee_code AS e, work_date AS w FROM ({PUNCH_ROWS_SQL}) WHERE error_id IS NULL AND employee_code IS NOT NULL),
+c AS (SELECT DISTINCT employee_code AS c FROM assignments),
+u AS (SELECT DISTINCT e FROM d WHERE e NOT IN (SELECT c FROM c))
+SELECT u.e AS employee_code, c.c AS candidate_code, count(d.w) AS days,
+       count(d.w) FILTER (WHERE NOT EXISTS (SELECT 1 FROM d b WHERE b.e = c.c AND b.w = d.w)) AS free_days
+FROM u JOIN c ON levenshtein(u.e, c.c) = 1 JOIN d ON d.e = u.e GROUP BY ALL
+"""
+
+ASSIGNMENT_TIMELINE_SQL = """
+WITH a AS (
+  SELECT employee_code AS e, org_unit AS o, valid_from AS f, coalesce(valid_to, DATE '9999-12-31') AS t
+  FROM assignments WHERE auth_status = 'A' AND (valid_to IS NULL OR valid_to >= valid_from)
+), c AS (SELECT e, f AS c FROM a UNION SELECT e, CAST(t + INTERVAL 1 DAY AS DATE) FROM a WHERE t < DATE '9999-12-31'),
+s AS (SELECT e, c, lead(c) OVER (PARTITION BY e ORDER BY c) AS stop FROM c),
+l AS (
+  SELECT s.e, s.c, s.stop, list_sort(list(DISTINCT a.o)) AS units FROM s JOIN a ON a.e = s.e AND s.c BETWEEN a.f AND a.t GROUP BY ALL
+), g AS (
+  SELECT *, CASE WHEN lag(stop) OVER w = c AND lag(units) OVER w = units THEN 0 ELSE 1 END AS opens FROM l WINDOW w AS (PARTITION BY e ORDER BY c)
+), h AS (SELECT *, sum(opens) OVER (PARTITION BY e ORDER BY c) AS run FROM g)
+SELECT e AS employee_code, min(c) AS valid_from,
+       CASE WHEN NOT bool_or(stop IS NULL) THEN CAST(max(stop) - INTERVAL 1 DAY AS DATE) END AS valid_to, any_value(units) AS org_units
+FROM h GROUP BY e, run
+"""
+
+PAYROLL_ADJUSTMENTS_SQL = f"""
+WITH n AS ({MONTHLY_ATTENDANCE_SUMMARY_SQL.replace("FROM timesheet", f"FROM ({BUILD_TIMESHEET_SQL})")}), p AS ({MONTHLY_ATTENDANCE_SUMMARY_SQL})
+SELECT n.*, n.days - coalesce(p.days, 0) AS days_change, n.regular_total - coalesce(p.regular_total, 0) AS regular_change,
+       n.overtime_total - coalesce(p.overtime_total, 0) AS overtime_change
+FROM n LEFT JOIN p ON p.employee_code = n.employee_code AND p.org_unit = n.org_unit AND p.month = n.month
+"""
+
+REMEASURE_TIMESHEET_SQL = f"""
+WITH r AS (SELECT org_unit, employee_code, work_date, max(shift_code) AS code FROM roster GROUP BY ALL),
+o AS (
+  SELECT t.row_id, o.shift_code AS code, row_number() OVER (PARTITION BY t.row_id ORDER BY o.valid_from DESC, o.shift_code DESC NULLS LAST) AS rn
+  FROM timesheet t JOIN shift_overrides o ON o.org_unit = t.org_unit AND o.employee_code = t.employee_code AND t.work_date BETWEEN o.valid_from AND o.valid_to
+), x AS (
+  SELECT t.*, coalesce(CASE WHEN o.row_id IS NOT NULL THEN o.code ELSE r.code END, t.shift_code) AS code
+  FROM timesheet t LEFT JOIN r ON r.org_unit = t.org_unit AND r.employee_code = t.employee_code AND r.work_date = t.work_date
+  LEFT JOIN o ON o.row_id = t.row_id AND o.rn = 1
+), d AS (
+  SELECT x.*, x.work_date IN (SELECT holiday_date FROM holidays) AS hol, s.tolerance_min AS tol,
+         CASE WHEN s.start_time IS NOT NULL AND s.end_time IS NOT NULL THEN ({_tod("s.end_time")} - {_tod("s.start_time")}) // 60 END AS len,
+         CASE WHEN s.org_unit IS NOT NULL THEN epoch(CAST(x.work_date AS TIMESTAMP)) + coalesce({_tod("s.start_time")}, 0) END AS s0,
+         CASE WHEN s.org_unit IS NOT NULL THEN epoch(CAST(x.work_date AS TIMESTAMP)) + coalesce({_tod("s.end_time")}, 0) END AS s1,
+         epoch(x.in_ts) AS i, epoch(x.out_ts) AS u
+  FROM x LEFT JOIN ({SHIFT_DEFS_SQL}) s ON s.org_unit = x.org_unit AND s.shift_code = x.code
+), m AS (
+  SELECT *, CAST(trunc((coalesce(u, i) - i) / 60) AS INT) AS worked,
+         CASE WHEN i > s0 + 60 * tol THEN CAST(trunc((i - s0) / 60) AS INT) END AS late,
+         CASE WHEN s1 < u - 60 * tol THEN CAST(trunc((s1 - u) / 60) AS INT) END AS early,
+         CASE WHEN i IS NULL AND u IS NULL AND code <> 'OFF' THEN 'EXAB' WHEN u IS NULL OR u = i THEN 'EXMO' WHEN i IS NULL THEN 'EXMI' ELSE 'EXOK' END AS status
+  FROM d
+), f AS (
+  SELECT *, CASE WHEN hol THEN 0 ELSE worked END AS regular,
+         CAST(CASE WHEN hol THEN worked WHEN worked > len THEN worked - len END AS DECIMAL(15,4)) AS overtime FROM m
+)
+SELECT row_id, org_unit, employee_code, work_date, code AS shift_code, regular AS regular_min, overtime AS overtime_min, late AS late_min,
+       early AS early_min, status AS exception_status,
+       EXISTS (SELECT 1 FROM assignments a WHERE a.auth_status = 'A' AND a.org_unit = f.org_unit AND a.employee_code = f.employee_code
+               AND f.work_date >= a.valid_from AND (a.valid_to IS NULL OR f.work_date <= a.valid_to)) AS authorised,
+       (code, regular, overtime, late, early, status) IS DISTINCT FROM
+       (shift_code, regular_min, overtime_min, late_min, early_min, exception_status) AS changed
+FROM f
+"""

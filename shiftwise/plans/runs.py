@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.operators import archive, history, register, shift_days
+from shiftwise.operators import archive, badges, history, occupancy, payroll, register, shift_days
 from shiftwise.operators import assignments as asg
 from shiftwise.operators import audits, measures, punches, reports, sessions, shifts, timesheet
 from shiftwise.operators.bounds import batch_bounds, day_span
@@ -21,6 +21,7 @@ from shiftwise.operators.bounds import prior_bounds as prior_bounds_op
 from shiftwise.plans.jobs import restated_rows
 from shiftwise.plans.materialize import materialize
 from shiftwise.plans.pipeline import batch_days, computed_file_days, day_keys, sequential_days, stored_on_dates
+from shiftwise.plans.remeasure import RECOMPUTED, remeasured_rows
 from shiftwise.plans.replay import replay_failed_batches as replay
 from shiftwise.policy import DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from shiftwise.schemas import DAY_KEY
@@ -625,3 +626,37 @@ def attendance_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One mark per employee and calendar day, month by month."""
     master = load_master_data(spark, tables_dir)
     return register.attendance_register(master["roster"], master["shift_overrides"], master["holidays"], master["timesheet"])
+
+
+def peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most people present at once per org unit and date, and when."""
+    return occupancy.peak_occupancy(shift_day_timesheet(spark, tables_dir)).select("org_unit", "day", "peak", "peak_ts", "staff")
+
+
+def short_rest_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rests of less than eleven hours between two presences of an employee."""
+    return occupancy.short_rest_periods(shift_day_timesheet(spark, tables_dir))
+
+
+def likely_badge_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assigned codes one character away from the badge codes that no assignment knows."""
+    staged = punches.stage_punches(punches.clean_rows(_punches(spark, tables_dir)))
+    return badges.likely_badge_owners(staged, read_table(spark, tables_dir, "assignments"))
+
+
+def assignment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of each employee that never overlap, with the org units that cover them."""
+    return asg.assignment_timeline(read_table(spark, tables_dir, "assignments"))
+
+
+def payroll_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals after all landed files, and what changed since the stored timesheet was paid."""
+    master = load_master_data(spark, tables_dir)
+    days = materialize(sequential_days(_punches(spark, tables_dir), master))
+    return payroll.payroll_adjustments(master["timesheet"], payroll.monthly_changes(master["timesheet"], days))
+
+
+def remeasure_timesheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days recomputed from their own times under today's master data."""
+    rows = remeasured_rows(load_master_data(spark, tables_dir))
+    return rows.select("row_id", *DAY_KEY, *RECOMPUTED, "authorised", "changed")

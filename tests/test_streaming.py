@@ -67,9 +67,9 @@ def test_live_headcount_survives_restarts(spark, small_dir, tmp_path):
     landing, state, ckpt = (str(tmp_path / p) for p in ("landing", "state", "ckpt"))
     for names in _rounds(punches, 2):
         _land(punches, landing, names)
-        streaming_daily_headcount(spark, landing, small_dir, state, ckpt)
-    streaming_daily_headcount(spark, landing, small_dir, state, ckpt)
-    got = normalise(live_headcount(spark, state).collect())
+        streaming_daily_headcount(spark, landing, state, ckpt)
+    streaming_daily_headcount(spark, landing, state, ckpt)
+    got = normalise(live_headcount(spark, state, read_table(spark, small_dir, "assignments")).collect())
     matched = runs.match_assignments(spark, small_dir)
     want = normalise(
         matched.groupBy("org_unit", "work_date")
@@ -79,6 +79,21 @@ def test_live_headcount_survives_restarts(spark, small_dir, tmp_path):
     assert got == want
 
 
+def test_file_split_over_triggers_counts_whole_or_not_at_all(spark, tmp_path):
+    from tests.builders import master, punch, punches
+
+    landing, state, ckpt = (str(tmp_path / p) for p in ("landing", "state", "ckpt"))
+    assignments = master(spark)["assignments"]
+    # made-up rows: one file is clean, the other's bad row lands last
+    parts = [[punch("08:00:00", file="bad.csv"), punch("08:00:00", file="good.csv")], [punch("17:00:00", file="good.csv")], [punch("5 pm", file="bad.csv")]]
+    seen = []
+    for rows in parts:
+        punches(spark, rows).write.mode("append").parquet(landing)
+        streaming_daily_headcount(spark, landing, state, ckpt)
+        seen.append([(r.present, r.punches) for r in live_headcount(spark, state, assignments).collect()])
+    assert seen == [[(1, 2)], [(1, 3)], [(1, 2)]]
+
+
 def test_csv_landing_and_a_very_late_punch(spark, tmp_path):
     import datetime as dt
 

@@ -42,7 +42,7 @@ COORDINATES, MATCHES = 32, 12
 #: Posting lists up to this length are compared in full; longer ones have so many heads.
 SHORT_LIST, HEADS = 12, 3
 #: Coordinates in a band, number of bands in a part, and number of parts.
-BANDS = ((4, 34, 1), (8, 48, 2), (12, 62, 4))
+BANDS = ((4, 34, 1), (8, 96, 1), (12, 124, 2))
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:

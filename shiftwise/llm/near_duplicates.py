@@ -20,9 +20,11 @@ such pairs).
   any head.  Nodes of long lists that still hold several components are posted
   again under bands, several new coordinates that must all agree.  Bands are so
   many that a pair of similarity 0.8 shares none once in 40 million cases.
+  Of each pair under a band, one end is outside the list's main component, and
+  one bit of each coordinate must agree often enough.
   Nodes whose lists are long again get longer bands; the longest bands' lists
-  are compared in full.  A set of which too few shingles stand in any other
-  unsettled set has no partner and is left out first; bands are posted in parts.
+  are compared in full.  A set with too many shingles that no other unsettled
+  set has is left out first, as it has no partner; bands are posted in parts.
 
 Each candidate pair that agrees in enough coordinates is confirmed on its full
 sets.  Groups are the connected components of the confirmed links.
@@ -30,6 +32,8 @@ sets.  Groups are the connected components of the confirmed links.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -100,18 +104,22 @@ def signatures(size: int):
 
 
 def bands(size: int, count: int, part: int = 0):
-    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates, others for each part."""
+    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates, others for each part.
 
-    @F.pandas_udf("array<long>")
-    def band(sets: pd.Series) -> pd.Series:
+    Also gives ``bits``, the lowest bit of each coordinate in words of 64 (a last word that is not full is left out).
+    """
+
+    @F.pandas_udf("bands array<long>, bits array<long>")
+    def band(sets: pd.Series) -> pd.DataFrame:
         factors, mixers = multipliers(size * count, 100 + size + 1000 * part), multipliers(size, 200 + size)
         own = np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         out = []
         for packed in sets:
-            values = signature(np.frombuffer(packed, np.uint64), factors).astype(np.uint64).reshape(count, size)
+            values = signature(np.frombuffer(packed, np.uint64), factors).astype(np.uint64)
+            bits = np.packbits((values[: len(values) // 64 * 64] & np.uint64(1)).astype(np.uint8)).view(np.int64)
             with np.errstate(over="ignore"):
-                out.append(((values * mixers).sum(1, dtype=np.uint64) + own).view(np.int64))
-        return pd.Series(out, dtype=object)
+                out.append((((values.reshape(count, size) * mixers).sum(1, dtype=np.uint64) + own).view(np.int64), bits))
+        return pd.DataFrame(out, columns=["bands", "bits"])
 
     return band
 
@@ -127,11 +135,11 @@ def compared(percent: int):
     def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
-            common = np.isin(a, b, assume_unique=True)
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            common = b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a  # both are sorted
             both = int(common.sum())
             every = len(a) + len(b) - both
-            out.append((100 * both >= percent * every, both, a[~common] if 10 * both >= 6 * every else []))
+            out.append((100 * both >= percent * every, both, a[~common].view(np.int64) if 10 * both >= 6 * every else []))
         return pd.DataFrame(out, columns=["linked", "shared", "added"])
 
     return compare
@@ -142,6 +150,16 @@ def matches(left: Column, right: Column) -> Column:
     return F.size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same))
 
 
+def differing(words: int, percent: int) -> tuple[Column, int]:
+    """In how many of their bits two sets differ, and the most for sets of that similarity.
+
+    A bit differs with half the odds of its coordinate; the bound is six deviations above the mean.
+    """
+    odds, count = (100 - percent) / 200, 64 * words
+    found = reduce(Column.__add__, [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("head_bits")[i])) for i in range(words)])
+    return found, int(odds * count + 6 * (odds * (1 - odds) * count) ** 0.5) + 1
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for the ends of links (a, b).
 
@@ -213,8 +231,11 @@ def unsettled(rows: DataFrame, longer_than: int) -> DataFrame:
 
 
 def partnered(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes of ``rest`` that can have a partner there: ``percent`` of their hashes stand in other sets of ``rest`` too.
+    """The nodes of ``rest`` that can have a partner there, with ``own`` and ``spare``.
 
+    ``own`` counts the hashes that no other set of ``rest`` has, ``spare`` how many hashes
+    can stand in only one of a node and its partner.  The own hashes of both do, so a node
+    stays if its own and the fewest own ones of any set of like size fit its ``spare``.
     The filter of shared hashes has a fixed size; a crowded one keeps more nodes and loses none.
     """
 
@@ -225,22 +246,36 @@ def partnered(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     held = write_once(sets.join(rest, "node", "left_semi"))
     bits = held.sparkSession.sparkContext.broadcast(shared_bits(held.select(F.explode(hashes("hashes")).alias("run"))))
 
-    @F.pandas_udf("boolean")
-    def enough(packed: pd.Series) -> pd.Series:
-        return pd.Series([100 * int(passes(np.frombuffer(p, np.uint64), bits.value).sum()) >= percent * (len(p) // 8) for p in packed], dtype=bool)
+    @F.pandas_udf("long")
+    def own(packed: pd.Series) -> pd.Series:
+        return pd.Series([len(p) // 8 - int(passes(np.frombuffer(p, np.uint64), bits.value).sum()) for p in packed], dtype="int64")
 
-    return write_once(held.filter(enough("hashes")).select("node"))
+    size = F.octet_length("hashes") / 8
+    # partners stand in the same or the next class of sizes
+    classes = F.floor(F.log(size) / float(np.log(100 / percent))) if percent < 100 else size.cast("long")
+    counted = write_once(held.select("node", own("hashes").alias("own"), size.cast("long").alias("size"), classes.alias("class")))
+    counted = counted.withColumn("spare", F.expr(f"(size - own) * {100 - percent} div {percent}"))
+    fewest = counted.groupBy("class").agg(F.min("own").alias("fewest"))
+    fewest = fewest.select(F.explode(F.array(*[F.col("class") + i for i in (-1, 0, 1)])).alias("class"), "fewest")
+    fewest = fewest.groupBy("class").agg(F.min("fewest").alias("fewest"))
+    return write_once(counted.join(fewest, "class").filter("own + fewest <= spare").select("node", "own", "spare"))
 
 
-def banded_pairs(rows: DataFrame, nodes: DataFrame, longest: int | None) -> DataFrame:
-    """Pairs of different components under one band that agree in enough coordinates; lists over ``longest`` are left out."""
-    lists = divided(rows, 1)
-    # seven bits of each coordinate: no pair is lost, and few are compared in vain
-    brief = nodes.select("node", F.transform("signature", lambda v: (v % 128).cast("tinyint")).alias("brief"))
-    listed = write_once(rows.join(lists if longest is None else lists.filter(F.col("size") <= longest), "value", "left_semi").join(brief, "node")
-                        .select("value", "node", "component", "brief"))
-    pairs = listed.join(listed.toDF("value", "head", "other", "head_brief"), "value").filter("node > head AND component <> other")
-    return pairs.filter(matches(F.col("brief"), F.col("head_brief")) >= MATCHES).select("node", "head", F.lit(False).alias("long"))
+def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int, longest: int | None) -> DataFrame:
+    """Pairs of different components under one band that can be alike; lists over ``longest`` are left out.
+
+    Their own hashes (see ``partnered``) fit what both can spare, and few of their ``bits`` differ.
+    One end of each pair is outside the list's main component, so its nodes never meet each other.
+    """
+    lists = rows.groupBy("value", "component").agg(F.count("*").alias("nodes")).groupBy("value").agg(
+        F.sum("nodes").alias("size"), F.count("*").alias("parts"), F.max(F.struct("nodes", "component"))["component"].alias("main"))
+    lists = lists.filter("parts > 1" if longest is None else f"parts > 1 AND size <= {longest}").select("value", "main")
+    listed = write_once(rows.join(lists, "value").join(sketches, "node").select("value", "node", "component", "own", "spare", "bits", "main"))
+    others = listed.drop("main").toDF("value", "head", "other", "head_own", "head_spare", "head_bits")
+    found, most = differing(words, percent)
+    pairs = listed.filter("component <> main").join(others, "value").filter("component <> other AND (node > head OR other = main)")
+    pairs = pairs.filter("own + head_own <= least(spare, head_spare)").filter(found <= most)
+    return pairs.select(F.greatest("node", "head").alias("node"), F.least("node", "head").alias("head"), F.lit(False).alias("long"))
 
 
 def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -301,8 +336,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             break
         longest, crowded = None if size == BANDS[-1][0] else SHORT_LIST, None
         for part in range(parts):
-            banded = write_once(sets.join(rest, "node", "left_semi").select("node", F.explode(bands(size, count, part)("hashes")).alias("value")))
-            found = confirm(banded_pairs(with_component(banded, labels), nodes, longest), nodes, sets, percent)
+            sketches = write_once(spread(sets.join(rest, "node"), "_banded", bands(size, count, part)("hashes")).drop("hashes"))
+            banded = sketches.select("node", F.explode("bands").alias("value"))
+            found = confirm(banded_pairs(with_component(banded, labels), sketches, size * count // 64, percent, longest), nodes, sets, percent)
             if not found.filter("linked").isEmpty():
                 links = links.union(link(found))
                 labels = components(links)

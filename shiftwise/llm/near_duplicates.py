@@ -278,12 +278,16 @@ def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int,
     return pairs.select(F.greatest("node", "head").alias("node"), F.least("node", "head").alias("head"), F.lit(False).alias("long"))
 
 
-def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that agree in enough coordinates, compared on their full sets."""
+def agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct pairs whose signatures agree in enough coordinates."""
     signed = nodes.select("node", "signature")
-    near = (pairs.groupBy("node", "head").agg(F.max("long").alias("long"))
+    return (pairs.groupBy("node", "head").agg(F.max("long").alias("long"))
             .join(signed, "node").join(signed.toDF("head", "head_signature"), "head")
             .filter(matches(F.col("signature"), F.col("head_signature")) >= MATCHES).select("node", "head", "long"))
+
+
+def confirm(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs compared on their full sets."""
     full = near.join(sets.toDF("node", "hashes"), "node").join(sets.toDF("head", "head_hashes"), "head")
     full = spread(full.select("node", "head", "long", "hashes", "head_hashes"), "_compared", compared(percent)("hashes", "head_hashes"))
     return write_once(full.select("node", "head", "linked", "shared", F.when(F.col("long"), F.col("added")).alias("added")))
@@ -319,13 +323,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = docs.select(column.alias("text")).join(rows.withColumnRenamed("text_key", "key"), F.xxhash64("text") == F.col("key"), "left_semi")
     sets = write_once(wanted.distinct().select(packed("text").alias("p")).select("p.node", "p.hashes").dropDuplicates(["node"]))
 
-    first = confirm(candidates(posted.withColumn("component", F.col("node"))), nodes, sets, percent)
+    first = confirm(agreeing(candidates(posted.withColumn("component", F.col("node"))), nodes), sets, percent)
     link = lambda confirmed: confirmed.filter("linked").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     labels = components(link(first))
 
     changed = with_component(changes(first), labels)
     again = candidates(write_once(changed), 3 * SHORT_LIST, 2 * HEADS)
-    second = confirm(again.join(first.select("node", "head"), ["node", "head"], "left_anti"), nodes, sets, percent)
+    second = confirm(agreeing(again.join(first.select("node", "head"), ["node", "head"], "left_anti"), nodes), sets, percent)
     links = link(first).union(link(second))
     if not second.filter("linked").isEmpty():
         labels = components(links)
@@ -334,11 +338,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     for size, count, parts in BANDS:
         if rest.isEmpty() or (rest := partnered(rest, sets, percent)).isEmpty():
             break
-        longest, crowded = None if size == BANDS[-1][0] else SHORT_LIST, None
+        longest, crowded, tried = None if size == BANDS[-1][0] else SHORT_LIST, None, None
         for part in range(parts):
             sketches = write_once(spread(sets.join(rest, "node"), "_banded", bands(size, count, part)("hashes")).drop("hashes"))
             banded = sketches.select("node", F.explode("bands").alias("value"))
-            found = confirm(banded_pairs(with_component(banded, labels), sketches, size * count // 64, percent, longest), nodes, sets, percent)
+            near = banded_pairs(with_component(banded, labels), sketches, size * count // 64, percent, longest).distinct()
+            found = confirm(near.join(tried, ["node", "head"], "left_anti") if tried else near, sets, percent)
+            tried = tried.union(found.select("node", "head")) if tried else found.select("node", "head")
             if not found.filter("linked").isEmpty():
                 links = links.union(link(found))
                 labels = components(links)

@@ -68,11 +68,13 @@ class DigestRules:
         self.lengths = data[at : at + 8 * lengths].view("<u8").tolist()
         at += 8 * lengths
         self.blocks, self.strings = data[at : at + count], data[at + count :]
+        self.longest = int(np.diff(self.ends, prepend=np.uint64(0)).max(initial=0))
 
     def fitting(self, host: str, path: str) -> list[str]:
         """Every string that a rule for this URL could be, longest first."""
-        labels = host.split(".") if host else []
-        hosts = [".".join(labels[i:]) for i in range(len(labels))]
+        # ends of the host that begin a label and are no longer than any rule
+        begins = range(max(0, len(host) - self.longest), len(host) + 1) if host else ()
+        hosts = [host[i:] for i in begins if i == 0 or host[i - 1] == "."]
         found = [h + path[:n] for h in hosts for n in self.lengths if n <= len(path)]
         return sorted(found, key=len, reverse=True)
 

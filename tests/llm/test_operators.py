@@ -73,6 +73,7 @@ def test_url_rules(spark):
         "http://example.net": ("example.net", "", None, "allow"),
         "http://notnet/": ("notnet", "/", None, "allow"),
         "http://a.org#/x": ("a.org", "", "org", "block"),
+        f"http://{'a.' * 200_000}net/": (f"{'a.' * 200_000}net", "/", "net/", "block"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }

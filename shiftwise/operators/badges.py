@@ -35,12 +35,15 @@ def likely_badge_owners(staged: DataFrame, assignments: DataFrame) -> DataFrame:
     ``staged`` are typed rows (``stage_punches``).  ``free_days`` counts the days
     without a punch of the candidate: the closer to ``days``, the likelier the
     owner.  Codes meet through an index of their texts with one character left
-    out, so no two lists of codes are compared pair by pair.
+    out, so no two lists of codes are compared pair by pair.  The index has some
+    twenty rows a code, which Spark does not foresee; the merge join keeps it
+    from being gathered in one place as a seemingly small list.
     """
     days = staged.filter("employee_code IS NOT NULL").select("employee_code", "work_date").distinct()
     assigned = assignments.select(F.col("employee_code").alias("candidate_code")).distinct()
     unknown = days.select("employee_code").distinct().join(assigned, F.col("employee_code") == F.col("candidate_code"), "left_anti")
-    pairs = _keys(unknown, "employee_code", -1, -2).join(_keys(assigned, "candidate_code", -2, -1), "key").select("employee_code", "candidate_code").distinct()
+    index = _keys(assigned, "candidate_code", -2, -1).hint("merge")
+    pairs = _keys(unknown, "employee_code", -1, -2).join(index, "key").select("employee_code", "candidate_code").distinct()
     used = days.filter("work_date IS NOT NULL")
     busy = used.select(F.col("employee_code").alias("candidate_code"), "work_date", F.lit(1).alias("busy"))
     return (

@@ -65,3 +65,18 @@ def test_other_landing_formats(spark, tmp_path):
     ).write.orc(str(tmp_path / "orc"))
     rows = read_punches(spark, str(tmp_path / "orc"), fmt="orc").collect()
     assert [(r.employee_code, r.file_name) for r in rows] == [("E000000008", "att_20260302_s000_102a.csv")]
+
+
+def test_badge_index_is_not_gathered(spark):
+    import datetime as dt
+    import re
+
+    from shiftwise import schemas
+    from shiftwise.operators.badges import likely_badge_owners
+
+    # Made-up codes: the index has many times the rows of the code list it comes from.
+    staged = spark.createDataFrame([("E13", dt.date(2026, 3, 2))], "employee_code string, work_date date")
+    assigned = spark.createDataFrame([(101, "E12", "A", dt.date(2026, 1, 1), None)], schemas.MASTER_TABLES["assignments"])
+    owners = likely_badge_owners(staged, assigned)
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[1\]: \[key#", _plan(owners))
+    assert [tuple(r) for r in owners.collect()] == [("E13", "E12", 1, 1)]

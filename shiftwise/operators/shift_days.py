@@ -10,35 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.functions import minutes_between, seconds_between
-from shiftwise.operators.assignments import authorised, day_coverage
+from shiftwise.functions import time_of_day_seconds, wall_seconds
+from shiftwise.functions.timecalc import int_div
+from shiftwise.operators.assignments import authorised, covered_days
 from shiftwise.operators.audits import file_date
 from shiftwise.operators.measures import add_measures, apply_holidays
-from shiftwise.operators.shifts import resolved_roster, shift_window
+from shiftwise.operators.shifts import resolved_roster, shift_definitions
+from shiftwise.plans.materialize import materialize
 from shiftwise.policy import DEFAULT_POLICY, Policy
 from shiftwise.schemas import DAY_KEY, EMPLOYEE_DAY
 
 #: A punch further than this from every shift stays on its calendar day.
 REACH_MINUTES = 240
+#: Calendar days in reach of a shift, counted from its own date: it can start just after midnight and end late the next day.
+DAYS_AFTER = (-1, 0, 1, 2)
 
 
-def planned_shifts(resolved: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Resolved roster days with a start and an end; an end not after the start is on the next day.
+def shift_times(resolved: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Resolved roster days with the window of their shift; an end not after the start is on the next day.
 
-    ``shift_min`` is the true length, also overnight.
+    ``shift_min`` is the true length, also overnight.  A shift without a start
+    or an end has no window: all its columns but the code are NULL.  Times of
+    day are read once per definition, not per roster day.
     """
-    timed = shift_window(resolved.select(*DAY_KEY, "shift_code"), shifts, policy).filter("shift_min IS NOT NULL")
-    end = F.col("shift_end_ts")
-    placed = timed.withColumn(
-        "shift_end_ts", F.when(end > F.col("shift_start_ts"), end).otherwise(F.timestamp_add("DAY", F.lit(1), end))
+    start, end = time_of_day_seconds("start_time"), time_of_day_seconds("end_time")
+    windows = shift_definitions(shifts, policy).filter("start_time IS NOT NULL AND end_time IS NOT NULL").select(
+        "org_unit", "shift_code", "tolerance_min", start.alias("from_s"), F.when(end > start, end).otherwise(end + 86400).alias("to_s")
+    ).filter("from_s IS NOT NULL AND to_s IS NOT NULL")
+    at = lambda seconds: F.timestamp_add("SECOND", F.col(seconds), F.col("work_date").cast("timestamp_ntz"))
+    return resolved.select(*DAY_KEY, "shift_code").join(windows, ["org_unit", "shift_code"], "left").select(
+        *DAY_KEY, "shift_code", at("from_s").alias("shift_start_ts"), at("to_s").alias("shift_end_ts"),
+        int_div(F.col("to_s") - F.col("from_s"), 60).cast("int").alias("shift_min"), "tolerance_min", "from_s", "to_s",
     )
-    return placed.withColumn("shift_min", minutes_between("shift_start_ts", "shift_end_ts"))
 
 
-def _distance(shift: Column, punch: Column) -> Column:
-    """Seconds from a punch to a shift; 0 from its start to its end."""
-    before, after = seconds_between(punch, shift["start"]), seconds_between(shift["end"], punch)
-    return F.greatest(before, after, F.lit(0).cast("bigint"))
+def planned_shifts(resolved: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The days of ``shift_times`` whose shift has a start and an end."""
+    return shift_times(resolved, shifts, policy).filter("shift_min IS NOT NULL")
+
+
+def _nearest_day() -> Column:
+    """Date of the nearest shift in reach of ``punch_s``, the earlier of two at one distance; NULL if none."""
+    def shift(i: int) -> Column:
+        start, end = F.col(f"start_{i}"), F.col(f"end_{i}")
+        away = F.greatest(start - F.col("punch_s"), F.col("punch_s") - end, F.lit(0).cast("bigint"))
+        day = F.date_add("work_date", -DAYS_AFTER[i])
+        return F.when(start.isNotNull() & (away <= REACH_MINUTES * 60), F.struct(away.alias("away"), start.alias("start"), day.alias("day")))
+
+    return F.least(*[shift(i) for i in range(len(DAYS_AFTER))])["day"]
 
 
 def shift_day_timesheet(
@@ -46,38 +65,35 @@ def shift_day_timesheet(
 ) -> DataFrame:
     """One row per org unit, employee and shift day with punches and an authorised assignment.
 
-    ``staged`` are typed rows (``stage_punches``).  The few shifts in reach of
-    a calendar day are gathered per employee, and each distinct punch picks the
-    nearest (the earlier of two at one distance), so punches are joined once on
-    employee and day and never paired with a whole roster.
+    ``staged`` are typed rows (``stage_punches``).  A roster has one shift per
+    day, so at most four are in reach of a calendar day; they stand side by side
+    in its row, and each punch picks the nearest.  Punches are joined once on
+    employee and day and never paired with a whole roster.  Typed punches and
+    the resolved roster are written once; as their files are far smaller than
+    their rows, merge joins keep Spark from gathering them in one place.
     """
-    resolved = resolved_roster(master["roster"], master["shift_overrides"])
+    resolved = materialize(resolved_roster(master["roster"], master["shift_overrides"]).select(*DAY_KEY, "shift_code"))
     shifts = planned_shifts(resolved, master["shifts"], policy)
-    moved = lambda minutes, ts: F.to_date(F.timestamp_add("MINUTE", F.lit(minutes), F.col(ts)))
-    reach = F.sequence(moved(-REACH_MINUTES, "shift_start_ts"), moved(REACH_MINUTES, "shift_end_ts"))
-    shift = F.struct(F.col("shift_start_ts").alias("start"), F.col("shift_end_ts").alias("end"), F.col("work_date").alias("day"))
-    near = (
-        shifts.select("org_unit", "employee_code", shift.alias("shift"), F.explode(reach).alias("work_date"))
-        .groupBy(*DAY_KEY).agg(F.collect_list("shift").alias("near"))
+    reach_s = REACH_MINUTES * 60
+    after = F.sequence(F.when(F.col("from_s") < reach_s, -1).otherwise(0), int_div(F.col("to_s") + reach_s, 86400).cast("int"))
+    midnight = F.unix_date("work_date").cast("bigint") * 86400
+    reached = shifts.select(
+        *DAY_KEY, (midnight + F.col("from_s")).alias("start"), (midnight + F.col("to_s")).alias("end"), F.explode(after).alias("after")
+    ).withColumn("work_date", F.date_add("work_date", F.col("after")))
+    near = reached.groupBy(*DAY_KEY).agg(
+        *[F.max(F.when(F.col("after") == n, F.col(c))).alias(f"{c}_{i}") for i, n in enumerate(DAYS_AFTER) for c in ("start", "end")]
     )
 
-    punches = staged.filter("employee_code IS NOT NULL AND punch_ts IS NOT NULL").select(*EMPLOYEE_DAY, "punch_ts").distinct()
+    punches = materialize(staged.filter("employee_code IS NOT NULL AND punch_ts IS NOT NULL").select(*EMPLOYEE_DAY, "punch_ts"))
     units = authorised(master["assignments"], policy).select("org_unit", "employee_code").distinct()
     days = punches.select(*EMPLOYEE_DAY).distinct().join(units, "employee_code").join(near, DAY_KEY, "left")
-
-    ranked = F.transform("near", lambda s: F.struct(_distance(s, F.col("punch_ts")).alias("away"), s["start"].alias("start"), s["day"].alias("day")))
-    nearest = F.array_min(F.filter(ranked, lambda s: s["away"] <= REACH_MINUTES * 60))
     booked = (
-        punches.join(days, EMPLOYEE_DAY)
-        .select("org_unit", "employee_code", F.coalesce(nearest["day"], F.col("work_date")).alias("work_date"), "punch_ts")
+        punches.withColumn("punch_s", wall_seconds("punch_ts")).join(days.hint("merge"), EMPLOYEE_DAY)
+        .select("org_unit", "employee_code", F.coalesce(_nearest_day(), F.col("work_date")).alias("work_date"), "punch_ts")
         .groupBy(*DAY_KEY).agg(F.min("punch_ts").alias("in_ts"), F.max("punch_ts").alias("out_ts"))
     )
-    covered = day_coverage(booked.select(*EMPLOYEE_DAY).distinct(), master["assignments"], policy).distinct()
-    rows = (
-        booked.join(covered, DAY_KEY, "left_semi")
-        .join(resolved.select(*DAY_KEY, "shift_code"), DAY_KEY, "left")
-        .join(shifts.drop("shift_code"), DAY_KEY, "left")
-    )
+    planned = shift_times(resolved, master["shifts"], policy).drop("from_s", "to_s")
+    rows = covered_days(booked, master["assignments"], policy).join(planned.hint("merge"), DAY_KEY, "left")
     return apply_holidays(add_measures(rows, policy), master["holidays"]).select(
         *DAY_KEY, "in_ts", "out_ts", "regular_min", "overtime_min", "late_min", "early_min", "shift_code", "exception_status"
     )

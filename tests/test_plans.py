@@ -80,3 +80,16 @@ def test_badge_index_is_not_gathered(spark):
     owners = likely_badge_owners(staged, assigned)
     assert re.search(r"SortMergeJoin.*\nLeft keys \[1\]: \[key#", _plan(owners))
     assert [tuple(r) for r in owners.collect()] == [("E13", "E12", 1, 1)]
+
+
+def test_shift_days_read_what_was_written_once(spark):
+    from shiftwise.operators.punches import stage_clean_punches
+    from shiftwise.operators.shift_days import shift_day_timesheet
+    from tests.builders import DAY, EMP, master, punch, punches
+
+    rows = punches(spark, [punch("08:00:00"), punch("17:00:00"), punch("17:00:00"), punch("8am")])
+    days = shift_day_timesheet(stage_clean_punches(rows), master(spark))
+    plan = _plan(days)
+    assert "attendance_time" not in plan and "collect_list" not in plan  # texts were read before, shifts are plain columns
+    assert [(r.work_date, r.in_ts.hour, r.out_ts.hour, r.shift_code) for r in days.collect()] == [(DAY, 8, 17, "GEN")]
+    assert days.first().employee_code == EMP

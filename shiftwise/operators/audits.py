@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import direction, punch_timestamp, work_date
-from shiftwise.plans.materialize import materialize
+from shiftwise.plans.materialize import dealt, materialize
 from shiftwise.policy import MAX_IO_FLAG_LENGTH
 
 FILE_DATE_PATTERN = r"att_([0-9]{8})"
@@ -25,11 +25,17 @@ def file_date(file_name: str = "file_name") -> F.Column:
 
 
 def duplicate_punches(punches: DataFrame) -> DataFrame:
-    """Punches of one badge at one instant recorded more than once."""
+    """Punches of one badge at one instant recorded more than once.
+
+    Nearly every punch is a group of its own, so grouping where the files are
+    read would save no shuffle and hold a whole file split in memory.  The rows
+    are dealt out first.
+    """
+    rows = punches.select("employee_code", punch_timestamp().alias("punch_ts"), "file_name").filter(
+        F.col("employee_code").isNotNull() & F.col("punch_ts").isNotNull()
+    )
     return (
-        punches.select("employee_code", punch_timestamp().alias("punch_ts"), "file_name")
-        .filter(F.col("employee_code").isNotNull() & F.col("punch_ts").isNotNull())
-        .groupBy("employee_code", "punch_ts")
+        dealt(rows, "employee_code", "punch_ts").groupBy("employee_code", "punch_ts")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
         .filter(F.col("copies") > 1)
     )

@@ -93,3 +93,8 @@ def test_shift_days_read_what_was_written_once(spark):
     assert "attendance_time" not in plan and "collect_list" not in plan  # texts were read before, shifts are plain columns
     assert [(r.work_date, r.in_ts.hour, r.out_ts.hour, r.shift_code) for r in days.collect()] == [(DAY, 8, 17, "GEN")]
     assert days.first().employee_code == EMP
+
+
+@pytest.mark.parametrize("name", ["duplicate_punches"])
+def test_small_groups_are_dealt_out_first(spark, small_dir, name):
+    assert "REPARTITION_BY_NUM" in _plan(getattr(runs, name)(spark, small_dir))

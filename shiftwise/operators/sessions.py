@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions import direction, parse_punches, punch_timestamp, seconds_between, wall_seconds
 from shiftwise.functions.timecalc import int_div
+from shiftwise.plans.materialize import dealt
 from shiftwise.schemas import DAY_KEY
 
 
@@ -71,13 +72,14 @@ def work_sessions(punches: DataFrame, gap_minutes: int = 240) -> DataFrame:
     only a bucket's first punch can start a session: it does when the latest
     punch of the earlier buckets is more than a gap before it, or there is
     none.  Each punch then belongs to the latest start at or before its bucket.
-    Raw rows only ever go through grouped aggregations (partial, map-side);
-    the one window runs over the per-(badge, bucket) summary, whose size is
+    A badge has few punches in a bucket, so raw rows are dealt out by badge and
+    bucket before they are grouped, which keeps the groups of a task few; the
+    one window runs over the per-(badge, bucket) summary, whose size is
     bounded by the calendar span, however many punches a badge carries.
     """
     gap_seconds = gap_minutes * 60
     rows = dated_punches(punches).withColumn("bucket", _bucket(F.col("punch_ts"), gap_seconds))
-    buckets = rows.groupBy("employee_code", "bucket").agg(
+    buckets = dealt(rows.drop("io_flag"), "employee_code", "bucket").groupBy("employee_code", "bucket").agg(
         F.min("punch_ts").alias("first_ts"), F.max("punch_ts").alias("last_ts"), F.count(F.lit(1)).alias("in_bucket")
     )
     earlier = Window.partitionBy("employee_code").orderBy("bucket").rowsBetween(

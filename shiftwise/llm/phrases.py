@@ -35,8 +35,8 @@ FOLD = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 #: What a byte is: part of a word, a blank between words, or the end of a piece that phrases do not cross.
 KIND = np.array([2 if b in b".,;:!?\n\v\f\r" else 1 if b in b" \t" else 0 for b in range(256)], np.uint8)
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
-#: Bytes of text worked on at a time, and words counted before a task passes its automata on.
-BLOCK, HELD = 1 << 20, 4_000_000
+#: Bytes of text worked on at a time, and labels held before a task passes its automata on.
+BLOCK, HELD = 1 << 20, 2_000_000
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bits of the filter of frequent pairs: its size is fixed, and a crowded one only prunes less.
 FILTER_BITS = 1 << 26
@@ -187,10 +187,14 @@ def _counted(ranges: int, frequent=None):
     with that filter, of longer runs, and the text of their words.
     """
 
-    def pairs(labels: np.ndarray, piece: np.ndarray) -> Counts:
+    def pairs(labels: np.ndarray, follows: np.ndarray) -> Counts:
+        """Words and pairs; ``follows`` marks the words that stand in the piece of the word before."""
         known, ids = np.unique(labels, return_inverse=True)
-        same = piece[1:] == piece[:-1]
-        codes, times = np.unique(np.concatenate([ids << 32, (ids[:-1] << 32 | ids[1:] + 1)[same]]), return_counts=True)
+        second = np.flatnonzero(follows)
+        codes = np.concatenate([ids << 32, ids[second - 1] << 32 | ids[second] + 1])
+        codes.sort()
+        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        times, codes = np.diff(first, append=len(codes)), codes[first]
         return Counts(np.stack([known[codes >> 32], np.concatenate([[np.uint64(0)], known])[codes & 0xFFFFFFFF]], 1), times, ready=True)
 
     def runs(labels: np.ndarray, piece: np.ndarray, bits: np.ndarray) -> tuple[Counts, np.ndarray]:
@@ -206,7 +210,7 @@ def _counted(ranges: int, frequent=None):
         from xxhash import xxh3_64_intdigest
 
         bits = frequent.value if frequent else None
-        held, size, totals, told, last = [], 0, {}, set(), 0
+        held, size, totals, told, spelled = [], 0, {}, set(), {}
         for part in batches:
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
@@ -219,8 +223,7 @@ def _counted(ranges: int, frequent=None):
                         continue
                     if bits is None:
                         totals[lang] = totals.get(lang, 0) + len(labels)
-                        held.append((labels, piece + last))
-                        last += int(piece[-1]) + 1
+                        held.append((labels, np.concatenate([[False], piece[1:] == piece[:-1]])))
                         size += len(labels)
                     else:
                         found, used = runs(labels, piece, bits)
@@ -228,25 +231,47 @@ def _counted(ranges: int, frequent=None):
                         new = [(n, used[i]) for n, i in zip(names.view(np.int64).tolist(), first) if n not in told]
                         told = told if len(told) < 1_000_000 else set()
                         told.update(n for n, _ in new)
-                        if new:
-                            yield batch([(WORDS - n % 64, None, lang, n, block[starts[i] : ends[i]]) for n, i in new])
+                        for n, i in new:
+                            spelled.setdefault((WORDS - n % 64, lang), []).append(block[starts[i] : ends[i]])
                         held.append(found)
-                        size += len(found.rows)
+                        size += found.rows.size
                     if size > HELD:
-                        yield batch(by_range(whole(held), ranges))
-                        held, size = [], 0
+                        yield batch(by_range(whole(held), ranges) + packed(spelled))
+                        size = 0
         if held:
-            yield batch(by_range(whole(held), ranges))
+            yield batch(by_range(whole(held), ranges) + packed(spelled))
         yield batch([(TOTALS, None, lang, n, None) for lang, n in totals.items()])
 
+    def packed(spelled: dict) -> list[tuple]:
+        """The text of the words, one row for each share of a language's words."""
+        rows = [(share, None, lang, None, b" ".join(words)) for (share, lang), words in spelled.items()]
+        spelled.clear()
+        return rows
+
     def whole(held: list) -> Counts:
-        if frequent:
-            return Counts(np.concatenate([c.rows for c in held]), np.concatenate([c.weights for c in held]))
-        return pairs(*map(np.concatenate, zip(*held)))
+        """One automaton of all that is held, which is let go before the counting."""
+        parts = [(c.rows, c.weights) for c in held] if frequent else held
+        joined = [np.concatenate(p) for p in zip(*parts)]
+        held.clear()
+        del parts
+        return Counts(*joined) if frequent else pairs(*joined)
 
     return scan
 
 
+def words_of(table: pa.Table) -> Iterator[tuple[str, int, bytes]]:
+    """Each word of packed rows once, with its language and label."""
+    from xxhash import xxh3_64_intdigest
+
+    words: dict[str, set[bytes]] = {}
+    for lang, data in zip(table["lang"].to_pylist(), table["data"].to_pylist()):
+        words.setdefault(lang, set()).update(data.split(b" "))
+    for lang, own in words.items():
+        for block in blocks(list(own)):
+            labels, _, starts, ends = labelled(block, xxh3_64_intdigest(lang))
+            yield from ((lang, n, block[i:j]) for n, i, j in zip(labels.view(np.int64).tolist(), starts, ends))
+
+
 def _united(min_count: int, longer: bool):
     """A grouped function that unites the automata of a range and keeps frequent paths; sums totals, drops repeated words."""
 
@@ -256,8 +281,7 @@ def _united(min_count: int, longer: bool):
             sums = table.group_by("lang").aggregate([("number", "sum")])
             return pa.Table.from_batches([batch([(kind, None, r["lang"], r["number_sum"], None) for r in sums.to_pylist()])])
         if kind < 0:
-            words = {r["number"]: r for r in table.to_pylist()}
-            return pa.Table.from_batches([batch([tuple(r.values()) for r in words.values()])])
+            return pa.Table.from_batches([batch([(kind, None, lang, n, word) for lang, n, word in words_of(table)])])
         counts = Counts.union(table["data"].to_pylist())
         parts = [counts.prefixes(3), counts.only(counts.rows[:, 3] > 0)] if longer else [counts]
         kept = [part.only(part.weights >= min_count).pack() for part in parts]

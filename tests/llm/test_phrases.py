@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftwise.llm import phrases
@@ -47,3 +50,30 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, held, block):
 
 def test_no_rows(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def made_up(words: int, vocabulary: int) -> pa.RecordBatch:
+    """Texts of random words, made up for the test."""
+    text = np.char.add("w", np.random.default_rng(5).integers(0, vocabulary, words).astype(str)).reshape(-1, 1000)
+    return pa.RecordBatch.from_pydict({"lang": ["en"] * len(text), "text": [" ".join(row) for row in text.tolist()]})
+
+
+def test_counting_holds_little_at_a_time():
+    part = made_up(5_000_000, 3000)
+    tracemalloc.start()
+    for _ in phrases._counted(8)(part.slice(at, 500) for at in range(0, part.num_rows, 500)):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+
+
+def test_words_travel_in_few_rows():
+    class Every:  # a filter that lets all pairs pass
+        value = np.full(phrases.FILTER_BITS >> 6, -1, np.int64)
+
+    found = pa.Table.from_batches(phrases._counted(1, Every)(iter([made_up(50_000, 5000)]))).to_pylist()
+    rows = [r for r in found if r["range"] <= phrases.WORDS]
+    assert len(rows) <= 64
+    words = [w for _, _, w in phrases.words_of(pa.Table.from_pylist(rows))]
+    assert len(words) == len(set(words)) == 5000

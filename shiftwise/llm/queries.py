@@ -27,7 +27,17 @@ PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 
 
+#: How much of a table a Python worker is given at a time.
+BATCH_BYTES = "4m"
+
+
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A table, in a session that hands it to Python in small batches.
+
+    Spark's own limit is 10,000 rows, which for whole documents takes some
+    hundred MB in each worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 

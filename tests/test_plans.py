@@ -95,6 +95,6 @@ def test_shift_days_read_what_was_written_once(spark):
     assert days.first().employee_code == EMP
 
 
-@pytest.mark.parametrize("name", ["duplicate_punches", "work_sessions"])
+@pytest.mark.parametrize("name", ["duplicate_punches", "work_sessions", "code_case_mismatches"])
 def test_small_groups_are_dealt_out_first(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(runs, name)(spark, small_dir))

@@ -22,9 +22,11 @@ such pairs).
   many that a pair of similarity 0.8 shares none once in 40 million cases.
   Of each pair under a band, one end is outside the list's main component, and
   one bit of each coordinate must agree often enough.
-  Nodes whose lists are long again get longer bands; the longest bands' lists
-  are compared in full.  A set with too many shingles that no other unsettled
-  set has is left out first, as it has no partner; bands are posted in parts.
+  Nodes whose lists are long again get longer bands.  A set with too many
+  shingles that no other unsettled set has is left out first, as it has no partner.
+* Crowd: components that still meet under the longest bands are one crowd.  Its
+  sets are dealt into blocks, and a task compares two blocks in full.  So a set
+  travels once per block, not once per pair, and no pair is ever a row.
 
 Each candidate pair that agrees in enough coordinates is confirmed on its full
 sets.  Groups are the connected components of the confirmed links.
@@ -36,7 +38,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import put, spread, with_row_id, write_once
@@ -45,8 +47,10 @@ from .repeated_spans import passes, shared_bits
 COORDINATES, MATCHES = 32, 12
 #: Posting lists up to this length are compared in full; longer ones have so many heads.
 SHORT_LIST, HEADS = 12, 3
-#: Coordinates in a band, number of bands in a part, and number of parts.
-BANDS = ((4, 34, 1), (8, 96, 1), (12, 124, 2))
+#: Coordinates in a band and number of bands; the longest bands only tell crowds.
+BANDS, LONGEST_BANDS = ((4, 34), (8, 96)), (12, 248)
+#: Sets of a crowd that make a block, in bytes; smaller crowds still get up to so many blocks of so many sets.
+BLOCK_BYTES, SPREAD_BLOCKS, SPREAD_SETS = 1 << 24, 12, 64
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -103,15 +107,15 @@ def signatures(size: int):
     return sign
 
 
-def bands(size: int, count: int, part: int = 0):
-    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates, others for each part.
+def bands(size: int, count: int):
+    """A pandas UDF from packed sets to one value for each band of ``size`` coordinates.
 
     Also gives ``bits``, the lowest bit of each coordinate in words of 64 (a last word that is not full is left out).
     """
 
     @F.pandas_udf("bands array<long>, bits array<long>")
     def band(sets: pd.Series) -> pd.DataFrame:
-        factors, mixers = multipliers(size * count, 100 + size + 1000 * part), multipliers(size, 200 + size)
+        factors, mixers = multipliers(size * count, 100 + size), multipliers(size, 200 + size)
         own = np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         out = []
         for packed in sets:
@@ -261,7 +265,7 @@ def partnered(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return write_once(counted.join(fewest, "class").filter("own + fewest <= spare").select("node", "own", "spare"))
 
 
-def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int, longest: int | None) -> DataFrame:
+def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int, longest: int) -> DataFrame:
     """Pairs of different components under one band that can be alike; lists over ``longest`` are left out.
 
     Their own hashes (see ``partnered``) fit what both can spare, and few of their ``bits`` differ.
@@ -269,7 +273,7 @@ def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int,
     """
     lists = rows.groupBy("value", "component").agg(F.count("*").alias("nodes")).groupBy("value").agg(
         F.sum("nodes").alias("size"), F.count("*").alias("parts"), F.max(F.struct("nodes", "component"))["component"].alias("main"))
-    lists = lists.filter("parts > 1" if longest is None else f"parts > 1 AND size <= {longest}").select("value", "main")
+    lists = lists.filter(f"parts > 1 AND size <= {longest}").select("value", "main")
     listed = write_once(rows.join(lists, "value").join(sketches, "node").select("value", "node", "component", "own", "spare", "bits", "main"))
     others = listed.drop("main").toDF("value", "head", "other", "head_own", "head_spare", "head_bits")
     found, most = differing(words, percent)
@@ -278,6 +282,60 @@ def banded_pairs(rows: DataFrame, sketches: DataFrame, words: int, percent: int,
     return pairs.select(F.greatest("node", "head").alias("node"), F.least("node", "head").alias("head"), F.lit(False).alias("long"))
 
 
+def posted_bands(sketches: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node and its component under every band."""
+    return with_component(sketches.select("node", "bands"), labels).select("node", "component", F.explode("bands").alias("value"))
+
+
+def crowds(rows: DataFrame) -> DataFrame:
+    """``component`` and ``crowd`` for all components that meet under a value, directly or through others."""
+    lists = rows.groupBy("value", "component").agg(F.count("*").alias("nodes"))
+    main = F.max(F.struct("nodes", "component")).over(Window.partitionBy("value"))["component"]
+    meeting = lists.select(F.col("component").alias("a"), main.alias("b")).filter("a <> b").distinct()
+    return components(meeting).toDF("component", "crowd")
+
+
+def linked_components(percent: int):
+    """A function of two blocks of packed sets that gives links between their components.
+
+    Components that a link joins count as one from then on, so there are fewer links than components.
+    """
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block")
+        nodes, sets = rows["node"].tolist(), [np.frombuffer(h, np.uint64) for h in rows["hashes"]]
+        parts, split = pd.factorize(rows["component"])[0], int((rows["block"] == rows["low"]).sum())
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        hashes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        held, found = np.zeros(len(hashes), np.uint8), []
+        for i in np.flatnonzero(parts != np.bincount(parts).argmax()):  # the main component's sets never meet each other
+            first, last = (split, len(sets)) if i < split < len(sets) else (0, split)
+            if first == last:
+                continue
+            own = hashes[starts[i] : starts[i + 1]]
+            held[own] = 1
+            both = np.add.reduceat(held[hashes[starts[first] : starts[last]]], starts[first:last] - starts[first], dtype=np.int64)
+            held[own] = 0
+            for j in first + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[first:last] - both)):
+                if parts[i] != parts[j]:
+                    found.append(sorted((nodes[i], nodes[j])))
+                    parts[parts == parts[j]] = parts[i]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return link
+
+
+def crowd_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of each crowd, from ``crowd``, ``node``, ``component`` and ``hashes``."""
+    sizes = members.groupBy("crowd").agg(F.count("*").alias("sets"), F.sum(F.octet_length("hashes")).alias("bytes"))
+    blocks = F.greatest(F.ceil(F.col("bytes") / BLOCK_BYTES), F.least(F.ceil(F.col("sets") / SPREAD_SETS), F.lit(SPREAD_BLOCKS)))
+    dealt = members.join(sizes.select("crowd", blocks.alias("blocks")), "crowd").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "hashes")
+    return write_once(met.groupBy("crowd", "low", "high").applyInPandas(linked_components(percent), "a binary, b binary"))
+
+
 def agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The distinct pairs whose signatures agree in enough coordinates."""
     signed = nodes.select("node", "signature")
@@ -335,24 +393,22 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         labels = components(links)
 
     rest = unsettled(with_component(posted, labels), SHORT_LIST)
-    for size, count, parts in BANDS:
+    for size, count in BANDS:
         if rest.isEmpty() or (rest := partnered(rest, sets, percent)).isEmpty():
             break
-        longest, crowded, tried = None if size == BANDS[-1][0] else SHORT_LIST, None, None
-        for part in range(parts):
-            sketches = write_once(spread(sets.join(rest, "node"), "_banded", bands(size, count, part)("hashes")).drop("hashes"))
-            banded = sketches.select("node", F.explode("bands").alias("value"))
-            near = banded_pairs(with_component(banded, labels), sketches, size * count // 64, percent, longest).distinct()
-            found = confirm(near.join(tried, ["node", "head"], "left_anti") if tried else near, sets, percent)
-            tried = tried.union(found.select("node", "head")) if tried else found.select("node", "head")
-            if not found.filter("linked").isEmpty():
-                links = links.union(link(found))
-                labels = components(links)
-            if longest:
-                more = unsettled(with_component(banded, labels), longest)
-                crowded = crowded.union(more) if crowded else more
-        if longest:
-            rest = crowded.distinct()
+        sketches = write_once(spread(sets.join(rest, "node"), "_banded", bands(size, count)("hashes")).drop("hashes"))
+        near = banded_pairs(posted_bands(sketches, labels), sketches, size * count // 64, percent, SHORT_LIST).distinct()
+        found = confirm(near, sets, percent)
+        if not found.filter("linked").isEmpty():
+            links = links.union(link(found))
+            labels = components(links)
+        rest = unsettled(posted_bands(sketches, labels), SHORT_LIST)
+    if not rest.isEmpty() and not (rest := partnered(rest, sets, percent)).isEmpty():
+        sketches = write_once(spread(sets.join(rest, "node"), "_banded", bands(*LONGEST_BANDS)("hashes")).select("node", "bands"))
+        meeting = crowds(posted_bands(sketches, labels))
+        found = crowd_links(with_component(sets.join(rest, "node", "left_semi"), labels).join(meeting, "component"), percent)
+        if not found.isEmpty():
+            labels = components(links.union(found))
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("least").alias("smallest"))
     groups = nodes.join(labels, "node", "left").join(named, "component", "left").select("node", F.coalesce("smallest", "least").alias("smallest"))

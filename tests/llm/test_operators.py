@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeats
-from shiftwise.llm import bpe
+from shiftwise.llm import bpe, near_duplicates
 from shiftwise.llm.decontaminate import find_contamination, remove_contaminated
 from shiftwise.llm.html_text import extract_text, main_text
 from shiftwise.llm.licenses import detect_licenses, signature_rules
@@ -159,6 +159,24 @@ def test_near_copies_among_texts_of_common_sections(spark):
     assert [rows[i] for i in range(len(texts))] == want
 
 
+def test_crowds_of_unlike_texts_make_no_row_for_each_pair(spark, monkeypatch):
+    base, compared = prose(random.Random(3), 264).split(), []
+    texts = []
+    for i in range(121):  # each text lacks six words of one base, any two texts lack at most one in common
+        gone = {4 * (11 * k + (i // 11 + k * (i % 11)) % 11) for k in range(6)}
+        texts.append(" ".join(w for at, w in enumerate(base) if at not in gone))
+    texts += [t.rsplit(" ", 1)[0] for t in texts[:5]]
+    confirm = near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "confirm", lambda near, *rest: compared.append(near.count()) or confirm(near, *rest))
+    rows = [r.component_id for r in group_near_duplicates(frame(spark, texts), shingle=4).orderBy("doc_id").collect()]
+    want = list(range(len(texts)))
+    near = [[j for j in want if similar(a, texts[j], 4)] for a in texts]
+    while (new := [min(want[j] for j in js) for js in near]) != want:
+        want = new
+    assert rows == want and len(set(want)) == 121
+    assert sum(compared) < len(texts) ** 2
+
+
 def test_contamination_marks_words_and_places(spark):
     rng = random.Random(8)
     item = prose(rng, 14)

@@ -23,6 +23,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -149,6 +150,13 @@ class TokenAutomaton:
         self.words = Memo(self._pack)
         self.after_blank = Memo(lambda piece: self._piece(" " + piece))
 
+    def forget(self) -> None:
+        """Free what was worked out for the texts so far; later texts work it out again."""
+        self.arcs.clear()
+        for memo in (self.words, self.after_blank):
+            memo.clear()
+            memo.old = {}
+
     def has_arc(self, a: int, b: int) -> bool:
         """Whether ``b`` may follow ``a``, traced through the gadgets that made the two."""
         cut, made, before = self.cut, self.made, len(self.cut) + 1
@@ -267,6 +275,16 @@ class _Held:
         return self.shared.value
 
 
+@contextmanager
+def _coding(held: _Held) -> Iterator[TokenAutomaton]:
+    """A worker's automaton for one task; workers outlive the task, so they keep none of its texts' pieces."""
+    automaton = _automaton(held.digest, held)
+    try:
+        yield automaton
+    finally:
+        automaton.forget()
+
+
 def encoder(spark: SparkSession, vocabulary: str):
     """A function of a text column giving its token ids, packed as little-endian uint32.
 
@@ -276,9 +294,10 @@ def encoder(spark: SparkSession, vocabulary: str):
     held = _Held(spark, vocabulary)
 
     @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(held.digest, held)
-        return pd.Series([automaton.encode(t) if t else b"" for t in texts], dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with _coding(held) as automaton:
+            for texts in batches:
+                yield pd.Series([automaton.encode(t) if t else b"" for t in texts], dtype=object)
 
     return encode.asNondeterministic()  # else Spark encodes again for each use of the ids
 
@@ -303,10 +322,11 @@ def coder(spark: SparkSession, vocabulary: str):
     held = _Held(spark, vocabulary)
 
     @F.pandas_udf("ids binary, text string")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        automaton = _automaton(held.digest, held)
-        ids = [automaton.encode(t) if t else b"" for t in texts]
-        return pd.DataFrame({"ids": ids, "text": [decode(i, automaton.labels) for i in ids]}, dtype=object)
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        with _coding(held) as automaton:
+            for texts in batches:
+                ids = [automaton.encode(t) if t else b"" for t in texts]
+                yield pd.DataFrame({"ids": ids, "text": [decode(i, automaton.labels) for i in ids]}, dtype=object)
 
     return both.asNondeterministic()
 

@@ -104,6 +104,19 @@ def test_notices_that_allow_later_versions(spark):
     assert [r.coverage for r in rows] == [1.0] * len(names)
 
 
+def test_workers_keep_no_pieces_of_texts_after_encoding(spark, vocabulary):
+    texts = frame(spark, odd_texts(random.Random(4))).repartition(4)
+    assert texts.select(bpe.coder(spark, vocabulary)("text").alias("coded")).filter("length(coded.ids) > 0").count() > 300
+
+    @F.pandas_udf("long")
+    def kept(ids):
+        import gc
+
+        return ids * 0 + sum(len(o) + len(o.old) for o in gc.get_objects() if type(o).__name__ == "Memo")
+
+    assert spark.range(64).repartition(16).select(F.max(kept("id"))).first()[0] == 0
+
+
 def similar(a: str | None, b: str | None, size: int) -> bool:
     def shingles(text):
         words = (text or "").lower().split()

@@ -65,11 +65,11 @@ def shift_day_timesheet(
 ) -> DataFrame:
     """One row per org unit, employee and shift day with punches and an authorised assignment.
 
-    ``staged`` are typed rows (``stage_punches``).  A roster has one shift per
+    ``staged`` are typed rows, read twice (``stage_clean_punches`` writes them).  A roster has one shift per
     day, so at most four are in reach of a calendar day; they stand side by side
     in its row, and each punch picks the nearest.  Punches are joined once on
-    employee and day and never paired with a whole roster.  Typed punches and
-    the resolved roster are written once; as their files are far smaller than
+    employee and day and never paired with a whole roster.  The resolved roster
+    is written once; as its files and those of the punches are far smaller than
     their rows, merge joins keep Spark from gathering them in one place.
     """
     resolved = materialize(resolved_roster(master["roster"], master["shift_overrides"]).select(*DAY_KEY, "shift_code"))
@@ -84,7 +84,7 @@ def shift_day_timesheet(
         *[F.max(F.when(F.col("after") == n, F.col(c))).alias(f"{c}_{i}") for i, n in enumerate(DAYS_AFTER) for c in ("start", "end")]
     )
 
-    punches = materialize(staged.filter("employee_code IS NOT NULL AND punch_ts IS NOT NULL").select(*EMPLOYEE_DAY, "punch_ts"))
+    punches = staged.filter("employee_code IS NOT NULL AND punch_ts IS NOT NULL").select(*EMPLOYEE_DAY, "punch_ts")
     units = authorised(master["assignments"], policy).select("org_unit", "employee_code").distinct()
     days = punches.select(*EMPLOYEE_DAY).distinct().join(units, "employee_code").join(near, DAY_KEY, "left")
     booked = (

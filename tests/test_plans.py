@@ -95,6 +95,15 @@ def test_shift_days_read_what_was_written_once(spark):
     assert days.first().employee_code == EMP
 
 
+def test_filters_on_typed_punches_read_no_texts(spark):
+    from shiftwise.operators.punches import stage_clean_punches
+    from tests.builders import punch, punches
+
+    staged = stage_clean_punches(punches(spark, [punch("08:00:00"), punch("8am")])).filter("punch_ts IS NOT NULL")
+    assert "attendance_time" not in _plan(staged)
+    assert [r.punch_ts.hour for r in staged.collect()] == [8]
+
+
 @pytest.mark.parametrize("name", ["duplicate_punches", "work_sessions", "code_case_mismatches"])
 def test_small_groups_are_dealt_out_first(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(runs, name)(spark, small_dir))

@@ -104,6 +104,13 @@ def test_filters_on_typed_punches_read_no_texts(spark):
     assert [r.punch_ts.hour for r in staged.collect()] == [8]
 
 
+def test_staged_row_ids_take_less_room_than_their_text(spark, tmp_path):
+    from shiftwise.sources import write_staged
+
+    write_staged(spark.range(20_000).coalesce(1).selectExpr("md5(string(id)) AS row_id"), str(tmp_path / "staged"))
+    assert sum(p.stat().st_size for p in (tmp_path / "staged").glob("*.parquet")) < 24 * 20_000
+
+
 @pytest.mark.parametrize("name", ["duplicate_punches", "work_sessions", "code_case_mismatches"])
 def test_small_groups_are_dealt_out_first(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(runs, name)(spark, small_dir))
